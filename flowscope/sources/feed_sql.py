@@ -76,3 +76,17 @@ ACCEPTED_PREFIX = (
 )
 
 ACCEPTED_FLOWS_SQL = ACCEPTED_PREFIX + "SELECT * FROM accepted"
+
+# Every second message by position among all messages, accepted ones typed.
+SYSTEMATIC_SAMPLE_SQL = (
+    _CLASSIFIED
+    + """
+, positioned AS (SELECT *, CAST(row_number() OVER (ORDER BY seq) AS BIGINT) AS m FROM classified)
+SELECT seq, m,
+  CAST(v[1] AS INTEGER) AS "Time", CAST(v[2] AS INTEGER) AS Duration,
+  p[3] AS SrcDevice, p[4] AS DstDevice, CAST(v[3] AS INTEGER) AS Protocol,
+  p[6] AS SrcPort, p[7] AS DstPort,
+  CAST(v[4] AS INTEGER) AS SrcPackets, CAST(v[5] AS INTEGER) AS DstPackets,
+  CAST(v[6] AS INTEGER) AS SrcBytes, CAST(v[7] AS INTEGER) AS DstBytes
+FROM positioned WHERE m % 2 = 0 AND reason = 'ok'"""
+)
