@@ -124,3 +124,34 @@ def approx_top_k(flows: DataFrame, k: int, eps: float) -> DataFrame:
     head = summary.where(F.col("_hs") & F.col("_hd")).orderBy(*order).limit(k)
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return head.select(rank.alias("rank"), DEVICE, F.col("_est").alias(PACKETS))
+
+
+def partial_summaries(flows: DataFrame, eps: float, src: str = "SrcPackets", dst: str = "DstPackets") -> DataFrame:
+    """Per-partition summaries in :data:`SUMMARY_SCHEMA`; the null-device rows carry total weight."""
+    return flows.select(DEVICE, src, dst).mapInPandas(_summarize(counters_for(eps), src, dst), SUMMARY_SCHEMA)
+
+
+def merge_summaries(parts: DataFrame, eps: float) -> DataFrame:
+    """Merge summaries (and weight rows) into one pruned summary in the same schema."""
+    m = counters_for(eps)
+    weight = parts.where(F.col(DEVICE).isNull()).agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("_w")).select(
+        F.lit(None).cast("string").alias(DEVICE), "_w", F.lit(False).alias("_hs"), F.lit(False).alias("_hd")
+    )
+    merged = (
+        parts.where(F.col(DEVICE).isNotNull())
+        .groupBy(DEVICE)
+        .agg(F.sum("_w").alias("_w"), F.max("_hs").alias("_hs"), F.max("_hd").alias("_hd"))
+    )
+    pruned = prune_summary(merged, m).select(DEVICE, F.col("_est").alias("_w"), "_hs", "_hd")
+    return pruned.unionByName(weight)
+
+
+def heavy_from_summary(summary: DataFrame, share: float, eps: float) -> DataFrame:
+    """Heavy hitters from a merged summary that carries its weight row."""
+    g = summary.where(F.col(DEVICE).isNull()).select((F.lit(float(share) - eps / 2.0) * F.col("_w")).alias("_thr"))
+    return (
+        summary.where(F.col(DEVICE).isNotNull() & F.col("_hs") & F.col("_hd"))
+        .crossJoin(F.broadcast(g))
+        .where(F.col("_w") >= F.col("_thr"))
+        .select(DEVICE, F.col("_w").alias(PACKETS))
+    )

@@ -53,12 +53,25 @@ def change_log(flows: DataFrame, rows: int, size: int = 100, slide: int = 10) ->
     """
     ticks = tick_count(rows, size, slide)
     last_row = slide * (ticks - 1) + size
-    per_tick = (
-        flows.where((F.col("n") <= last_row) & F.col(DEVICE).isNotNull())
-        .withColumn("w", first_tick(F.col("n"), size, slide))
+    per_tick = tick_sums(flows.where(F.col("n") <= last_row), size, slide)
+    return log_from_tick_sums(per_tick), ticks
+
+
+def tick_sums(flows: DataFrame, size: int, slide: int, tick_offset: int = 0) -> DataFrame:
+    """``(w, SrcDevice, _s, _d)``: packets of the rows new at each tick, per device.
+
+    ``tick_offset`` is subtracted from every tick, to index a run of ticks from 0.
+    """
+    return (
+        flows.where(F.col(DEVICE).isNotNull())
+        .withColumn("w", first_tick(F.col("n"), size, slide) - F.lit(tick_offset))
         .groupBy("w", DEVICE)
         .agg(F.sum(F.col("SrcPackets").cast("bigint")).alias("_s"), F.sum(F.col("DstPackets").cast("bigint")).alias("_d"))
     )
+
+
+def log_from_tick_sums(per_tick: DataFrame) -> DataFrame:
+    """The change log from per-tick sums: running totals, deltas and first appearances."""
     running = running_sums(per_tick, [DEVICE], "w", {"_run_s": "_s", "_run_d": "_d", "_c": F.lit(1)}, TICK_BLOCK)
     log = running.select(
         "w",
@@ -67,7 +80,7 @@ def change_log(flows: DataFrame, rows: int, size: int = 100, slide: int = 10) ->
         (F.col("_s") + F.col("_d")).alias("_delta"),
         (F.col("_c") == 1).alias("_first"),
     )
-    return log, ticks
+    return log
 
 
 def cumulative_totals(log: DataFrame) -> DataFrame:

@@ -56,19 +56,23 @@ def sliding_totals(
     src: str = "SrcPackets",
     dst: str = "DstPackets",
     out: str = PACKETS,
+    first_tick: int = 0,
 ) -> DataFrame:
     """``(w, SrcDevice, out)`` per count-based window and device present in it.
 
-    ``flows`` carries the gap-free ordinal ``n`` and ``rows`` is its largest value.
+    ``flows`` carries the gap-free ordinal ``n`` and ``rows`` is its largest
+    value. Only ticks from ``first_tick`` on are produced, so ``flows`` needs
+    rows from ``n = slide*first_tick + 1`` on.
     """
     ticks = tick_count(rows, size, slide)
     g = math.gcd(size, slide)
     last_row = slide * (ticks - 1) + size
-    panes = _pane_sums(flows.where(F.col("n") <= last_row), _floor_div(F.col("n") - 1, g), src, dst)
+    window_rows = (F.col("n") <= last_row) & (F.col("n") > slide * first_tick)
+    panes = _pane_sums(flows.where(window_rows), _floor_div(F.col("n") - 1, g), src, dst)
     first, last = _windows_of_pane(g, size, slide)
     spread = panes.withColumn(
-        "w", F.explode(F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.lit(ticks - 1))))
-    )
+        "w", F.explode(F.sequence(F.greatest(first, F.lit(first_tick)), F.least(last, F.lit(ticks - 1))))
+    ).where(F.col("w") >= first_tick)
     return spread.groupBy("w", DEVICE).agg((F.sum("_s") + F.sum("_d")).alias(out))
 
 

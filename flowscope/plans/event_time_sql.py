@@ -32,3 +32,20 @@ SELECT window_start, SrcDevice, TotalPackets FROM (
   SELECT *, avg(TotalPackets) OVER (PARTITION BY window_start) AS m,
     stddev_pop(TotalPackets) OVER (PARTITION BY window_start) AS sd FROM et)
 WHERE TotalPackets >= m + CAST(2.0 AS DOUBLE) * sd"""
+
+
+def _feed_windows() -> str:
+    from flowscope.sources.feed_sql import ACCEPTED_PREFIX
+
+    return ACCEPTED_PREFIX + """
+, placed AS (
+  SELECT unnest(range(CAST(floor("Time" / 10) AS BIGINT) * 10 - 90, CAST(floor("Time" / 10) AS BIGINT) * 10 + 10, 10)) AS window_start, *
+  FROM accepted)
+SELECT CAST(window_start AS INTEGER) AS window_start, SrcDevice,
+  CAST(sum(SrcPackets) AS BIGINT) + CAST(sum(DstPackets) AS BIGINT) AS TotalPackets
+FROM placed GROUP BY window_start, SrcDevice"""
+
+
+# Event-time totals over every accepted feed row: what a stream read in one
+# micro-batch returns, as nothing is late yet.
+STREAM_EVENT_TIME_TOTALS_SQL = _feed_windows()

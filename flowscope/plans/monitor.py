@@ -15,6 +15,7 @@ from flowscope.operators.panes import sliding_totals as _sliding_totals
 from flowscope.operators.totals import traffic_stats
 from flowscope.plans.tables import flow_messages
 from flowscope.schema import DEVICE, PACKETS
+from flowscope.session import cut_lineage
 from flowscope.sources.messages import accepted_flows
 
 # Monitor settings: window size and slide in rows, share, k and sigmas.
@@ -31,6 +32,7 @@ class Monitor:
     def __init__(self, flows: DataFrame, rows: int, size: int = SIZE, slide: int = SLIDE):
         self.flows, self.rows, self.size, self.slide = flows, rows, size, slide
         self._log = None
+        self._spans_df = None
 
     # sliding scope
     def sliding_totals(self) -> DataFrame:
@@ -50,8 +52,10 @@ class Monitor:
 
     # cumulative scope
     def log(self) -> tuple[DataFrame, int]:
+        """The change log, materialised once: every cumulative answer reads it."""
         if self._log is None:
-            self._log = landmark.change_log(self.flows, self.rows, self.size, self.slide)
+            log, ticks = landmark.change_log(self.flows, self.rows, self.size, self.slide)
+            self._log = (cut_lineage(log), ticks)
         return self._log
 
     def cumulative_totals(self) -> DataFrame:
@@ -62,8 +66,10 @@ class Monitor:
         return landmark.landmark_stats(log, ticks)
 
     def _spans(self) -> DataFrame:
-        log, ticks = self.log()
-        return landmark.stretches(log, ticks)
+        if self._spans_df is None:
+            log, ticks = self.log()
+            self._spans_df = cut_lineage(landmark.stretches(log, ticks))
+        return self._spans_df
 
     def cumulative_heavy_hitters(self, share: float = SHARE) -> DataFrame:
         _, ticks = self.log()
@@ -104,7 +110,7 @@ class Monitor:
 
 def monitor_of(spark: SparkSession, folder: str, size: int = SIZE, slide: int = SLIDE) -> Monitor:
     flows, rows = accepted_flows(flow_messages(spark, folder))
-    return Monitor(flows, rows, size, slide)
+    return Monitor(cut_lineage(flows.select("n", "SrcDevice", "SrcPackets", "DstPackets")), rows, size, slide)
 
 
 # --- by folder of tables -----------------------------------------------------

@@ -30,3 +30,5 @@ FROM c"""
 
 
 SYSTEMATIC_SAMPLE_ACCURACY_SQL = accuracy_sql(_SAMPLE)
+
+SYSTEMATIC_SHED_REPORT_SQL = report_sql(_SAMPLE, 0.01, 5, 1.0, False)

@@ -77,3 +77,17 @@ FROM (SELECT line_no, string_split(line, ',') AS p FROM flow_lines WHERE line <>
 STATIC_REPORT_SQL = report_sql(
     f"SELECT * FROM ({LOAD_CSV_FLOWS_SQL}) ORDER BY line_no LIMIT 25000000", 0.1, 3, 20.0, False
 )
+
+
+def feed_totals_sql() -> str:
+    """Device totals over all accepted rows of the feed."""
+    from flowscope.sources.feed_sql import ACCEPTED_FLOWS_SQL
+
+    return _with_totals(f"SELECT * FROM ({ACCEPTED_FLOWS_SQL})") + " SELECT * FROM totals"
+
+
+def feed_running_report_sql() -> str:
+    """The report over all accepted rows, inclusive outliers at 2 sigmas."""
+    from flowscope.sources.feed_sql import ACCEPTED_FLOWS_SQL
+
+    return report_sql(f"SELECT * FROM ({ACCEPTED_FLOWS_SQL})", 0.1, 3, 2.0, True)
