@@ -105,10 +105,21 @@ def prune_summary(merged: DataFrame, m: int) -> DataFrame:
     return pruned.select(DEVICE, F.col("_w").alias("_est"), "_hs", "_hd")
 
 
+def _countable_weight(summary: DataFrame, total: DataFrame) -> DataFrame:
+    """``(_g)``: total weight less the weight held by summarised devices whose total is null."""
+    nulls = summary.where(~(F.col("_hs") & F.col("_hd"))).agg(F.coalesce(F.sum("_est"), F.lit(0)).alias("_n"))
+    return total.crossJoin(nulls).select((F.col("_g") - F.col("_n")).alias("_g"))
+
+
 def approx_heavy_hitters(flows: DataFrame, share: float, eps: float) -> DataFrame:
-    """``(SrcDevice, TotalPackets)``: devices whose estimated total is at least ``(share - eps/2)`` of ``G``."""
+    """``(SrcDevice, TotalPackets)``: devices whose estimated total is at least ``(share - eps/2)`` of ``G``.
+
+    ``G`` is the total weight less what the summary holds for devices with a
+    null total; a null-total device evicted from the summary still counts, so
+    ``G`` may be slightly high when such devices are many and heavy.
+    """
     summary, total = misra_gries(flows, eps)
-    thr = total.select((F.lit(float(share) - eps / 2.0) * F.col("_g")).alias("_thr"))
+    thr = _countable_weight(summary, total).select((F.lit(float(share) - eps / 2.0) * F.col("_g")).alias("_thr"))
     return (
         summary.where(F.col("_hs") & F.col("_hd"))
         .crossJoin(F.broadcast(thr))
@@ -148,7 +159,9 @@ def merge_summaries(parts: DataFrame, eps: float) -> DataFrame:
 
 def heavy_from_summary(summary: DataFrame, share: float, eps: float) -> DataFrame:
     """Heavy hitters from a merged summary that carries its weight row."""
-    g = summary.where(F.col(DEVICE).isNull()).select((F.lit(float(share) - eps / 2.0) * F.col("_w")).alias("_thr"))
+    devices = summary.where(F.col(DEVICE).isNotNull()).select(DEVICE, F.col("_w").alias("_est"), "_hs", "_hd")
+    weight = summary.where(F.col(DEVICE).isNull()).select(F.col("_w").alias("_g"))
+    g = _countable_weight(devices, weight).select((F.lit(float(share) - eps / 2.0) * F.col("_g")).alias("_thr"))
     return (
         summary.where(F.col(DEVICE).isNotNull() & F.col("_hs") & F.col("_hd"))
         .crossJoin(F.broadcast(g))
