@@ -7,4 +7,6 @@ from flowscope.functions.integers import (
     int32_range,
 )
 
-__all__ = ["csv_int", "feed_int_text", "feed_long", "int32_range"]
+from flowscope.functions.once import evaluated_once
+
+__all__ = ["csv_int", "evaluated_once", "feed_int_text", "feed_long", "int32_range"]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.functions.integers import csv_int
+from flowscope.functions.once import evaluated_once
 from flowscope.schema import FLOW_COLUMNS, FLOW_TEXT, INT_COLUMNS
 
 # Reader options: permissive, no header, no quoting or escaping.
@@ -39,7 +40,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse a column of CSV lines in place, keeping the other columns (e.g. ``line_no``)."""
     ddl = ", ".join(f"{f.name} STRING" for f in FLOW_TEXT.fields)
     keep = [c for c in lines.columns if c != line_col]
-    parsed = lines.where(F.col(line_col) != "").select(*keep, F.from_csv(F.col(line_col), ddl, CSV_OPTIONS).alias("_r"))
+    kept = lines.where(F.col(line_col) != "").select(*keep, line_col)
+    parsed = evaluated_once(kept, F.from_csv(F.col(line_col), ddl, CSV_OPTIONS), "_r")
     return type_fields(parsed.select(*keep, "_r.*"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.functions.integers import feed_int_text, feed_long, int32_range
+from flowscope.functions.once import evaluated_once
 from flowscope.operators.ordinal import with_ordinal
 from flowscope.schema import FLOW_FIELDS, INT_COLUMNS, MESSAGES, REASONS
 
@@ -25,7 +26,7 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _fields(value: Column) -> Column:
-    body = F.regexp_replace(value, r"^#+", "")
+    body = F.ltrim(value, F.lit("#"))
     return F.split(body, ",", -1)
 
 
@@ -43,8 +44,7 @@ def classify(messages: DataFrame) -> DataFrame:
     eleventh are ignored and text fields are never checked. Keeps ``_parts``
     (the split fields) for parsing.
     """
-    parts = _fields(F.col("value"))
-    staged = messages.withColumn("_parts", parts)
+    staged = evaluated_once(messages, _fields(F.col("value")), "_parts")
     p = F.col("_parts")
     all_int_text = F.lit(True)
     in_range = F.lit(True)
