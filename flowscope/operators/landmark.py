@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from flowscope.operators.ordinal import BROADCAST_ROWS, next_in_key, running_sums
 from flowscope.operators.panes import tick_count
 from flowscope.schema import DEVICE, PACKETS
+from flowscope.session import cut_lineage
 
 FANOUT = 16
 TICK_BLOCK = 4096
@@ -133,6 +134,8 @@ def meeting_threshold(spans: DataFrame, thresholds: DataFrame, ticks: int, fanou
     """
     if ticks == 0:
         return spans.sparkSession.createDataFrame([], f"w bigint, {DEVICE} string, {PACKETS} bigint")
+    # One row per tick, read by every level of the tree: computed once.
+    thresholds = cut_lineage(thresholds.select("w", "_thr"), "thresholds")
     levels = 1
     while fanout**levels < ticks:
         levels += 1

@@ -46,14 +46,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a frame that reads it.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a parquet table below the shared checkpoint folder and read it back.
 
-    Used where a result feeds many later steps: plans stay small, and a lost
-    executor recomputes from the checkpoint rather than from the sources.
+    Used where a result feeds many later steps: plans stay small, ``df`` is
+    computed once (``Dataset.checkpoint`` computes it twice unless cached), and
+    a lost executor recomputes from the written table, not from the sources.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
