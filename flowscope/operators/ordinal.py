@@ -28,32 +28,47 @@ def with_ordinal(
     order_col: str,
     name: str = "n",
     rows_per_block: int = 1 << 20,
+    bounds_from: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Add ``name``, the 1-based rank of the unique ``order_col``, with no gaps.
 
     Returns the DataFrame and the number of rows, which is also the largest
-    ordinal. Runs one small aggregate to size the blocks; each block holds at
-    most ``width`` distinct order values and is numbered by its own task.
+    ordinal. Block widths come from the range of ``order_col`` in
+    ``bounds_from`` (default ``df``; pass a cheaper superset, such as the raw
+    input before an expensive filter, to size blocks from one pruned column).
+    Each block holds at most ``width`` distinct order values and is numbered by
+    its own task; the per-block counts are written once and give both the
+    offsets and the total.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("rows")).first()
-    rows = int(stats["rows"])
-    if rows == 0:
+    source = df if bounds_from is None else bounds_from
+    stats = source.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("rows")).first()
+    if int(stats["rows"]) == 0:
         return df.withColumn(name, F.lit(None).cast("bigint")), 0
     lo, hi = int(stats["lo"]), int(stats["hi"])
     span = hi - lo + 1
-    width = max(1, math.ceil(span * rows_per_block / rows))
+    width = max(1, math.ceil(span * rows_per_block / int(stats["rows"])))
     blocks = span // width + 1
     blk = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    numbered = number_blocks(df.withColumn("_blk", blk), ["_blk"], [order_col], name, blocks)
+    blocked = df.withColumn("_blk", blk)
+    counts = _block_counts(blocked, ["_blk"])
+    rows = int(counts.agg(F.coalesce(F.sum("_cnt"), F.lit(0))).first()[0])
+    numbered = number_blocks(blocked, ["_blk"], [order_col], name, blocks, counts)
     return numbered.drop("_blk"), rows
 
 
+def _block_counts(df: DataFrame, block_cols: Sequence[str]) -> DataFrame:
+    from flowscope.session import cut_lineage
+
+    return cut_lineage(df.groupBy(*block_cols).agg(F.count(F.lit(1)).alias("_cnt")), "block_counts")
+
+
 def number_blocks(
     df: DataFrame,
     block_cols: Sequence[str],
     order_cols: Sequence[str],
     name: str,
     block_bound: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``, the 1-based position of each row in (``block_cols``, ``order_cols``) order.
 
@@ -62,10 +77,10 @@ def number_blocks(
     its own window; block offsets come from a prefix sum over block counts.
     """
     block_cols, order_cols = list(block_cols), list(order_cols)
+    if counts is None:
+        counts = df.groupBy(*block_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = (
-        df.groupBy(*block_cols)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-        .withColumn(
+        counts.withColumn(
             "_off",
             F.sum("_cnt").over(Window.orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, 0)) - F.col("_cnt"),
         )

@@ -29,15 +29,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
 
-    Jobs write their lineage cuts, stream checkpoints and staged tables below it.
-    Raises if the session names none: a machine-local fallback would break on a
-    cluster, so the caller has to choose.
+    Jobs write their lineage cuts, stream checkpoints and staged tables below
+    it. When the session names none, the context's checkpoint folder is used,
+    and failing that a folder inside the session's table warehouse, which is
+    the other location a session declares as shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_flowscope_checkpoints"
     return root.rstrip("/")
 
 

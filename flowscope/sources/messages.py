@@ -86,7 +86,7 @@ def accepted_rows(messages: DataFrame) -> DataFrame:
 
 def accepted_flows(messages: DataFrame, rows_per_block: int = 1 << 20) -> tuple[DataFrame, int]:
     """Accepted flows numbered ``n`` = 1..N by ``seq`` with no gaps; returns ``(flows, N)``."""
-    flows, count = with_ordinal(accepted_rows(messages), "seq", "n", rows_per_block)
+    flows, count = with_ordinal(accepted_rows(messages), "seq", "n", rows_per_block, bounds_from=messages.select("seq"))
     cols = ["seq", "n"] + [name for name, _ in FLOW_FIELDS]
     return flows.select(*cols), count
 
