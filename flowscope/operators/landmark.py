@@ -36,10 +36,25 @@ TICK_BLOCK = 4096
 TOP_K_CANDIDATES = 64
 
 
+# Longest array a single row expands into when enumerating a range of ticks.
+RANGE_CHUNK = 65_536
+# Most blocks in the unkeyed prefix sum over ticks.
+MAX_TICK_BLOCKS = 65_536
+
+
 def _bcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def explode_range(df: DataFrame, start: str, stop: str, name: str) -> DataFrame:
+    """One row per integer in ``[start, stop)``, never building an array longer than RANGE_CHUNK."""
+    chunks = df.where(F.col(stop) > F.col(start)).withColumn(
+        "_chunk", F.explode(F.sequence(F.col(start), F.col(stop) - 1, F.lit(RANGE_CHUNK).cast("bigint")))
+    )
+    upper = F.least(F.col("_chunk") + F.lit(RANGE_CHUNK - 1), F.col(stop) - 1)
+    return chunks.withColumn(name, F.explode(F.sequence(F.col("_chunk"), upper))).drop("_chunk")
+
+
 def first_tick(n, size: int, slide: int):
     """The first tick that covers row ``n``."""
     return F.when(n <= size, F.lit(0)).otherwise(F.ceil((n - F.lit(size)) / F.lit(slide))).cast("bigint")
@@ -104,7 +119,8 @@ def landmark_stats(log: DataFrame, ticks: int) -> DataFrame:
         F.sum(F.col("_first").cast("bigint")).alias("_dn"),
         F.sum(total * total - before * before).alias("_dq"),
     )
-    running = running_sums(deltas, [], "w", {"_G": "_dt", "_N": "_dn", "_Q": "_dq"}, TICK_BLOCK, ticks // TICK_BLOCK + 1)
+    block = max(TICK_BLOCK, -(-ticks // MAX_TICK_BLOCKS))
+    running = running_sums(deltas, [], "w", {"_G": "_dt", "_N": "_dn", "_Q": "_dq"}, block, ticks // block + 1)
     n = F.col("_N")
     g = F.col("_G")
     exact = F.try_subtract(F.try_multiply(n.cast("decimal(19,0)"), F.col("_Q")), g.cast("decimal(19,0)") * g.cast("decimal(19,0)"))
@@ -194,11 +210,7 @@ def landmark_top_k(spans: DataFrame, ticks: int, k: int, candidates: int = TOP_K
     spark = spans.sparkSession
     peaks = spans.groupBy(DEVICE).agg(F.max(PACKETS).alias("_peak"))
     chosen = peaks.orderBy(F.col("_peak").desc_nulls_last(), F.col(DEVICE)).limit(candidates).select(DEVICE)
-    dense = (
-        spans.join(F.broadcast(chosen), DEVICE)
-        .withColumn("w", F.explode(F.sequence(F.col("_a"), F.col("_e") - 1)))
-        .select("w", DEVICE, PACKETS)
-    )
+    dense = explode_range(spans.join(F.broadcast(chosen), DEVICE), "_a", "_e", "w").select("w", DEVICE, PACKETS)
     ranked = dense.withColumn(
         "_r", F.row_number().over(Window.partitionBy("w").orderBy(F.col(PACKETS).desc(), F.col(DEVICE)))
     ).where(F.col("_r") <= k)

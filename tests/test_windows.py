@@ -113,3 +113,11 @@ def test_every_row_lies_in_ten_windows(spark):
     assert total == 10 * len(rows)
     starts = sorted(r["window_start"] for r in event_time_totals(flows.where("Time = 0")).collect())
     assert starts == list(range(-90, 10, 10))
+
+
+def test_explode_range_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(landmark, "RANGE_CHUNK", 7)
+    df = spark.createDataFrame([(0, 30), (5, 6), (9, 9), (3, 17)], "a bigint, e bigint")
+    got = sorted((r["a"], r["w"]) for r in landmark.explode_range(df, "a", "e", "w").collect())
+    want = sorted((a, w) for a, e in [(0, 30), (5, 6), (9, 9), (3, 17)] for w in range(a, e))
+    assert got == want
