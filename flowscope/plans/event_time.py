@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowscope.operators import answers
 from flowscope.operators import approx as _approx
 from flowscope.operators.panes import event_time_totals as _event_time_totals
+from flowscope.operators.totals import traffic_stats
 from flowscope.plans.tables import netflow
 
 # Window length and slide in seconds; share, k and sigmas of the answers.
@@ -46,6 +47,11 @@ def event_time_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return answers.outliers(_event_time_totals(netflow(spark, folder), LENGTH, SLIDE), SIGMAS, BY, inclusive=True)
 
 
+def event_time_traffic_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Grand total, device count, mean and population deviation of device totals per time window."""
+    return traffic_stats(_event_time_totals(netflow(spark, folder), LENGTH, SLIDE), BY)
+
+
 def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy hitters at share 0.1 from a bounded-memory summary (error 0.001 of all packets)."""
     return _approx.approx_heavy_hitters(netflow(spark, folder), SHARE, EPS)

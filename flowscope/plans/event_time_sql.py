@@ -27,6 +27,11 @@ SELECT window_start, CAST(r AS INTEGER) AS rank, SrcDevice, TotalPackets FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY TotalPackets DESC NULLS LAST, SrcDevice) AS r FROM et)
 WHERE r <= 3"""
 
+EVENT_TIME_TRAFFIC_STATS_SQL = _TOTALS + """
+SELECT window_start, CAST(sum(TotalPackets) AS BIGINT) AS total_packets, count(TotalPackets) AS devices,
+  sum(TotalPackets) / count(TotalPackets) AS mean_packets, stddev_pop(TotalPackets) AS stddev_packets
+FROM et WHERE TotalPackets IS NOT NULL GROUP BY window_start"""
+
 EVENT_TIME_OUTLIERS_SQL = _TOTALS + """
 SELECT window_start, SrcDevice, TotalPackets FROM (
   SELECT *, avg(TotalPackets) OVER (PARTITION BY window_start) AS m,

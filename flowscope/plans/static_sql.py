@@ -60,6 +60,10 @@ BANDWIDTH_HEAVY_HITTERS_SQL = heavy_hitters_sql(NETFLOW, 0.1, "TotalBytes", "Src
 BANDWIDTH_TOP_K_SQL = top_k_sql(NETFLOW, 3, "TotalBytes", "SrcBytes", "DstBytes")
 BANDWIDTH_OUTLIERS_SQL = outliers_sql(NETFLOW, 20.0, False, "TotalBytes", "SrcBytes", "DstBytes")
 NETFLOW_REPORT_SQL = report_sql(NETFLOW, 0.1, 3, 20.0, False)
+BANDWIDTH_REPORT_SQL = f"""
+SELECT 'heavy_hitters' AS query, CAST(NULL AS INTEGER) AS rank, * FROM ({BANDWIDTH_HEAVY_HITTERS_SQL})
+UNION ALL SELECT 'top_k', * FROM ({BANDWIDTH_TOP_K_SQL})
+UNION ALL SELECT 'outliers', CAST(NULL AS INTEGER), * FROM ({BANDWIDTH_OUTLIERS_SQL})"""
 
 # CSV lines typed by the strict rule: `-?[0-9]+` within INT, empty text null.
 _CSV_INT = "CASE WHEN regexp_full_match(coalesce(p[{i}], ''), '-?[0-9]+') AND TRY_CAST(p[{i}] AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(p[{i}] AS INTEGER) END"

@@ -65,6 +65,11 @@ def bandwidth_outliers(spark: SparkSession, folder: str, sigmas: float = 20.0) -
     return answers.outliers(byte_totals(netflow(spark, folder)), sigmas, value=BYTES)
 
 
+def bandwidth_report(spark: SparkSession, folder: str, share: float = 0.1, k: int = 3, sigmas: float = 20.0) -> DataFrame:
+    """The static report in bytes: heavy hitters, top 3 and outliers of byte totals."""
+    return answers.report(byte_totals(netflow(spark, folder)), share, k, sigmas, inclusive=False, value=BYTES)
+
+
 def netflow_report(spark: SparkSession, folder: str) -> DataFrame:
     """The static report over the typed flow table, written one folder per query."""
     out = scratch_path(spark, "netflow_report")

@@ -31,10 +31,10 @@ TOTALS_ROW = f"{DEVICE} string, {PACKETS} bigint"
 class IngestJob(FeedJob):
     """Accepted flows (``accepted``) and rejected messages (``quarantine``)."""
 
+    quarantine = True
+
     def process(self, spark, batch_id, checked, numbered, before, after):
         self.write(numbered.select("seq", "n", *FLOW_COLUMNS), "accepted", batch_id)
-        rejects = checked.where(F.col("reason") != "ok").select("seq", "value", "reason")
-        self.write(rejects, "quarantine", batch_id)
 
 
 class SystematicJob(FeedJob):
@@ -128,7 +128,12 @@ class ApproxJob(FeedJob):
 
 
 class MonitorJob(FeedJob):
-    """The live monitor: six answers per closed tick, for the sliding and cumulative scopes."""
+    """The live monitor: six answers per closed tick, for the sliding and cumulative scopes.
+
+    Rejected messages are set aside with their reason under ``quarantine``.
+    """
+
+    quarantine = True
 
     def __init__(self, output: str, size: int = 100, slide: int = 10, share: float = 0.1, k: int = 3, sigmas: float = 2.0):
         super().__init__(output)

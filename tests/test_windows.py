@@ -104,6 +104,9 @@ def test_monitor_against_reference_sql(spark, small, name, sql):
 def test_event_time_against_reference_sql(spark, small):
     flows = spark.read.parquet(f"{small}/netflow.parquet")
     assert_same_rows(event_time_totals(flows).collect(), duck_rows(small, es.EVENT_TIME_TOTALS_SQL))
+    from flowscope.plans.event_time import event_time_traffic_stats
+
+    assert_same_rows(event_time_traffic_stats(spark, small).collect(), duck_rows(small, es.EVENT_TIME_TRAFFIC_STATS_SQL))
 
 
 def test_every_row_lies_in_ten_windows(spark):
