@@ -1,4 +1,4 @@
-"""Command-line entry points, for ``spark-submit -m flowscope.cli <job> ...``.
+"""Command-line entry points: ``spark-submit --py-files flowscope.zip flowscope/cli.py <job> ...``.
 
 Each job takes its input, output and (for streams) checkpoint paths and the
 query parameters, and runs on the session ``spark-submit`` provides.

@@ -68,7 +68,7 @@ def change_log(flows: DataFrame, rows: int, size: int = 100, slide: int = 10) ->
     after the last tick count nowhere. Returns the log and the tick count.
     """
     ticks = tick_count(rows, size, slide)
-    last_row = slide * (ticks - 1) + size
+    last_row = slide * (ticks - 1) + size if ticks > 0 else 0
     per_tick = tick_sums(flows.where(F.col("n") <= last_row), size, slide)
     return log_from_tick_sums(per_tick), ticks
 

@@ -65,6 +65,8 @@ def sliding_totals(
     rows from ``n = slide*first_tick + 1`` on.
     """
     ticks = tick_count(rows, size, slide)
+    if ticks <= first_tick:
+        return flows.sparkSession.createDataFrame([], f"w bigint, {DEVICE} string, {out} bigint")
     g = math.gcd(size, slide)
     last_row = slide * (ticks - 1) + size
     window_rows = (F.col("n") <= last_row) & (F.col("n") > slide * first_tick)

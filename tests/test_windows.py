@@ -124,3 +124,12 @@ def test_explode_range_in_chunks(spark, monkeypatch):
     got = sorted((r["a"], r["w"]) for r in landmark.explode_range(df, "a", "e", "w").collect())
     want = sorted((a, w) for a, e in [(0, 30), (5, 6), (9, 9), (3, 17)] for w in range(a, e))
     assert got == want
+
+
+@pytest.mark.parametrize("rows, ticks", [(99, 0), (100, 1)])
+def test_short_feeds_have_only_full_windows(spark, rows, ticks):
+    flows = _flows(spark, rows)
+    mon = Monitor(flows, rows)
+    assert mon.sliding_totals().select("w").distinct().count() == ticks
+    assert mon.cumulative_totals().select("w").distinct().count() == ticks
+    assert mon.report().select("w").distinct().count() == ticks
