@@ -20,7 +20,10 @@ def test_netflow_report_job(spark, small, tmp_path):
 def test_systematic_shed_job(spark, small, tmp_path):
     feed = read_messages(spark, f"{small}/flow_messages.parquet")
     landing = str(tmp_path / "feed")
-    feed.repartitionByRange(3, "seq").write.parquet(landing)
+    # Land the feed in three files, one after another, as a collector would.
+    for lo, hi in [(0, 50_000), (50_000, 100_000), (100_000, None)]:
+        part = feed.where(feed.seq >= lo) if hi is None else feed.where((feed.seq >= lo) & (feed.seq < hi))
+        part.coalesce(1).write.mode("append").parquet(landing)
     out = str(tmp_path / "shed")
     cli.run(spark, ["systematic-shed", landing, out, str(tmp_path / "ck"), "--every", "3"])
     got = spark.read.parquet(f"{out}/answers").select("query", "rank", "SrcDevice", "TotalPackets")

@@ -81,3 +81,13 @@ def test_running_totals_and_systematic_sample(spark, small, landing, tmp_path):
     assert_same_rows(totals.latest(spark, "totals").collect(), device_totals(accepted_flows(feed)[0]).collect())
     sample = _two_rounds(spark, jobs.SystematicJob(str(tmp_path / "systematic"), 2), landing, "systematic")
     assert_same_rows(sample.table(spark, "sample").collect(), systematic_sample(feed, 2).collect())
+
+
+def test_out_of_order_files_are_refused(spark, small, tmp_path):
+    feed = read_messages(spark, f"{small}/flow_messages.parquet")
+    folder = str(tmp_path / "feed")
+    feed.where("seq >= 70000").coalesce(1).write.mode("append").parquet(folder)
+    feed.where("seq < 70000").coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema("seq bigint, value string").option("maxFilesPerTrigger", 1).parquet(folder)
+    with pytest.raises(Exception, match="out of order"):
+        jobs.IngestJob(str(tmp_path / "out")).run(stream, str(tmp_path / "ck"))
