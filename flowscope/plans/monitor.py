@@ -33,9 +33,13 @@ class Monitor:
         self.flows, self.rows, self.size, self.slide = flows, rows, size, slide
         self._log = None
         self._spans_df = None
+        self._sliding_df = None
+        self._stats_df = None
 
     # sliding scope
     def sliding_totals(self) -> DataFrame:
+        if self._sliding_df is not None:
+            return self._sliding_df
         return _sliding_totals(self.flows, self.rows, self.size, self.slide)
 
     def sliding_stats(self) -> DataFrame:
@@ -62,6 +66,8 @@ class Monitor:
         return landmark.cumulative_totals(self.log()[0])
 
     def cumulative_stats(self) -> DataFrame:
+        if self._stats_df is not None:
+            return self._stats_df
         log, ticks = self.log()
         return landmark.landmark_stats(log, ticks)
 
@@ -84,7 +90,13 @@ class Monitor:
         return landmark.landmark_outliers(self._spans(), self.cumulative_stats(), ticks, sigmas)
 
     def report(self, share: float = SHARE, k: int = K, sigmas: float = SIGMAS) -> DataFrame:
-        """``(w, scope, query, rank, SrcDevice, TotalPackets)``: the six answers side by side."""
+        """``(w, scope, query, rank, SrcDevice, TotalPackets)``: the six answers side by side.
+
+        The window totals and per-tick statistics, each read by several
+        answers, are written once first.
+        """
+        self._sliding_df = cut_lineage(self.sliding_totals(), "sliding_totals")
+        self._stats_df = cut_lineage(self.cumulative_stats(), "tick_stats")
         parts = [
             ("sliding", "heavy_hitters", self.sliding_heavy_hitters(share)),
             ("sliding", "top_k", self.sliding_top_k(k)),
