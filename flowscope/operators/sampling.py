@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.operators.ordinal import with_ordinal
-from flowscope.schema import FLOW_COLUMNS, REASONS
+from flowscope.schema import REASONS
 from flowscope.sources.messages import classify, typed_fields
 
 
@@ -47,4 +47,4 @@ def reservoir_sample(flows: DataFrame, size: int = 10_000, seed: int = 42) -> Da
     return latest.select("_row.*")
 
 
-__all__ = ["FLOW_COLUMNS", "reservoir_draw", "reservoir_sample", "systematic_sample"]
+__all__ = ["reservoir_draw", "reservoir_sample", "systematic_sample"]

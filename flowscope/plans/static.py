@@ -30,21 +30,28 @@ def static_answers(flows: DataFrame, share: float = STATIC_SHARE, k: int = STATI
     return report(device_totals(flows), share, k, sigmas, inclusive=False)
 
 
-def first_rows(rows: DataFrame, order_col: str, cap: int) -> DataFrame:
+def first_rows(rows: DataFrame, order_col: str, cap: int, count: int | None = None) -> DataFrame:
     """The first ``cap`` rows in ``order_col`` order, without funnelling rows into one task.
 
-    Counts first; when the input is within the cap nothing is cut. Otherwise
-    a blocked ordinal finds each row's position and a filter keeps the prefix.
+    When the input is within the cap (``count``, if known, else counted)
+    nothing is cut. Otherwise a blocked ordinal finds each row's position and
+    a filter keeps the prefix.
     """
-    numbered, count = with_ordinal(rows, order_col, "_row")
+    if count is None:
+        count = rows.count()
     if count <= cap:
         return rows
+    numbered, _ = with_ordinal(rows, order_col, "_row")
     return numbered.where(F.col("_row") <= cap).drop("_row")
 
 
 def lines_report(lines: DataFrame, share: float = STATIC_SHARE, k: int = STATIC_K, sigmas: float = STATIC_SIGMAS, cap: int = STATIC_ROW_CAP) -> DataFrame:
-    """Static report over a table of CSV lines, capped at the first ``cap`` rows by ``line_no``."""
-    flows = first_rows(parse_lines(lines), "line_no", cap)
+    """Static report over a table of CSV lines, capped at the first ``cap`` rows by ``line_no``.
+
+    Blank lines give no row; counting the others reads only the line column.
+    """
+    count = lines.where(F.col("line") != "").count()
+    flows = first_rows(parse_lines(lines), "line_no", cap, count)
     return static_answers(flows, share, k, sigmas)
 
 
