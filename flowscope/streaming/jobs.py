@@ -151,7 +151,8 @@ class MonitorJob(FeedJob):
             self.write(rows, "tail", batch_id)
             self.write(base, "base", batch_id)
             return None
-        sliding = sliding_totals(rows, total, self.size, self.slide, first_tick=first)
+        self.write(sliding_totals(rows, total, self.size, self.slide, first_tick=first), "windows", batch_id)
+        sliding = spark.read.parquet(f"{self.output}/windows/batch_id={batch_id}")
         parts = [
             ("sliding", "heavy_hitters", answers.heavy_hitters(sliding, self.share, ["w"])),
             ("sliding", "top_k", answers.top_k(sliding, self.k, ["w"])),
@@ -167,7 +168,8 @@ class MonitorJob(FeedJob):
         self.write(log, "log", batch_id)
         log = spark.read.parquet(f"{self.output}/log/batch_id={batch_id}")
         rel_ticks = ticks - offset
-        stats = landmark.landmark_stats(log, rel_ticks)
+        self.write(landmark.landmark_stats(log, rel_ticks), "tick_stats", batch_id)
+        stats = spark.read.parquet(f"{self.output}/tick_stats/batch_id={batch_id}")
         self.write(landmark.stretches(log, rel_ticks), "spans", batch_id)
         spans = spark.read.parquet(f"{self.output}/spans/batch_id={batch_id}")
         cumulative = [
