@@ -8,4 +8,4 @@ reservoir samples, and as bounded-memory approximations. Every function takes
 and returns Spark DataFrames; the caller owns the SparkSession.
 """
 
-__all__ = ["schema"]
+__all__ = ["cli", "functions", "operators", "plans", "schema", "session", "sources", "streaming"]

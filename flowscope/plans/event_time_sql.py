@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the event-time window queries, used by the tests.
+"""DuckDB SQL stating the expected answers of the event-time window queries, used by the tests.
 
 A flow at second ``t`` lies in the ten windows starting at ``10*floor(t/10) - 90``
 through ``10*floor(t/10)``; totals are a plain group-by over that expansion.

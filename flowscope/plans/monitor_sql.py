@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the monitor's scopes, used by the tests.
+"""DuckDB SQL stating the expected answers of the monitor's scopes, used by the tests.
 
 Windows are plain range joins of ticks with accepted rows, independent of the
 pane and threshold-tree code: tick ``w`` joins rows ``n`` in

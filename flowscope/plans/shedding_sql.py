@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the systematic-sample answers, used by the tests."""
+"""DuckDB SQL stating the expected answers of the systematic-sample answers, used by the tests."""
 
 from flowscope.plans.static_sql import heavy_hitters_sql, outliers_sql, report_sql, top_k_sql
 from flowscope.sources.feed_sql import ACCEPTED_FLOWS_SQL, SYSTEMATIC_SAMPLE_SQL

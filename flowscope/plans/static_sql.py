@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the whole-table queries, used by the tests.
+"""DuckDB SQL stating the expected answers of the whole-table queries, used by the tests.
 
 Each statement reads a view named after its table (``netflow`` or
 ``flow_lines``). Sums are cast to BIGINT, shares and thresholds are doubles.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed queries, used by the tests.
+"""DuckDB SQL stating the expected answers of the feed queries, used by the tests.
 
 Each statement reads the stored feed as a view named ``flow_messages`` and
 states, independently of the DataFrame code, what the query returns.

@@ -45,7 +45,7 @@ def test_bad_fields_become_null(parsed):
     assert parsed[10]["Time"] == -7 and parsed[10]["SrcDevice"] == " a "
 
 
-def test_lines_match_reference_sql(spark, small):
+def test_lines_match_sql(spark, small):
     lines = spark.read.parquet(f"{small}/flow_lines.parquet")
     assert_same_rows(static.load_csv_lines(lines).collect(), duck_rows(small, static_sql.LOAD_CSV_FLOWS_SQL))
 

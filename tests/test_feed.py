@@ -85,7 +85,7 @@ def test_numbering_across_many_blocks(spark, small):
         ("summary", feed_sql.REJECT_SUMMARY_SQL),
     ],
 )
-def test_against_reference_sql(spark, small, name, sql):
+def test_against_sql(spark, small, name, sql):
     feed = m.read_messages(spark, f"{small}/flow_messages.parquet")
     frames = {
         "classify": lambda: m.classify_messages(feed),
@@ -96,7 +96,7 @@ def test_against_reference_sql(spark, small, name, sql):
     assert_same_rows(frames[name]().collect(), duck_rows(small, sql))
 
 
-def test_odd_feed_matches_reference_sql(spark, data_dir):
+def test_odd_feed_matches_sql(spark, data_dir):
     odd = f"{data_dir}/odd"
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")

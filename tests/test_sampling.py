@@ -25,7 +25,7 @@ def test_every_one_keeps_all_accepted(spark, small):
     assert systematic_sample(feed, 1).count() == accepted_flows(feed)[1]
 
 
-def test_systematic_against_reference_sql(spark, small):
+def test_systematic_against_sql(spark, small):
     feed = read_messages(spark, f"{small}/flow_messages.parquet")
     assert_same_rows(systematic_sample(feed, 2).collect(), duck_rows(small, feed_sql.SYSTEMATIC_SAMPLE_SQL))
     from flowscope.plans.shedding import systematic_heavy_hitters

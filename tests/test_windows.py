@@ -89,7 +89,7 @@ def test_cumulative_stats_with_equal_totals(spark):
         ("report", ms.MONITOR_REPORT_SQL),
     ],
 )
-def test_monitor_against_reference_sql(spark, small, name, sql):
+def test_monitor_against_sql(spark, small, name, sql):
     mon = monitor_of(spark, small)
     frames = {
         "sliding_totals": mon.sliding_totals,
@@ -101,7 +101,7 @@ def test_monitor_against_reference_sql(spark, small, name, sql):
     assert_same_rows(frames[name]().collect(), duck_rows(small, sql))
 
 
-def test_event_time_against_reference_sql(spark, small):
+def test_event_time_against_sql(spark, small):
     flows = spark.read.parquet(f"{small}/netflow.parquet")
     assert_same_rows(event_time_totals(flows).collect(), duck_rows(small, es.EVENT_TIME_TOTALS_SQL))
     from flowscope.plans.event_time import event_time_traffic_stats
