@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowscope.operators.ordinal import BROADCAST_ROWS, next_in_key, running_sums
+from flowscope.operators.ordinal import BROADCAST_ROWS, running_sums
 from flowscope.operators.panes import tick_count
 from flowscope.schema import DEVICE, PACKETS
 from flowscope.session import cut_lineage
@@ -70,7 +70,7 @@ def change_log(flows: DataFrame, rows: int, size: int = 100, slide: int = 10) ->
     ticks = tick_count(rows, size, slide)
     last_row = slide * (ticks - 1) + size if ticks > 0 else 0
     per_tick = tick_sums(flows.where(F.col("n") <= last_row), size, slide)
-    return log_from_tick_sums(per_tick), ticks
+    return log_from_tick_sums(per_tick, ticks), ticks
 
 
 def tick_sums(flows: DataFrame, size: int, slide: int, tick_offset: int = 0) -> DataFrame:
@@ -86,17 +86,47 @@ def tick_sums(flows: DataFrame, size: int, slide: int, tick_offset: int = 0) ->
     )
 
 
-def log_from_tick_sums(per_tick: DataFrame) -> DataFrame:
-    """The change log from per-tick sums: running totals, deltas and first appearances."""
-    running = running_sums(per_tick, [DEVICE], "w", {"_run_s": "_s", "_run_d": "_d", "_c": F.lit(1)}, TICK_BLOCK)
-    log = running.select(
+def log_from_tick_sums(per_tick: DataFrame, ticks: int | None = None) -> DataFrame:
+    """The change log from per-tick sums, in one keyed pass.
+
+    Columns: ``w``, ``SrcDevice``, ``TotalPackets`` (running total), ``_delta``
+    (packets new at ``w``), ``_first`` (the device's first tick) and ``_e``,
+    the device's next change tick, else ``ticks``. Rows are split into blocks
+    of TICK_BLOCK ticks per device, so a device active at every tick is spread
+    over many tasks; sums and next ticks cross blocks through a small per-device
+    table of block totals.
+    """
+    blocked = per_tick.withColumn("_blk", F.floor(F.col("w") / F.lit(TICK_BLOCK)).cast("bigint"))
+    inner = Window.partitionBy(DEVICE, "_blk").orderBy("w")
+    upto = inner.rowsBetween(Window.unboundedPreceding, 0)
+    staged = (
+        blocked.withColumn("_in_s", F.sum("_s").over(upto))
+        .withColumn("_in_d", F.sum("_d").over(upto))
+        .withColumn("_in_c", F.count(F.lit(1)).over(upto))
+        .withColumn("_nx", F.lead("w").over(inner))
+    )
+    blocks = blocked.groupBy(DEVICE, "_blk").agg(
+        F.sum("_s").alias("_bs"), F.sum("_d").alias("_bd"), F.count(F.lit(1)).alias("_bc"), F.min("w").alias("_fw")
+    )
+    outer = Window.partitionBy(DEVICE).orderBy("_blk")
+    before = outer.rowsBetween(Window.unboundedPreceding, -1)
+    prior = blocks.select(
+        DEVICE,
+        "_blk",
+        F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_ps"),
+        F.coalesce(F.sum("_bd").over(before), F.lit(0)).alias("_pd"),
+        F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_pc"),
+        F.lead("_fw").over(outer).alias("_nb"),
+    )
+    end = F.coalesce(F.col("_nx"), F.col("_nb"), F.lit(ticks).cast("bigint"))
+    return staged.join(prior, [DEVICE, "_blk"]).select(
         "w",
         DEVICE,
-        (F.col("_run_s") + F.col("_run_d")).alias(PACKETS),
+        (F.col("_ps") + F.col("_in_s") + F.col("_pd") + F.col("_in_d")).alias(PACKETS),
         (F.col("_s") + F.col("_d")).alias("_delta"),
-        (F.col("_c") == 1).alias("_first"),
+        (F.col("_pc") + F.col("_in_c") == 1).alias("_first"),
+        end.alias("_e"),
     )
-    return log
 
 
 def cumulative_totals(log: DataFrame) -> DataFrame:
@@ -136,10 +166,9 @@ def landmark_stats(log: DataFrame, ticks: int) -> DataFrame:
     )
 
 
-def stretches(log: DataFrame, ticks: int) -> DataFrame:
+def stretches(log: DataFrame) -> DataFrame:
     """``(SrcDevice, _a, _e, TotalPackets)``: ticks ``[_a, _e)`` over which a device's total is constant."""
-    nxt = next_in_key(log.select("w", DEVICE, PACKETS), [DEVICE], "w", "_e", ticks, TICK_BLOCK)
-    return nxt.select(DEVICE, F.col("w").alias("_a"), "_e", PACKETS)
+    return log.select(DEVICE, F.col("w").alias("_a"), "_e", PACKETS)
 
 
 def meeting_threshold(spans: DataFrame, thresholds: DataFrame, ticks: int, fanout: int = FANOUT) -> DataFrame:

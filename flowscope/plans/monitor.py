@@ -73,8 +73,8 @@ class Monitor:
 
     def _spans(self) -> DataFrame:
         if self._spans_df is None:
-            log, ticks = self.log()
-            self._spans_df = cut_lineage(landmark.stretches(log, ticks))
+            log, _ = self.log()
+            self._spans_df = landmark.stretches(log)
         return self._spans_df
 
     def cumulative_heavy_hitters(self, share: float = SHARE) -> DataFrame:

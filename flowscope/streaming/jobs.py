@@ -164,14 +164,13 @@ class MonitorJob(FeedJob):
         last_row = self.slide * (ticks - 1) + self.size
         fresh = rows.where((F.col("n") > done_row) & (F.col("n") <= last_row))
         base_sums = base.select(F.lit(0).cast("bigint").alias("w"), DEVICE, F.col(PACKETS).alias("_s"), F.lit(0).cast("bigint").alias("_d"))
-        log = landmark.log_from_tick_sums(landmark.tick_sums(fresh, self.size, self.slide, offset).unionByName(base_sums))
-        self.write(log, "log", batch_id)
-        log = spark.read.parquet(f"{self.output}/log/batch_id={batch_id}")
         rel_ticks = ticks - offset
+        per_tick = landmark.tick_sums(fresh, self.size, self.slide, offset).unionByName(base_sums)
+        self.write(landmark.log_from_tick_sums(per_tick, rel_ticks), "log", batch_id)
+        log = spark.read.parquet(f"{self.output}/log/batch_id={batch_id}")
         self.write(landmark.landmark_stats(log, rel_ticks), "tick_stats", batch_id)
         stats = spark.read.parquet(f"{self.output}/tick_stats/batch_id={batch_id}")
-        self.write(landmark.stretches(log, rel_ticks), "spans", batch_id)
-        spans = spark.read.parquet(f"{self.output}/spans/batch_id={batch_id}")
+        spans = landmark.stretches(log)
         cumulative = [
             ("cumulative", "heavy_hitters", landmark.landmark_heavy_hitters(spans, stats, rel_ticks, self.share)),
             ("cumulative", "top_k", landmark.landmark_top_k(spans, rel_ticks, self.k)),

@@ -62,7 +62,7 @@ def test_cumulative_answers_match_dense_fill(spark, candidates):
     from flowscope.operators import answers
 
     log, ticks = mon.log()
-    spans = landmark.stretches(log, ticks)
+    spans = landmark.stretches(log)
     assert_same_rows(mon.cumulative_heavy_hitters().collect(), answers.heavy_hitters(dense, 0.1, ["w"]).collect())
     assert_same_rows(mon.cumulative_outliers().collect(), answers.outliers(dense, 2.0, ["w"], inclusive=True).collect())
     assert_same_rows(landmark.landmark_top_k(spans, ticks, 3, candidates).collect(), answers.top_k(dense, 3, ["w"]).collect())
