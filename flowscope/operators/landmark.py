@@ -12,9 +12,9 @@ the input. This module never builds that table:
   DECIMAL), from which mean and population deviation follow.
 * Each device's running total is constant between its changes. A question
   that is a per-tick threshold test (``total >= threshold(w)``) is answered by
-  descending a tree of per-range minimum thresholds (fan-out 16) for each
+  descending a tree of per-range minimum thresholds (fan-out 32) for each
   constant stretch, visiting only ranges where the stretch can pass. The work
-  is proportional to the answer plus 16 rows per stretch and tree level.
+  is proportional to the answer plus 32 rows per stretch and tree level.
 * Top-k becomes a threshold test with a lower bound on each tick's k-th
   largest total, taken from a small fixed set of candidate devices; an exact
   rank over the survivors finishes it.
@@ -30,7 +30,7 @@ from flowscope.operators.panes import tick_count
 from flowscope.schema import DEVICE, PACKETS
 from flowscope.session import cut_lineage
 
-FANOUT = 16
+FANOUT = 32
 TICK_BLOCK = 4096
 # Devices whose running totals give each tick's lower bound for top-k.
 TOP_K_CANDIDATES = 64
