@@ -17,7 +17,7 @@ from flowscope.operators.sampling import systematic_sample as _systematic_sample
 from flowscope.operators.totals import device_totals
 from flowscope.plans.tables import flow_messages
 from flowscope.session import scratch_path
-from flowscope.sources.messages import accepted_flows
+from flowscope.sources.messages import accepted_flows, accepted_rows
 from flowscope.sources.sinks import write_table
 
 # Settings of the sampling reports: share, k, sigmas, every, reservoir size and seed.
@@ -126,9 +126,8 @@ def reservoir_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """The sampling reports' queries over all accepted rows."""
-    flows, _ = accepted_flows(flow_messages(spark, folder))
-    return sample_answers(flows)
+    """The sampling reports' queries over all accepted rows (totals need no arrival order)."""
+    return sample_answers(accepted_rows(flow_messages(spark, folder)))
 
 
 def systematic_sample_accuracy(spark: SparkSession, folder: str) -> DataFrame:

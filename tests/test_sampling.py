@@ -68,3 +68,16 @@ def test_reservoir_is_uniform(spark):
         kept = reservoir_sample(flows, size, seed).where(F.col("n") <= 10_000).count()
         misses += abs(kept / size - q) > bound
     assert misses <= 1
+
+
+def test_full_samples_reproduce_exact_answers(spark, small):
+    from flowscope.plans.shedding import accuracy, sample_answers
+    from flowscope.sources.messages import accepted_rows
+
+    feed = read_messages(spark, f"{small}/flow_messages.parquet")
+    exact = sample_answers(accepted_rows(feed))
+    flows, total = accepted_flows(feed)
+    for sample in (systematic_sample(feed, 1), reservoir_sample(flows, total + 10, 3)):
+        for row in accuracy(exact, sample_answers(sample)).collect():
+            assert row["exact_devices"] == row["sample_devices"] == row["common_devices"]
+            assert row["precision"] in (None, 1.0) and row["recall"] in (None, 1.0)
