@@ -56,3 +56,39 @@ def test_top_k_within_bounds(spark):
 def test_null_total_devices_are_never_reported(spark):
     flows = spark.createDataFrame([("x", 1000, None), ("y", 1, 1)], FLOWS)
     assert [r["SrcDevice"] for r in approx_heavy_hitters(flows, 0.1, 0.01).collect()] == ["y"]
+
+
+def _check_bounds(got: dict, exact: dict, share: float, eps: float):
+    g = sum(v for v in exact.values() if v is not None)
+    for dev, total in exact.items():
+        if total is not None and total >= share * g:
+            assert dev in got, dev
+    for dev, est in got.items():
+        assert exact[dev] is not None and exact[dev] >= (share - eps) * g
+        assert abs(est - exact[dev]) <= eps * g
+
+
+def test_table_heavy_hitters_within_bounds(spark, small):
+    from flowscope.plans.event_time import approx_heavy_hitters as on_table
+
+    flows = spark.read.parquet(f"{small}/netflow.parquet")
+    exact = {r["SrcDevice"]: r["TotalPackets"] for r in device_totals(flows).collect()}
+    got = {r["SrcDevice"]: r["TotalPackets"] for r in on_table(spark, small).collect()}
+    _check_bounds(got, exact, 0.1, 0.001)
+
+
+def test_streamed_summary_within_bounds(spark, small, tmp_path):
+    from flowscope.sources.messages import accepted_rows, read_messages
+    from flowscope.streaming.jobs import ApproxJob
+
+    feed = read_messages(spark, f"{small}/flow_messages.parquet")
+    landing = str(tmp_path / "feed")
+    for lo, hi in [(0, 50_000), (50_000, 100_000), (100_000, 10**12)]:
+        feed.where((feed.seq >= lo) & (feed.seq < hi)).coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema("seq bigint, value string").option("maxFilesPerTrigger", 1).parquet(landing)
+    job = ApproxJob(str(tmp_path / "out"), 0.01, 0.001)
+    job.run(stream, str(tmp_path / "ck"))
+    assert job.last_batch(spark) == 2
+    exact = {r["SrcDevice"]: r["TotalPackets"] for r in device_totals(accepted_rows(feed)).collect()}
+    got = {r["SrcDevice"]: r["TotalPackets"] for r in job.latest(spark, "answer").collect()}
+    _check_bounds(got, exact, 0.01, 0.001)
