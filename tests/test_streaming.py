@@ -91,3 +91,23 @@ def test_out_of_order_files_are_refused(spark, small, tmp_path):
     stream = spark.readStream.schema("seq bigint, value string").option("maxFilesPerTrigger", 1).parquet(folder)
     with pytest.raises(Exception, match="out of order"):
         jobs.IngestJob(str(tmp_path / "out")).run(stream, str(tmp_path / "ck"))
+
+
+def test_event_time_stream_counts_every_row_within_the_hour(spark, tmp_path):
+    from flowscope.streaming.jobs import latest_window_totals, stream_event_time_totals
+
+    # Made-up feed: the second file carries one row within the hour and one far too late.
+    first = [(1, "#10000,1,a,b,6,p,q,5,0,1,1"), (2, "#9990,1,c,b,6,p,q,7,0,1,1")]
+    second = [(3, "#9000,1,a,b,6,p,q,11,0,1,1"), (4, "#100,1,z,b,6,p,q,13,0,1,1")]
+    landing = str(tmp_path / "feed")
+    for rows in (first, second):
+        spark.createDataFrame(rows, "seq bigint, value string").coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema("seq bigint, value string").option("maxFilesPerTrigger", 1).parquet(landing)
+    out = str(tmp_path / "out")
+    stream_event_time_totals(stream, out, str(tmp_path / "ck"))
+    got = {(r["window_start"], r["SrcDevice"]): r["TotalPackets"] for r in latest_window_totals(spark, out).collect()}
+    for start in range(8910, 9010, 10):
+        assert got[(start, "a")] == 11
+    assert got[(10000, "a")] == 5 and got[(9990, "c")] == 7
+    late = [v for (start, dev), v in got.items() if dev == "z"]
+    assert all(v == 13 for v in late)
