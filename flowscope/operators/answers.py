@@ -26,12 +26,12 @@ def _join_stats(totals: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataF
 
 
 def share_threshold(totals: DataFrame, share: float, by: Sequence[str] = (), value: str = PACKETS) -> DataFrame:
-    """``(*by, _thr)``: share times the sum of the group's non-null totals, as a double."""
+    """``(*by, _thr, _g)``: share times the sum of the group's non-null totals, as a double."""
     return (
         totals.where(F.col(value).isNotNull())
         .groupBy(*by)
         .agg(F.sum(value).alias("_g"))
-        .select(*by, (F.lit(float(share)) * F.col("_g")).alias("_thr"))
+        .select(*by, (F.lit(float(share)) * F.col("_g")).alias("_thr"), "_g")
     )
 
 
@@ -49,11 +49,18 @@ def sigma_threshold(totals: DataFrame, sigmas: float, by: Sequence[str] = (), va
 
 
 def heavy_hitters(
-    totals: DataFrame, share: float, by: Sequence[str] = (), value: str = PACKETS
+    totals: DataFrame, share: float, by: Sequence[str] = (), value: str = PACKETS, all_when_zero: bool = False
 ) -> DataFrame:
-    """Devices whose total is at least ``share`` of the group's grand total."""
+    """Devices whose total is at least ``share`` of the group's grand total.
+
+    With ``all_when_zero``, a group whose grand total is 0 returns every
+    device with a total (signed counts can cancel out).
+    """
     stats = share_threshold(totals, share, by, value)
-    return _join_stats(totals, stats, by).where(F.col(value) >= F.col("_thr")).select(*by, DEVICE, value)
+    test = F.col(value) >= F.col("_thr")
+    if all_when_zero:
+        test = test | (F.col(value).isNotNull() & (F.col("_g") == 0))
+    return _join_stats(totals, stats, by).where(test).select(*by, DEVICE, value)
 
 
 def outliers(

@@ -46,7 +46,7 @@ class Monitor:
         return traffic_stats(self.sliding_totals(), ["w"])
 
     def sliding_heavy_hitters(self, share: float = SHARE) -> DataFrame:
-        return answers.heavy_hitters(self.sliding_totals(), share, ["w"])
+        return answers.heavy_hitters(self.sliding_totals(), share, ["w"], all_when_zero=True)
 
     def sliding_top_k(self, k: int = K) -> DataFrame:
         return answers.top_k(self.sliding_totals(), k, ["w"])

@@ -28,9 +28,10 @@ def _stats(t: str) -> str:
 FROM {t} GROUP BY w"""
 
 
-def _hh(t: str) -> str:
+def _hh(t: str, all_when_zero: bool = False) -> str:
+    zero = " OR g = 0" if all_when_zero else ""
     return f"""SELECT w, SrcDevice, TotalPackets FROM (
-  SELECT *, sum(TotalPackets) OVER (PARTITION BY w) AS g FROM {t}) WHERE TotalPackets >= CAST(0.1 AS DOUBLE) * g"""
+  SELECT *, sum(TotalPackets) OVER (PARTITION BY w) AS g FROM {t}) WHERE TotalPackets >= CAST(0.1 AS DOUBLE) * g{zero}"""
 
 
 def _top(t: str) -> str:
@@ -46,7 +47,7 @@ WHERE TotalPackets >= m + CAST(2.0 AS DOUBLE) * sd"""
 
 SLIDING_TOTALS_SQL = _WINDOWS + "SELECT * FROM sw"
 SLIDING_TRAFFIC_STATS_SQL = _WINDOWS + _stats("sw")
-SLIDING_HEAVY_HITTERS_SQL = _WINDOWS + _hh("sw")
+SLIDING_HEAVY_HITTERS_SQL = _WINDOWS + _hh("sw", True)
 SLIDING_TOP_K_SQL = _WINDOWS + _top("sw")
 SLIDING_OUTLIERS_SQL = _WINDOWS + _out("sw")
 
@@ -65,7 +66,7 @@ CUMULATIVE_OUTLIERS_SQL = _WINDOWS + _out("cw")
 MONITOR_REPORT_SQL = (
     _WINDOWS
     + f"""
-SELECT w, 'sliding' AS scope, 'heavy_hitters' AS query, CAST(NULL AS INTEGER) AS rank, SrcDevice, TotalPackets FROM ({_hh("sw")})
+SELECT w, 'sliding' AS scope, 'heavy_hitters' AS query, CAST(NULL AS INTEGER) AS rank, SrcDevice, TotalPackets FROM ({_hh("sw", True)})
 UNION ALL SELECT w, 'sliding', 'top_k', rank, SrcDevice, TotalPackets FROM ({_top("sw")})
 UNION ALL SELECT w, 'sliding', 'outliers', NULL, SrcDevice, TotalPackets FROM ({_out("sw")})
 UNION ALL SELECT w, 'cumulative', 'heavy_hitters', NULL, SrcDevice, TotalPackets FROM ({_hh("cw")})

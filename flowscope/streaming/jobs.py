@@ -154,7 +154,7 @@ class MonitorJob(FeedJob):
         self.write(sliding_totals(rows, total, self.size, self.slide, first_tick=first), "windows", batch_id)
         sliding = spark.read.parquet(f"{self.output}/windows/batch_id={batch_id}")
         parts = [
-            ("sliding", "heavy_hitters", answers.heavy_hitters(sliding, self.share, ["w"])),
+            ("sliding", "heavy_hitters", answers.heavy_hitters(sliding, self.share, ["w"], all_when_zero=True)),
             ("sliding", "top_k", answers.top_k(sliding, self.k, ["w"])),
             ("sliding", "outliers", answers.outliers(sliding, self.sigmas, ["w"], inclusive=True)),
         ]
