@@ -133,3 +133,24 @@ def test_short_feeds_have_only_full_windows(spark, rows, ticks):
     assert mon.sliding_totals().select("w").distinct().count() == ticks
     assert mon.cumulative_totals().select("w").distinct().count() == ticks
     assert mon.report().select("w").distinct().count() == ticks
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_cumulative_with_hot_device_and_negative_counts(spark, seed):
+    import random
+
+    from flowscope.operators import answers
+
+    rng = random.Random(seed)
+    rows = []
+    for n in range(1, 801):
+        dev = "gw" if rng.random() < 0.33 else f"d{rng.randrange(40)}"
+        rows.append((n, dev, rng.randrange(-30, 60), rng.randrange(-10, 20)))
+    flows = spark.createDataFrame(rows, "n bigint, SrcDevice string, SrcPackets int, DstPackets int")
+    mon = Monitor(flows, 800, 50, 7)
+    dense = _dense_cumulative(flows, 800, 50, 7)
+    assert_same_rows(mon.cumulative_heavy_hitters().collect(), answers.heavy_hitters(dense, 0.1, ["w"]).collect())
+    assert_same_rows(mon.cumulative_outliers().collect(), answers.outliers(dense, 2.0, ["w"], inclusive=True).collect())
+    assert_same_rows(mon.cumulative_top_k().collect(), answers.top_k(dense, 3, ["w"]).collect())
+    assert_same_rows(mon.cumulative_stats().select("w", "total_packets", "devices").collect(),
+                     dense.groupBy("w").agg(F.sum("TotalPackets"), F.count("*")).collect())
