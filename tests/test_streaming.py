@@ -111,3 +111,20 @@ def test_event_time_stream_counts_every_row_within_the_hour(spark, tmp_path):
     assert got[(10000, "a")] == 5 and got[(9990, "c")] == 7
     late = [v for (start, dev), v in got.items() if dev == "z"]
     assert all(v == 13 for v in late)
+
+
+def test_csv_folder_stream_equals_batch_typing(spark, small, tmp_path):
+    from flowscope.plans.static import load_csv_lines
+    from flowscope.schema import FLOW_COLUMNS
+    from flowscope.streaming.jobs import stream_csv_flows
+
+    lines = spark.read.parquet(f"{small}/flow_lines.parquet")
+    landing = str(tmp_path / "landing")
+    for lo, hi in [(0, 30_000), (30_000, 60_000), (60_000, 10**12)]:
+        part = lines.where((lines.line_no >= lo) & (lines.line_no < hi)).orderBy("line_no")
+        part.coalesce(1).select("line").write.mode("append").text(landing)
+    out = str(tmp_path / "flows")
+    stream_csv_flows(spark, landing, out, str(tmp_path / "ck"))
+    stream_csv_flows(spark, landing, out, str(tmp_path / "ck"))
+    got = spark.read.parquet(out).select(*FLOW_COLUMNS)
+    assert_same_rows(got.collect(), load_csv_lines(lines).select(*FLOW_COLUMNS).collect())
