@@ -185,20 +185,12 @@ def meeting_threshold(spans: DataFrame, thresholds: DataFrame, ticks: int, fanou
     while fanout**levels < ticks:
         levels += 1
     tables = {0: thresholds.select(F.col("w").alias("_node"), F.col("_thr").alias("_min"))}
-    if levels > 1:
-        # Every upper level in one aggregate: each tick names its node at each level.
-        nodes = F.array(*[
-            F.struct(F.lit(lvl).alias("_lvl"), F.floor(F.col("w") / F.lit(fanout**lvl)).cast("bigint").alias("_node"))
-            for lvl in range(1, levels)
-        ])
-        upper = cut_lineage(
-            thresholds.select("_thr", F.explode(nodes).alias("_at"))
-            .groupBy("_at._lvl", "_at._node")
-            .agg(F.min("_thr").alias("_min")),
-            "threshold_tree",
+    for lvl in range(1, levels):
+        width = fanout**lvl
+        tables[lvl] = (
+            thresholds.groupBy(F.floor(F.col("w") / F.lit(width)).cast("bigint").alias("_node"))
+            .agg(F.min("_thr").alias("_min"))
         )
-        for lvl in range(1, levels):
-            tables[lvl] = upper.where(F.col("_lvl") == lvl).select("_node", "_min")
     top = levels - 1
     width = fanout**top
     frontier = spans.withColumn(
