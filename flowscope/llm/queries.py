@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowscope.llm.lexicon import decode, encode
 from flowscope.llm.packing import pack_documents
+from flowscope.llm.quality_rules import apply_quality_rules
+from flowscope.llm.sharding import read_shards, shard_of, write_shards
 from flowscope.llm.token_file import read_token_file, write_token_file
 from flowscope.session import scratch_path
 
@@ -37,3 +40,32 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the corpus into sequences of 2048 tokens."""
     return pack_documents(documents(spark, folder), tokenizer("byte_bpe_50k.json"), end_id=0)
+
+
+def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode the corpus with the compiled lexicon, decode it again, and give
+    checksums of both."""
+    name = tokenizer("word_bpe_49k.json")
+    coded = encode(documents(spark, folder), name).withColumn("decoded", decode(F.col("ids"), name))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def trusted(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that people found good."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the corpus by the counting rules and by likeness to trusted documents."""
+    return apply_quality_rules(documents(spark, folder), trusted(spark, folder))
+
+
+def shuffled_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Write the corpus as shuffled shards, read them back, and give each
+    document's place, and its shard if there were one more."""
+    path, docs = scratch_path(spark, "shards"), documents(spark, folder)
+    write_shards(docs, path, shards)
+    text = F.coalesce("text", F.lit(""))
+    digests = [F.col("doc_id"), (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), shard_of(F.col("doc_id"), shards + 1).alias("grown_shard")]
+    placed = read_shards(spark, path, "doc_id long, text string", *digests)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
