@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.llm.lexicon import decode, encode
+from flowscope.llm.near_duplicates import near_duplicates
 from flowscope.llm.packing import pack_documents
 from flowscope.llm.quality_rules import apply_quality_rules
 from flowscope.llm.sharding import read_shards, shard_of, write_shards
@@ -69,3 +70,8 @@ def shuffled_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
     digests = [F.col("doc_id"), (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), shard_of(F.col("doc_id"), shards + 1).alias("grown_shard")]
     placed = read_shards(spark, path, "doc_id long, text string", *digests)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the corpus by near-copies: 3-word shingles that overlap by 85 %."""
+    return near_duplicates(documents(spark, folder), n=3, percent=85)
