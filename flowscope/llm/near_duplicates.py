@@ -32,11 +32,11 @@ PIVOTS = 32
 
 
 class WordHashes(dict):
-    """64-bit hashes of words; it remembers the first million."""
+    """64-bit hashes of words; it remembers the first 200,000."""
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < 1_000_000:
+        if len(self) < 200_000:
             self[word] = value
         return value
 

@@ -12,8 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowscope.llm.cotraining import score_quality
 from flowscope.llm.lexicon import decode, encode
+from flowscope.llm.line_dedup import remove_repeated_passages
+from flowscope.llm.main_text import main_text
 from flowscope.llm.near_duplicates import near_duplicates
+from flowscope.llm.nearest import nearest
 from flowscope.llm.packing import pack_documents
 from flowscope.llm.quality_rules import apply_quality_rules
 from flowscope.llm.sharding import read_shards, shard_of, write_shards
@@ -29,6 +33,10 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as a token file, read it back, and give each document's
     place, number of ids and checksum."""
@@ -53,7 +61,7 @@ def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def trusted(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that people found good."""
-    return spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
+    return labels(spark, folder).where("quality = 1")
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +83,24 @@ def shuffled_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the corpus by near-copies: 3-word shingles that overlap by 85 %."""
     return near_duplicates(documents(spark, folder), n=3, percent=85)
+
+
+def quality_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the two-view quality classifier and score the whole corpus."""
+    scored = score_quality(documents(spark, folder), labels(spark, folder))
+    return scored.select("doc_id", "text_score", "meta_score", "score", "kept")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 50 words or more that an earlier document has."""
+    return remove_repeated_passages(documents(spark, folder)).select("doc_id", "text", "removed_lines")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return main_text(spark.read.parquet(f"{folder}/pages.parquet")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding."""
+    return nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)
