@@ -187,7 +187,9 @@ def _confirmed_components(docs: DataFrame, clusters: DataFrame, n: int, percent:
     block.
     """
     size = clusters.groupBy("cluster").agg(F.count("*").alias("docs"), F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("long").alias("blocks"))
-    members = cut_lineage(clusters.join(size, "cluster").join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id"), "members")
+    # Clusters grow with the corpus, so they are never broadcast, not even where they would still fit.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").hint("merge")
+    members = cut_lineage(clusters.join(size, "cluster").join(texts, "doc_id"), "members")
     pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.col("docs")) < PIVOTS)
     first = _blocked(members, pivot).select("cluster", "block", "doc_id", "text")
     edges = cut_lineage(first.groupBy("cluster", "block").applyInPandas(_confirm(n, percent), "a long, b long"), "links")
