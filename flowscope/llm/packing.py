@@ -5,16 +5,18 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.llm.segments import encoder
 from flowscope.session import cut_lineage
 
-PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE = "number long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class OpenBins:
@@ -70,13 +72,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int, w
     """Tokenize ``docs`` (doc_id, text), end each with ``end_id``, and cut those
     longer than ``size`` into pieces of ``size``; the first piece takes the rest.
 
-    A null or empty text is its end id alone. ``with_ids`` adds the piece's ids
-    as little-endian unsigned 32-bit bytes.
+    A null or empty text is its end id alone. ``number`` tells pieces apart.
+    ``with_ids`` adds the piece's ids as little-endian unsigned 32-bit bytes.
     """
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer_file)
+        words, numbers = encoder(tokenizer_file), count(TaskContext.get().partitionId() << 40)
         for batch in batches:
             for low in range(0, batch.num_rows, 1024):
                 rows = batch.slice(low, 1024)
@@ -87,9 +89,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int, w
                     bounds = [0, *range(n % size or size, n + 1, size)] if n > size else [0, n]
                     for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
                         part = ids[4 * a : 4 * b]
-                        found.append((doc_id, piece, a, b - a, zlib.crc32(part), *([part] if with_ids else [])))
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+                        found.append((next(numbers), doc_id, piece, a, b - a, zlib.crc32(part), *([part] if with_ids else [])))
+                types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                names = ["number", "doc_id", "piece", "start", "length", "ids_crc32", "ids"]
                 columns = list(zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names[: len(columns)])
 
@@ -106,13 +108,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, size: int
     """
     pieces = cut_lineage(token_pieces(docs, tokenizer_file, end_id, size, with_ids), "pieces")
     groups = -(-pieces.count() // group) or 1
+    columns = [c.split()[0] for c in PIECE.split(", ")]
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         placed = best_fit_decreasing(rows["length"].tolist(), size)
         first = int(rows["bucket"].iloc[0]) << 32
         return rows.drop(columns="bucket").assign(sequence_id=[first + b for b, _ in placed], offset=[o for _, o in placed])
 
-    schema = PIECE + (", ids binary" if with_ids else "") + ", sequence_id long, offset long"
-    # Numbered by place in the written table, so that repeated rows spread and a rerun deals them alike.
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    return dealt.groupBy("bucket").applyInPandas(place, schema)
+    dealt = pieces.select(*columns, F.pmod(F.xxhash64("number"), F.lit(groups)).alias("bucket"))
+    packed = dealt.groupBy("bucket").applyInPandas(place, PIECE + ", sequence_id long, offset long")
+    if with_ids:
+        packed = packed.join(pieces.select("number", "ids"), "number")
+    return packed.drop("number")

@@ -41,7 +41,7 @@ class SegmentEncoder(dict):
     words go to the tokenizer's BPE model, all else through its whole pipeline.
     """
 
-    def __init__(self, tokenizer_file: str, remember: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, remember: int = 500_000):
         from tokenizers import Tokenizer
 
         super().__init__()
