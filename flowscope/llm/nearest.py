@@ -57,7 +57,7 @@ class Tables:
         """(table, query, its buckets in order) until their chances reach the goal."""
         edges = np.arange(-self.reach, self.reach + 1) * float(self.width)
         edges[0], edges[-1] = -np.inf, np.inf
-        below = np.vectorize(lambda z: 0.5 * math.erfc(-z / math.sqrt(2)))
+        below = np.vectorize(lambda z: 0.5 * math.erfc(-z / math.sqrt(2)), otypes=[float])
         spread = math.sqrt(1 - self.likeness**2)
         for table, places in enumerate(self.places(vectors, True)):
             chance = np.diff(below((edges - self.likeness * places[:, :, None]) / spread), axis=2)
