@@ -36,15 +36,19 @@ def share_threshold(totals: DataFrame, share: float, by: Sequence[str] = (), val
 
 
 def sigma_threshold(totals: DataFrame, sigmas: float, by: Sequence[str] = (), value: str = PACKETS) -> DataFrame:
-    """``(*by, _thr)``: mean plus sigmas times the population deviation of non-null totals."""
+    """``(*by, _thr)``: mean plus sigmas times the population deviation of non-null totals.
+
+    Equal totals are their own threshold exactly, whatever rounding would make of it.
+    """
     return (
         totals.where(F.col(value).isNotNull())
         .groupBy(*by)
         .agg(
             (F.sum(value) / F.count(value)).alias("_mean"),
             F.stddev_pop(value).alias("_sd"),
+            F.when(F.min(value) == F.max(value), F.min(value).cast("double")).alias("_same"),
         )
-        .select(*by, (F.col("_mean") + F.lit(float(sigmas)) * F.col("_sd")).alias("_thr"))
+        .select(*by, F.coalesce("_same", F.col("_mean") + F.lit(float(sigmas)) * F.col("_sd")).alias("_thr"))
     )
 
 

@@ -3,8 +3,8 @@
 Each partition folds its rows into a summary of at most ``m`` device counters
 (Misra and Gries, 1982, with weights): rows are first summed per device within
 an Arrow batch, added to the counters, and whenever more than ``m`` counters
-exist the (m+1)-th largest value is subtracted from all and non-positive ones
-are dropped. Summaries are mergeable (Agarwal et al., 2012): adding two and
+exist the (m+1)-th largest value is subtracted from the ``m`` largest, which
+stay even at 0. Summaries are mergeable (Agarwal et al., 2012): adding two and
 pruning again keeps the error bound. Every estimate ``f_hat`` satisfies
 ``f - G/(m+1) <= f_hat <= f`` for non-negative weights, where ``G`` is the
 total weight.
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.schema import DEVICE, PACKETS
+from flowscope.session import cut_lineage
 
 SUMMARY_SCHEMA = f"{DEVICE} string, _w bigint, _hs boolean, _hd boolean"
 
@@ -40,9 +41,8 @@ def counters_for(eps: float) -> int:
 def _prune(summary: pd.DataFrame, m: int) -> pd.DataFrame:
     if len(summary) <= m:
         return summary
-    cut = summary["_w"].nlargest(m + 1).iloc[-1]
-    out = summary.assign(_w=summary["_w"] - cut)
-    return out[out["_w"] > 0]
+    ranked = summary.sort_values(["_w", DEVICE], ascending=[False, True])
+    return ranked.head(m).assign(_w=lambda kept: kept["_w"] - ranked["_w"].iloc[m])
 
 
 def _combine(parts: list[pd.DataFrame]) -> pd.DataFrame:
@@ -84,7 +84,8 @@ def misra_gries(flows: DataFrame, eps: float, src: str = "SrcPackets", dst: str
     over at most ``m`` rows per partition, then pruned to ``m`` counters.
     """
     m = counters_for(eps)
-    partial = flows.select(DEVICE, src, dst).mapInPandas(_summarize(m, src, dst), SUMMARY_SCHEMA)
+    # Read by several small steps below; written once, so that ``flows`` is scanned once.
+    partial = cut_lineage(partial_summaries(flows, eps, src, dst), "summaries")
     total = partial.where(F.col(DEVICE).isNull()).agg(F.sum("_w").alias("_g"))
     merged = (
         partial.where(F.col(DEVICE).isNotNull())
@@ -95,13 +96,14 @@ def misra_gries(flows: DataFrame, eps: float, src: str = "SrcPackets", dst: str
 
 
 def prune_summary(merged: DataFrame, m: int) -> DataFrame:
-    """Keep at most ``m`` counters: subtract the (m+1)-th largest count and drop non-positive ones."""
+    """Keep the ``m`` largest counters, less the (m+1)-th largest count."""
     cut = (
         merged.orderBy(F.col("_w").desc())
         .limit(m + 1)
         .agg(F.when(F.count(F.lit(1)) > m, F.min("_w")).otherwise(F.lit(0)).alias("_cut"))
     )
-    pruned = merged.crossJoin(F.broadcast(cut)).withColumn("_w", F.col("_w") - F.col("_cut")).where(F.col("_w") > 0)
+    largest = merged.orderBy(F.col("_w").desc(), DEVICE).limit(m)
+    pruned = largest.crossJoin(F.broadcast(cut)).withColumn("_w", F.col("_w") - F.col("_cut"))
     return pruned.select(DEVICE, F.col("_w").alias("_est"), "_hs", "_hd")
 
 

@@ -48,6 +48,11 @@ def _windows_of_pane(g: int, size: int, slide: int) -> tuple[Column, Column]:
     return first, last
 
 
+def _to_windows(panes: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """A row for each window from ``first`` to ``last``; none for a pane between windows."""
+    return panes.withColumn(name, F.explode(F.when(first <= last, F.sequence(first, last))))
+
+
 def sliding_totals(
     flows: DataFrame,
     rows: int,
@@ -72,9 +77,7 @@ def sliding_totals(
     window_rows = (F.col("n") <= last_row) & (F.col("n") > slide * first_tick)
     panes = _pane_sums(flows.where(window_rows), _floor_div(F.col("n") - 1, g), src, dst)
     first, last = _windows_of_pane(g, size, slide)
-    spread = panes.withColumn(
-        "w", F.explode(F.sequence(F.greatest(first, F.lit(first_tick)), F.least(last, F.lit(ticks - 1))))
-    ).where(F.col("w") >= first_tick)
+    spread = _to_windows(panes, F.greatest(first, F.lit(first_tick)), F.least(last, F.lit(ticks - 1)), "w")
     return spread.groupBy("w", DEVICE).agg((F.sum("_s") + F.sum("_d")).alias(out))
 
 
@@ -95,7 +98,7 @@ def event_time_totals(
     g = math.gcd(size, slide)
     panes = _pane_sums(flows.where(F.col(time_col).isNotNull()), _floor_div(F.col(time_col), g), src, dst)
     first, last = _windows_of_pane(g, size, slide)
-    spread = panes.withColumn("_j", F.explode(F.sequence(first, last)))
+    spread = _to_windows(panes, first, last, "_j")
     return spread.groupBy((F.col("_j") * F.lit(slide)).cast("int").alias("window_start"), DEVICE).agg(
         (F.sum("_s") + F.sum("_d")).alias(out)
     )

@@ -44,7 +44,8 @@ def byte_totals(flows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def traffic_stats(totals: DataFrame, by: Sequence[str] = (), value: str = PACKETS) -> DataFrame:
     """``(*by, total_packets, devices, mean_packets, stddev_packets)`` over non-null totals.
 
-    The mean is over devices, not flows; the deviation is the population form.
+    The mean is over devices, not flows; the deviation is the population form,
+    exactly 0 for equal totals.
     Groups with no non-null total give no row.
     """
     return (
@@ -53,7 +54,7 @@ def traffic_stats(totals: DataFrame, by: Sequence[str] = (), value: str = PACKET
         .agg(
             F.sum(value).cast("bigint").alias("total_packets"),
             F.count(value).alias("devices"),
-            F.stddev_pop(value).alias("stddev_packets"),
+            F.when(F.min(value) == F.max(value), F.lit(0.0)).otherwise(F.stddev_pop(value)).alias("stddev_packets"),
         )
         .where(F.col("devices") > 0)
         .select(

@@ -14,7 +14,7 @@ from flowscope.operators import answers, landmark
 from flowscope.operators.panes import sliding_totals as _sliding_totals
 from flowscope.operators.totals import traffic_stats
 from flowscope.plans.tables import flow_messages
-from flowscope.schema import DEVICE, PACKETS
+from flowscope.schema import BYTES, DEVICE, PACKETS
 from flowscope.session import cut_lineage
 from flowscope.sources.messages import accepted_flows
 
@@ -148,6 +148,13 @@ def sliding_top_k(spark: SparkSession, folder: str) -> DataFrame:
     return monitor_of(spark, folder).sliding_top_k()
 
 
+def sliding_bandwidth_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 3 devices by bytes of each sliding window."""
+    flows, rows = accepted_flows(flow_messages(spark, folder))
+    totals = _sliding_totals(flows, rows, SIZE, SLIDE, "SrcBytes", "DstBytes", BYTES)
+    return answers.top_k(totals, K, ["w"], BYTES)
+
+
 def sliding_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Devices at least two deviations above each sliding window's mean."""
     return monitor_of(spark, folder).sliding_outliers()

@@ -49,6 +49,7 @@ SLIDING_TOTALS_SQL = _WINDOWS + "SELECT * FROM sw"
 SLIDING_TRAFFIC_STATS_SQL = _WINDOWS + _stats("sw")
 SLIDING_HEAVY_HITTERS_SQL = _WINDOWS + _hh("sw", True)
 SLIDING_TOP_K_SQL = _WINDOWS + _top("sw")
+SLIDING_BANDWIDTH_TOP_K_SQL = SLIDING_TOP_K_SQL.replace("Packets", "Bytes")
 SLIDING_OUTLIERS_SQL = _WINDOWS + _out("sw")
 
 CUMULATIVE_TOTALS_SQL = (

@@ -16,7 +16,7 @@ from flowscope.operators.totals import device_totals
 from flowscope.schema import FLOW_COLUMNS
 from flowscope.sources import read_netflow
 from flowscope.sources.csv_flows import parse_lines, read_flow_csv, read_flow_csv_in_file_order
-from flowscope.sources.sinks import write_report, write_table
+from flowscope.sources.sinks import read_report, write_report, write_table
 
 # Settings of the static report: share, k, sigmas and the row cap.
 STATIC_SHARE = 0.1
@@ -59,7 +59,7 @@ def netflow_report_job(spark: SparkSession, input_path: str, output_path: str, s
     """Read a typed flow table, write the report (one folder per query), return it."""
     answers = static_answers(read_netflow(spark, input_path), share, k, sigmas)
     write_report(answers, output_path)
-    return spark.read.parquet(output_path).select("query", "rank", "SrcDevice", "TotalPackets")
+    return read_report(spark, output_path)
 
 
 def static_report_job(spark: SparkSession, input_path: str, output_path: str, share: float = STATIC_SHARE, k: int = STATIC_K, sigmas: float = STATIC_SIGMAS, cap: int = STATIC_ROW_CAP) -> DataFrame:
@@ -75,7 +75,7 @@ def static_report_job(spark: SparkSession, input_path: str, output_path: str, sh
         flows = numbered.where(F.col("_row") <= cap)
     answers = static_answers(flows.select(*FLOW_COLUMNS), share, k, sigmas)
     write_report(answers, output_path)
-    return spark.read.parquet(output_path).select("query", "rank", "SrcDevice", "TotalPackets")
+    return read_report(spark, output_path)
 
 
 def load_csv_lines(lines: DataFrame) -> DataFrame:

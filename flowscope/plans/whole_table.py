@@ -17,7 +17,7 @@ from flowscope.plans import static
 from flowscope.plans.tables import flow_lines, netflow
 from flowscope.schema import BYTES
 from flowscope.session import scratch_path
-from flowscope.sources.sinks import write_report, write_table
+from flowscope.sources.sinks import read_report, write_report, write_table
 
 
 def device_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,14 +74,14 @@ def netflow_report(spark: SparkSession, folder: str) -> DataFrame:
     """The static report over the typed flow table, written one folder per query."""
     out = scratch_path(spark, "netflow_report")
     write_report(static.static_answers(netflow(spark, folder)), out)
-    return spark.read.parquet(out).select("query", "rank", "SrcDevice", "TotalPackets")
+    return read_report(spark, out)
 
 
 def static_report(spark: SparkSession, folder: str) -> DataFrame:
     """The static report over the CSV lines, capped at the first 25,000,000 rows."""
     out = scratch_path(spark, "static_report")
     write_report(static.lines_report(flow_lines(spark, folder)), out)
-    return spark.read.parquet(out).select("query", "rank", "SrcDevice", "TotalPackets")
+    return read_report(spark, out)
 
 
 def load_csv_flows(spark: SparkSession, folder: str) -> DataFrame:

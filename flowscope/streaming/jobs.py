@@ -9,7 +9,9 @@ Every job keeps only bounded or per-device state between micro-batches:
   windows, at most ``size + slide`` rows; closed windows are written once.
 * :class:`TotalsJob` -- one running total per device; optionally the report.
 * :class:`ApproxJob` -- a Misra-Gries summary of at most ``2/eps`` counters.
-* :class:`MonitorJob` -- the sliding tail plus one running total per device;
+* :class:`HistoryJob` -- rows since the last closed tick and one running total
+  per device; each closed tick's changed totals are written once.
+* :class:`MonitorJob` -- the same with the rows that open windows still need;
   each closed tick's six answers are written once.
 """
 
@@ -26,6 +28,7 @@ from flowscope.schema import DEVICE, FLOW_COLUMNS, PACKETS
 from flowscope.streaming.engine import FLOW_ROW, FeedJob
 
 TOTALS_ROW = f"{DEVICE} string, {PACKETS} bigint"
+REPORT_ROW = f"w bigint, scope string, query string, rank int, {TOTALS_ROW}"
 
 
 class IngestJob(FeedJob):
@@ -84,8 +87,7 @@ class SlidingJob(FeedJob):
         total = after["accepted"]
         ticks = tick_count(total, self.size, self.slide)
         first = before["ticks"]
-        if ticks > first:
-            self.write(sliding_totals(rows, total, self.size, self.slide, first_tick=first), "windows", batch_id)
+        self.write(sliding_totals(rows, total, self.size, self.slide, first_tick=first), "windows", batch_id)
         done = max(ticks, first)
         self.write(rows.where(F.col("n") > self.slide * done), "tail", batch_id)
         return {**after, "ticks": done}
@@ -127,47 +129,67 @@ class ApproxJob(FeedJob):
         self.write(approx.heavy_from_summary(summary, self.share, self.eps), "answer", batch_id)
 
 
-class MonitorJob(FeedJob):
-    """The live monitor: six answers per closed tick, for the sliding and cumulative scopes.
-
-    Rejected messages are set aside with their reason under ``quarantine``.
-    """
+class HistoryJob(FeedJob):
+    """The running totals of each closed tick, as a log of the devices that changed (``history``)."""
 
-    quarantine = True
-
-    def __init__(self, output: str, size: int = 100, slide: int = 10, share: float = 0.1, k: int = 3, sigmas: float = 2.0):
+    def __init__(self, output: str, size: int = 100, slide: int = 10):
         super().__init__(output)
-        self.size, self.slide, self.share, self.k, self.sigmas = size, slide, share, k, sigmas
+        self.size, self.slide = size, slide
 
     def process(self, spark, batch_id, checked, numbered, before, after):
         tail = self.read_state(spark, "tail", batch_id, FLOW_ROW)
         base = self.read_state(spark, "base", batch_id, TOTALS_ROW)
         self.write(tail.unionByName(numbered.select("seq", "n", *FLOW_COLUMNS)), "rows", batch_id)
         rows = spark.read.parquet(f"{self.output}/rows/batch_id={batch_id}")
-        total = after["accepted"]
-        ticks = tick_count(total, self.size, self.slide)
+        ticks = max(before["ticks"], tick_count(after["accepted"], self.size, self.slide))
         first = before["ticks"]
-        if ticks <= first:
-            self.write(rows, "tail", batch_id)
-            self.write(base, "base", batch_id)
-            return None
+        # Ticks first..ticks-1 become relative ticks 1..; tick 0 holds the base totals.
+        offset = first - 1
+        done_row = self.slide * (first - 1) + self.size if first > 0 else 0
+        last_row = self.slide * (ticks - 1) + self.size if ticks > 0 else 0
+        fresh = rows.where((F.col("n") > done_row) & (F.col("n") <= last_row))
+        base_sums = base.select(F.lit(0).cast("bigint").alias("w"), DEVICE, F.col(PACKETS).alias("_s"), F.lit(0).cast("bigint").alias("_d"))
+        per_tick = landmark.tick_sums(fresh, self.size, self.slide, offset).unionByName(base_sums)
+        self.write(landmark.log_from_tick_sums(per_tick, ticks - offset), "log", batch_id)
+        log = spark.read.parquet(f"{self.output}/log/batch_id={batch_id}")
+        self.answer(spark, batch_id, rows, log, after["accepted"], first, ticks)
+        new_base = base.unionByName(device_totals(fresh)).groupBy(DEVICE).agg(F.sum(PACKETS).alias(PACKETS))
+        self.write(new_base, "base", batch_id)
+        # Open windows still need their rows, and the next tick those since the last.
+        self.write(rows.where(F.col("n") > min(self.slide * ticks, last_row)), "tail", batch_id)
+        return {**after, "ticks": ticks}
+
+    def answer(self, spark, batch_id, rows, log, total, first, ticks):
+        """Write what is told of the ticks from ``first`` to before ``ticks``."""
+        closed = log.where(F.col("w") >= 1).withColumn("w", F.col("w") + F.lit(first - 1))
+        self.write(landmark.cumulative_totals(closed), "history", batch_id)
+
+
+class MonitorJob(HistoryJob):
+    """The live monitor: six answers per closed tick, for the sliding and cumulative scopes.
+
+    Rejected messages are set aside with their reason under ``quarantine``.
+    """
+
+    quarantine = True
+
+    def __init__(self, output: str, size: int = 100, slide: int = 10, share: float = 0.1, k: int = 3, sigmas: float = 2.0):
+        super().__init__(output, size, slide)
+        self.share, self.k, self.sigmas = share, k, sigmas
+
+    def answer(self, spark, batch_id, rows, log, total, first, ticks):
         self.write(sliding_totals(rows, total, self.size, self.slide, first_tick=first), "windows", batch_id)
+        if ticks <= first:
+            self.write(spark.createDataFrame([], REPORT_ROW), "report", batch_id)
+            return
         sliding = spark.read.parquet(f"{self.output}/windows/batch_id={batch_id}")
         parts = [
             ("sliding", "heavy_hitters", answers.heavy_hitters(sliding, self.share, ["w"], all_when_zero=True)),
             ("sliding", "top_k", answers.top_k(sliding, self.k, ["w"])),
             ("sliding", "outliers", answers.outliers(sliding, self.sigmas, ["w"], inclusive=True)),
         ]
-        # Cumulative ticks first..ticks-1 become relative ticks 1..; tick 0 holds the base totals.
         offset = first - 1
-        done_row = self.slide * (first - 1) + self.size if first > 0 else 0
-        last_row = self.slide * (ticks - 1) + self.size
-        fresh = rows.where((F.col("n") > done_row) & (F.col("n") <= last_row))
-        base_sums = base.select(F.lit(0).cast("bigint").alias("w"), DEVICE, F.col(PACKETS).alias("_s"), F.lit(0).cast("bigint").alias("_d"))
         rel_ticks = ticks - offset
-        per_tick = landmark.tick_sums(fresh, self.size, self.slide, offset).unionByName(base_sums)
-        self.write(landmark.log_from_tick_sums(per_tick, rel_ticks), "log", batch_id)
-        log = spark.read.parquet(f"{self.output}/log/batch_id={batch_id}")
         self.write(landmark.landmark_stats(log, rel_ticks), "tick_stats", batch_id)
         stats = spark.read.parquet(f"{self.output}/tick_stats/batch_id={batch_id}")
         spans = landmark.stretches(log)
@@ -184,10 +206,6 @@ class MonitorJob(FeedJob):
             tagged = df.select(F.col("w").cast("bigint").alias("w"), F.lit(scope).alias("scope"), F.lit(query).alias("query"), rank.alias("rank"), DEVICE, PACKETS)
             report = tagged if report is None else report.unionByName(tagged)
         self.write(report, "report", batch_id)
-        new_base = base.unionByName(device_totals(fresh)).groupBy(DEVICE).agg(F.sum(PACKETS).alias(PACKETS))
-        self.write(new_base, "base", batch_id)
-        self.write(rows.where(F.col("n") > self.slide * ticks), "tail", batch_id)
-        return {**after, "ticks": ticks}
 
 
 def stream_event_time_totals(feed: DataFrame, output: str, checkpoint: str, size: int = 100, slide: int = 10, lateness: int = 3600) -> None:
