@@ -15,14 +15,14 @@ the input. This module never builds that table:
   descending a tree of per-range minimum thresholds (fan-out 32) for each
   constant stretch, visiting only ranges where the stretch can pass. The work
   is proportional to the answer plus 32 rows per stretch and tree level.
-* Top-k becomes a threshold test with a lower bound on each tick's k-th
-  largest total, taken from a small fixed set of candidate devices; an exact
-  rank over the survivors finishes it.
+* Top-k needs no threshold: within a range of ticks, only the ``k``
+  largest of the totals that stay constant over it can matter, next to those
+  that change in it. Narrowing the ranges down to single ticks leaves the answer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.operators.ordinal import BROADCAST_ROWS, running_sums
@@ -32,12 +32,6 @@ from flowscope.session import cut_lineage
 
 FANOUT = 32
 TICK_BLOCK = 4096
-# Devices whose running totals give each tick's lower bound for top-k.
-TOP_K_CANDIDATES = 64
-
-
-# Longest array a single row expands into when enumerating a range of ticks.
-RANGE_CHUNK = 65_536
 # Most blocks in the unkeyed prefix sum over ticks.
 MAX_TICK_BLOCKS = 65_536
 
@@ -46,15 +40,6 @@ def _bcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
-def explode_range(df: DataFrame, start: str, stop: str, name: str) -> DataFrame:
-    """One row per integer in ``[start, stop)``, never building an array longer than RANGE_CHUNK."""
-    chunks = df.where(F.col(stop) > F.col(start)).withColumn(
-        "_chunk", F.explode(F.sequence(F.col(start), F.col(stop) - 1, F.lit(RANGE_CHUNK).cast("bigint")))
-    )
-    upper = F.least(F.col("_chunk") + F.lit(RANGE_CHUNK - 1), F.col(stop) - 1)
-    return chunks.withColumn(name, F.explode(F.sequence(F.col("_chunk"), upper))).drop("_chunk")
-
-
 def first_tick(n, size: int, slide: int):
     """The first tick that covers row ``n``."""
     return F.when(n <= size, F.lit(0)).otherwise(F.ceil((n - F.lit(size)) / F.lit(slide))).cast("bigint")
@@ -137,10 +122,9 @@ def cumulative_totals(log: DataFrame) -> DataFrame:
 def landmark_stats(log: DataFrame, ticks: int) -> DataFrame:
     """``(w, total_packets, devices, mean_packets, stddev_packets)`` for every tick.
 
-    Idle devices keep their totals and count. The variance is
-    ``(devices * sum_sq - total^2) / devices^2`` with the numerator exact in
-    DECIMAL(38, 0), so equal totals give a deviation of exactly 0; if the
-    numerator would overflow, it falls back to double arithmetic.
+    Idle devices keep their totals and count. The squares are summed around the
+    whole part of the mean, exactly, so nothing large is subtracted in floating
+    point and equal totals give a deviation of exactly 0.
     """
     total = F.col(PACKETS).cast("decimal(19,0)")
     before = (F.col(PACKETS) - F.col("_delta")).cast("decimal(19,0)")
@@ -151,17 +135,15 @@ def landmark_stats(log: DataFrame, ticks: int) -> DataFrame:
     )
     block = max(TICK_BLOCK, -(-ticks // MAX_TICK_BLOCKS))
     running = running_sums(deltas, [], "w", {"_G": "_dt", "_N": "_dn", "_Q": "_dq"}, block, ticks // block + 1)
-    n = F.col("_N")
-    g = F.col("_G")
-    exact = F.try_subtract(F.try_multiply(n.cast("decimal(19,0)"), F.col("_Q")), g.cast("decimal(19,0)") * g.cast("decimal(19,0)"))
-    mean = g / n
-    approx_var = F.col("_Q").cast("double") / n - mean * mean
-    var = F.coalesce(exact.cast("double") / (n.cast("double") * n.cast("double")), approx_var)
+    n, g = F.col("_N"), F.col("_G")
+    whole, rest = F.expr("_G div _N").cast("decimal(19,0)"), g % n
+    around = F.col("_Q") - whole * (g.cast("decimal(19,0)") + rest.cast("decimal(19,0)"))
+    var = around.cast("double") / n - (rest / n) * (rest / n)
     return running.select(
         "w",
         g.cast("bigint").alias("total_packets"),
         n.cast("bigint").alias("devices"),
-        mean.alias("mean_packets"),
+        (g / n).alias("mean_packets"),
         F.sqrt(F.greatest(var, F.lit(0.0))).alias("stddev_packets"),
     )
 
@@ -211,10 +193,6 @@ def _prune(frontier: DataFrame, table: DataFrame, rows: int) -> DataFrame:
     return joined.where(F.col(PACKETS) >= F.col("_min")).drop("_min")
 
 
-def tick_table(spark: SparkSession, ticks: int) -> DataFrame:
-    return spark.range(ticks).withColumnRenamed("id", "w")
-
-
 def landmark_heavy_hitters(spans: DataFrame, stats: DataFrame, ticks: int, share: float) -> DataFrame:
     """Per tick, devices whose running total is at least ``share`` of all packets so far."""
     thr = stats.select("w", (F.lit(float(share)) * F.col("total_packets")).alias("_thr"))
@@ -227,27 +205,34 @@ def landmark_outliers(spans: DataFrame, stats: DataFrame, ticks: int, sigmas: fl
     return meeting_threshold(spans, thr, ticks)
 
 
-def landmark_top_k(spans: DataFrame, ticks: int, k: int, candidates: int = TOP_K_CANDIDATES) -> DataFrame:
+def narrowed_stretches(spans: DataFrame, ticks: int, width: int, k: int) -> DataFrame:
+    """``spans`` cut at multiples of ``width`` ticks, without those that cannot be in a top ``k``.
+
+    Of the stretches that fill a range of ``width`` ticks, the ``k`` largest stay
+    (``rank`` tells their order); stretches that begin or end inside it all stay.
+    Spark applies the limit before the shuffle too, so no task gets a whole range.
+    """
+    node = F.col("_node")
+    low, high = node * width, F.least((node + 1) * width, F.lit(ticks))
+    cut = spans.withColumn("_node", F.explode(F.sequence(F.floor(F.col("_a") / width), F.floor((F.col("_e") - 1) / width))))
+    cut = cut.select("_node", DEVICE, PACKETS, F.greatest("_a", low).alias("_a"), F.least("_e", high).alias("_e"))
+    alone = F.when(F.col("_e") - F.col("_a") < high - low, F.struct(DEVICE, "_a"))
+    order = Window.partitionBy("_node", "_alone").orderBy(F.col(PACKETS).desc(), F.col(DEVICE))
+    return cut.withColumn("_alone", alone).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def landmark_top_k(spans: DataFrame, ticks: int, k: int, fanout: int = FANOUT) -> DataFrame:
     """``(w, rank, SrcDevice, TotalPackets)``: the ``k`` largest running totals per tick.
 
-    The ``candidates`` devices with the largest peak totals are expanded to
-    every tick they cover; their k-th largest total is a lower bound on the
-    true k-th largest at that tick. Every device at or above it survives the
-    threshold descent, which therefore keeps all true top-k members, and an
-    exact rank over the survivors gives the answer.
+    Ranges of ticks are narrowed by ``fanout`` at a time. A stretch begins and
+    ends in at most two ranges of each width, and at most ``k`` others stay in a
+    range, so the work grows with stretches and ticks, not with their product.
     """
-    spark = spans.sparkSession
-    peaks = spans.groupBy(DEVICE).agg(F.max(PACKETS).alias("_peak"))
-    chosen = peaks.orderBy(F.col("_peak").desc_nulls_last(), F.col(DEVICE)).limit(candidates).select(DEVICE)
-    dense = explode_range(spans.join(F.broadcast(chosen), DEVICE), "_a", "_e", "w").select("w", DEVICE, PACKETS)
-    ranked = dense.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("w").orderBy(F.col(PACKETS).desc(), F.col(DEVICE)))
-    ).where(F.col("_r") <= k)
-    bound = ranked.groupBy("w").agg(F.count(F.lit(1)).alias("_c"), F.min(PACKETS).alias("_kth"))
-    floor = F.lit(float("-inf"))
-    thr = tick_table(spark, ticks).join(bound, "w", "left").select(
-        "w", F.when(F.col("_c") >= k, F.col("_kth").cast("double")).otherwise(floor).alias("_thr")
-    )
-    survivors = meeting_threshold(spans, thr, ticks)
-    rank = F.row_number().over(Window.partitionBy("w").orderBy(F.col(PACKETS).desc(), F.col(DEVICE))).cast("int")
-    return survivors.withColumn("rank", rank).where(F.col("rank") <= k).select("w", "rank", DEVICE, PACKETS)
+    width = 1
+    while width * fanout < ticks:
+        width *= fanout
+    rows = spans.where(F.col(PACKETS).isNotNull())
+    while width > 1:
+        rows = narrowed_stretches(rows, ticks, width, k)
+        width //= fanout
+    return narrowed_stretches(rows, ticks, 1, k).select(F.col("_node").alias("w"), "rank", DEVICE, PACKETS)

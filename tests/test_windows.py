@@ -54,8 +54,8 @@ def test_uneven_slide_uses_gcd_panes(spark):
     assert_same_rows(got.collect(), want.collect())
 
 
-@pytest.mark.parametrize("candidates", [1, 64])
-def test_cumulative_answers_match_dense_fill(spark, candidates):
+@pytest.mark.parametrize("k, fanout", [(3, 32), (100, 4)])
+def test_cumulative_answers_match_dense_fill(spark, k, fanout):
     flows = _flows(spark, 1234, devices=23)
     mon = Monitor(flows, 1234)
     dense = _dense_cumulative(flows, 1234)
@@ -65,7 +65,7 @@ def test_cumulative_answers_match_dense_fill(spark, candidates):
     spans = landmark.stretches(log)
     assert_same_rows(mon.cumulative_heavy_hitters().collect(), answers.heavy_hitters(dense, 0.1, ["w"]).collect())
     assert_same_rows(mon.cumulative_outliers().collect(), answers.outliers(dense, 2.0, ["w"], inclusive=True).collect())
-    assert_same_rows(landmark.landmark_top_k(spans, ticks, 3, candidates).collect(), answers.top_k(dense, 3, ["w"]).collect())
+    assert_same_rows(landmark.landmark_top_k(spans, ticks, k, fanout).collect(), answers.top_k(dense, k, ["w"]).collect())
 
 
 def test_cumulative_stats_with_equal_totals(spark):
@@ -118,12 +118,23 @@ def test_every_row_lies_in_ten_windows(spark):
     assert starts == list(range(-90, 10, 10))
 
 
-def test_explode_range_in_chunks(spark, monkeypatch):
-    monkeypatch.setattr(landmark, "RANGE_CHUNK", 7)
-    df = spark.createDataFrame([(0, 30), (5, 6), (9, 9), (3, 17)], "a bigint, e bigint")
-    got = sorted((r["a"], r["w"]) for r in landmark.explode_range(df, "a", "e", "w").collect())
-    want = sorted((a, w) for a, e in [(0, 30), (5, 6), (9, 9), (3, 17)] for w in range(a, e))
-    assert got == want
+def test_top_k_work_grows_with_the_input(spark):
+    """Every device is new and larger than all before it, so no early one stays in the top."""
+    kept = []
+    for ticks in (1000, 4000):
+        spans = spark.range(ticks).selectExpr("concat('d', id) SrcDevice", "id _a", f"{ticks}L _e", "id + 1 TotalPackets")
+        kept.append(landmark.narrowed_stretches(spans, ticks, 32, 3).count())
+        top = landmark.landmark_top_k(spans, ticks, 3)
+        assert top.count() == 3 * ticks - 3
+        assert top.where("TotalPackets <> w + 2 - rank").count() == 0
+    assert kept[1] < 4.5 * kept[0]
+
+
+def test_deviation_of_large_totals(spark):
+    """Totals near 10^15 that differ by one: their squares alone would drown the difference."""
+    rows = [(i, 10**15 + i % 2) for i in range(1000)]
+    log = spark.createDataFrame(rows, "id long, TotalPackets long").selectExpr("0L w", "concat('d', id) SrcDevice", "TotalPackets", "TotalPackets _delta", "true _first")
+    assert landmark.landmark_stats(log, 1).first()["stddev_packets"] == 0.5
 
 
 @pytest.mark.parametrize("rows, ticks", [(99, 0), (100, 1)])
