@@ -43,13 +43,18 @@ class IngestJob(FeedJob):
 class SystematicJob(FeedJob):
     """Accepted messages whose position among all messages is a multiple of ``every``."""
 
+    numbers_messages = True
+    numbers_accepted = False
+
     def __init__(self, output: str, every: int = 2):
         super().__init__(output)
         self.every = every
 
+    def choose(self, messages: DataFrame) -> DataFrame:
+        return messages.where(F.col("m") % self.every == 0)
+
     def process(self, spark, batch_id, checked, numbered, before, after):
-        kept = numbered.where(F.col("m") % self.every == 0).select("seq", "m", *FLOW_COLUMNS)
-        self.write(kept, "sample", batch_id)
+        self.write(numbered.select("seq", "m", *FLOW_COLUMNS), "sample", batch_id)
 
 
 class ReservoirJob(FeedJob):
@@ -96,6 +101,8 @@ class SlidingJob(FeedJob):
 class TotalsJob(FeedJob):
     """Running packet totals per device, merged batch by batch; optionally the report."""
 
+    numbers_accepted = False
+
     def __init__(self, output: str, report: tuple[float, int, float] | None = None):
         super().__init__(output)
         self.report_settings = report
@@ -117,6 +124,8 @@ class TotalsJob(FeedJob):
 class ApproxJob(FeedJob):
     """Heavy hitters from a Misra-Gries summary carried between batches."""
 
+    numbers_accepted = False
+
     def __init__(self, output: str, share: float = 0.01, eps: float = 0.001):
         super().__init__(output)
         self.share, self.eps = share, eps
