@@ -6,7 +6,8 @@ on every page form an equivalence class. Classes that occur once on their pages
 are the fixed frame of a layout, nested by their places; all else fills its
 slots. The main slot is the deepest frame element that, over all pages of its
 class, holds most of the text outside menus, adverts and the like. What stands
-there is extracted, without passages that all pages repeat.
+there is extracted, without passages before and after the article that all
+pages repeat. Pages with the same article count as one.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Most pages that are compared with each other.
 GROUP = 200
+#: Fewest distinct articles that show a template.
+SUPPORT = 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select|title|object|canvas)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
@@ -112,6 +115,20 @@ def frame_classes(pages: list[Page]) -> dict[str, tuple[int, ...]]:
     return {place: tuple(found) for place, found in where.items() if place not in often}
 
 
+def distinct_articles(pages: list[Page]) -> list[Page]:
+    """One page of each group of pages that share at least half of their text outside the surroundings."""
+    kept, known = [], defaultdict(list)
+    for page in pages:
+        texts = {text for _, around, text in page.blocks if not around}
+        size, longest = sum(map(len, texts)), sorted(texts, key=len)[-3:]
+        near = {id(other): (other, n) for text in longest for other, n in known[text]}
+        if texts and not any(2 * sum(map(len, texts & other)) >= max(size, n) for other, n in near.values()):
+            kept.append(page)
+            for text in longest:
+                known[text].append((texts, size))
+    return kept
+
+
 def extract(htmls: list[str | None]) -> list[str]:
     """The main text of each page; the pages should be of one host."""
     pages = [Page(h) for h in htmls]
@@ -126,19 +143,27 @@ def extract(htmls: list[str | None]) -> list[str]:
                     held[place] += len(text)
                     place = place.rpartition("/")[0]
         whole.append(total)
-        repeated.update({(place, text) for place, _, text in page.blocks})
     main = {}
     for place, found in frame.items():
         share = held[place] / max(1, sum(whole[i] for i in found))
         named = re.split(r"[/.]", place.rpartition("/")[2])[0] in ("article", "main")
         if share >= (0.2 if named else 0.7):
             main[place] = (named, place.count("/"), share)
-    fixed = {key for key, n in repeated.items() if len(pages) >= 10 and n >= 0.9 * len(pages)} if len({p.blocks[-1] for p in pages if p.blocks}) > 1 else set()
+    distinct = distinct_articles(pages)
+    for page in distinct:
+        repeated.update({(place, text) for place, _, text in page.blocks})
+    fixed = {key for key, n in repeated.items() if n >= max(SUPPORT, 0.9 * len(distinct))}
     out = []
     for page in pages:
         slots = [p for p in page.elements if p in main]
         slot = max(slots, key=lambda p: main[p], default="")
-        out.append("\n\n".join(text for place, around, text in page.blocks if not around and f"{place}/".startswith(f"{slot}/") and (place, text) not in fixed))
+        blocks = [(place, text) for place, around, text in page.blocks if not around and f"{place}/".startswith(f"{slot}/")]
+        # All in an article element is the article's own, and a heading belongs to what follows it.
+        own = [i for i, b in enumerate(blocks) if b not in fixed or re.search(r"/(article|main)\b", b[0])] or range(len(blocks))
+        first, last = (own[0], own[-1]) if own else (0, -1)
+        while first > 0 and re.search(r"/h[1-6]\b[^/]*$", blocks[first - 1][0]):
+            first -= 1
+        out.append("\n\n".join(text for _, text in blocks[first : last + 1]))
     return out
 
 

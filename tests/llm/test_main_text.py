@@ -38,3 +38,16 @@ def test_odd_pages(spark):
     got = [(r["page_id"], r["text"]) for r in main_text(pages).collect()]
     assert sorted(got, key=str) == sorted([(1, ""), (2, ""), (3, "no url"), (4, "plain text é"), (5, long_text.strip()), (5, long_text.strip()), (None, "a\n\nb")], key=str)
     assert main_text(pages.limit(0)).collect() == []
+
+
+def test_copies_of_an_article_are_no_template():
+    page = "<body><div><h2>Made-up head</h2><p>First words of a text that many pages carry</p><p>Last words of it</p></div><footer>{i}</footer>"
+    other = "<body><div><h2>Another head</h2><p>Something else</p></div><footer>x</footer>"
+    want = "Made-up head\n\nFirst words of a text that many pages carry\n\nLast words of it"
+    assert extract([page.format(i=i) for i in range(11)] + [other]) == [want] * 11 + ["Another head\n\nSomething else"]
+
+
+def test_recurring_headings_and_bylines_stay_on_any_number_of_pages():
+    body = "<div><h1>Dish {i}</h1><p>By Ann Example</p><h2>Ingredients</h2><p>Flour {i}{more}</p><h2>Steps</h2><p>Bake {i}</p></div>"
+    for n in (1, 2, 4, 9, 10, 40):
+        assert extract(site(body, n)) == [f"Dish {i}\n\nBy Ann Example\n\nIngredients\n\nFlour {i}{' and more' * 5 * i}\n\nSteps\n\nBake {i}" for i in range(n)]
