@@ -1,13 +1,8 @@
 """The main text of web pages, found by the template that a site's pages share.
 
-Pages of one host are compared with each other. A token is an element with its
-place among the elements around it; tokens with the same number of occurrences
-on every page form an equivalence class. Classes that occur once on their pages
-are the fixed frame of a layout, nested by their places; all else fills its
-slots. The main slot is the deepest frame element that, over all pages of its
-class, holds most of the text outside menus, adverts and the like. What stands
-there is extracted, without passages before and after the article that all
-pages repeat. Pages with the same article count as one.
+Pages of one host are compared with each other, each distinct article once.
+Names of elements tell text around an article from its own. The article reaches
+from its first text that pages don't share to its last, with all between them.
 """
 
 from __future__ import annotations
@@ -102,19 +97,6 @@ class Page:
         self.stack.append((tag, place, above or bool(around and tag not in ("html", "body")) or bool(hidden)))
 
 
-def frame_classes(pages: list[Page]) -> dict[str, tuple[int, ...]]:
-    """The elements that occur at most once on every page, with the pages that
-    have them: equal values are one equivalence class."""
-    where: dict[str, list[int]] = defaultdict(list)
-    often = set()
-    for i, page in enumerate(pages):
-        for place, n in page.elements.items():
-            where[place].append(i)
-            if n > 1:
-                often.add(place)
-    return {place: tuple(found) for place, found in where.items() if place not in often}
-
-
 def distinct_articles(pages: list[Page]) -> list[Page]:
     """One page of each group of pages that share at least half of their text outside the surroundings."""
     kept, known = [], defaultdict(list)
@@ -132,32 +114,12 @@ def distinct_articles(pages: list[Page]) -> list[Page]:
 def extract(htmls: list[str | None]) -> list[str]:
     """The main text of each page; the pages should be of one host."""
     pages = [Page(h) for h in htmls]
-    frame = frame_classes(pages)
-    held, whole, repeated = Counter(), [], Counter()
-    for page in pages:
-        total = 0
-        for place, around, text in page.blocks:
-            if not around:
-                total += len(text)
-                while place:
-                    held[place] += len(text)
-                    place = place.rpartition("/")[0]
-        whole.append(total)
-    main = {}
-    for place, found in frame.items():
-        share = held[place] / max(1, sum(whole[i] for i in found))
-        named = re.split(r"[/.]", place.rpartition("/")[2])[0] in ("article", "main")
-        if share >= (0.2 if named else 0.7):
-            main[place] = (named, place.count("/"), share)
     distinct = distinct_articles(pages)
-    for page in distinct:
-        repeated.update({(place, text) for place, _, text in page.blocks})
+    repeated = Counter(key for page in distinct for key in {(place, text) for place, _, text in page.blocks})
     fixed = {key for key, n in repeated.items() if n >= max(SUPPORT, 0.9 * len(distinct))}
     out = []
     for page in pages:
-        slots = [p for p in page.elements if p in main]
-        slot = max(slots, key=lambda p: main[p], default="")
-        blocks = [(place, text) for place, around, text in page.blocks if not around and f"{place}/".startswith(f"{slot}/")]
+        blocks = [(place, text) for place, around, text in page.blocks if not around]
         # All in an article element is the article's own, and a heading belongs to what follows it.
         own = [i for i, b in enumerate(blocks) if b not in fixed or re.search(r"/(article|main)\b", b[0])] or range(len(blocks))
         first, last = (own[0], own[-1]) if own else (0, -1)

@@ -51,3 +51,12 @@ def test_recurring_headings_and_bylines_stay_on_any_number_of_pages():
     body = "<div><h1>Dish {i}</h1><p>By Ann Example</p><h2>Ingredients</h2><p>Flour {i}{more}</p><h2>Steps</h2><p>Bake {i}</p></div>"
     for n in (1, 2, 4, 9, 10, 40):
         assert extract(site(body, n)) == [f"Dish {i}\n\nBy Ann Example\n\nIngredients\n\nFlour {i}{' and more' * 5 * i}\n\nSteps\n\nBake {i}" for i in range(n)]
+
+
+def test_headlines_leads_and_cards_outside_the_text_box():
+    long = "".join(f"<p>Sentence {k} of text {{i}}{{more}}</p>" for k in range(8))
+    text = lambda i: [f"Sentence {k} of text {i}{' and more' * 5 * i}" for k in range(8)]
+    boxed = "<div class='wrap'><h1>Head {i}</h1><div class='lead'><p>Lead {i}</p></div><div class='text'>" + long + "</div></div>"
+    assert extract(site(boxed)) == ["\n\n".join([f"Head {i}", f"Lead {i}", *text(i)]) for i in range(6)]
+    card = "<main><h1>Head {i}</h1>" + long + "<article><p>A card {i} with some words of its own{more}{more}</p></article></main>"
+    assert extract(site(card)) == ["\n\n".join([f"Head {i}", *text(i), f"A card {i} with some words of its own{' and more' * 10 * i}"]) for i in range(6)]
