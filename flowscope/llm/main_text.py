@@ -1,8 +1,13 @@
 """The main text of web pages, found by the template that a site's pages share.
 
-Pages of one host are compared with each other, each distinct article once.
-Names of elements tell text around an article from its own. The article reaches
-from its first text that pages don't share to its last, with all between them.
+Pages of one host are compared with each other, each distinct article once. A
+token is an element or a text with its place among the elements around it.
+Tokens with the same number of occurrences on every page form an equivalence
+class. The class that most pages have once, in one order, is their frame; it
+cuts the pages into slots, and in each slot the next classes are found in the
+same way. Text of these classes belongs to the template, all other text fills
+slots. Names of elements tell slots around an article from its own. The article
+reaches from its first slot to its last, with all that stands between them.
 """
 
 from __future__ import annotations
@@ -40,15 +45,22 @@ AROUND_WORDS = set(
     " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_WORDS = {"article", "post", "entry", "content", "story", "main"}
+#: Words that add nothing to a name: "site-footer" is a footer, but "share-prices" are no buttons for sharing.
+PLAIN_WORDS = ARTICLE_WORDS | set(
+    "area articles bar block body bottom box button buttons column container entries form global group holder inner item items left links list local outer page panel posts primary"
+    " right secondary section site stories text title top widgets wrap wrapper".split()
+)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Page:
     """The blocks of a page: for each its place, whether it stands around the article, and its text."""
 
     def __init__(self, html: str | None):
-        self.blocks: list[tuple[str, bool, str]] = []
-        self.elements: Counter[str] = Counter()
-        self.stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, place, stands around
+        self.found: list[tuple[str, tuple[int, ...], str]] = []  # place, surroundings that hold it, text
+        self.tokens: list[str | tuple[str, str]] = []  # elements by place, and texts with theirs
+        self.forms: dict[int, int] = {}  # characters in each form
+        self.stack: list[tuple[str, str, tuple[int, ...]]] = [("", "", ())]  # tag, place, surroundings
         self.text: list[str] = []
         at, html = 0, html or ""
         for m in _MARKUP.finditer(html):
@@ -58,11 +70,19 @@ class Page:
                 self._tag(m[3].lower(), bool(m[2]), m[4])
         self.text.append(html[at:])
         self._end_block()
+        # A form with most of the text is a wrapper of the page, not a part to fill in.
+        whole = sum(len(text) for _, _, text in self.found)
+        wrappers = {i for i, n in self.forms.items() if 2 * n > whole}
+        self.blocks = [(place, not wrappers.issuperset(around), text) for place, around, text in self.found]
 
     def _end_block(self) -> None:
         text = " ".join(unescape("".join(self.text)).split())
         if text:
-            self.blocks.append((self.stack[-1][1], self.stack[-1][2], text))
+            _, place, around = self.stack[-1]
+            self.found.append((place, around, text))
+            self.tokens.append((place, text))
+            for i in self.forms.keys() & set(around) if self.forms else ():
+                self.forms[i] += len(text)
         self.text = []
 
     def _close(self, tags: set[str], stop: set[str] = frozenset()) -> None:
@@ -85,16 +105,24 @@ class Page:
         if tag in ENDS_ITSELF:
             self._close(set(ENDS_ITSELF[tag].split()), {"ul", "ol", "dl", "table", "div", "article", "section", "blockquote"})
         found = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-        words = [w.lower() for k in ("class", "id", "role") for w in _NAME.findall(found.get(k, ""))]
+        names = [[w.lower() for w in _NAME.findall(name)] for k in ("class", "id", "role") for name in found.get(k, "").split()]
         inside = any(t in ("article", "main") for t, _, _ in self.stack)
-        around = {tag} & AROUND | AROUND_WORDS.intersection(words)
-        if inside or ARTICLE_WORDS.intersection(words):
-            around -= {"header"}  # an article's own heading
+        anchor = tag in HEADINGS or tag == "section" and inside  # named after what it says
+        about = [] if anchor else [n for n in names if not AROUND_WORDS.isdisjoint(n) and (AROUND_WORDS | PLAIN_WORDS).issuperset(n)]
+        article = any(len(n) == 1 and n[0] in ARTICLE_WORDS for n in names)
+        if inside or article:
+            about = [n for n in about if n != ["header"]]  # an article's own heading
+        by_name = about and tag not in ("html", "body", "main") and not (tag == "article" and article)
+        by_tag = tag in AROUND and not (tag == "header" and (inside or article))
         hidden = "hidden" in found or found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", ""))
-        _, place, above = self.stack[-1]
-        place = f"{place}/{'.'.join([tag, *words])}"
-        self.elements[place] += 1
-        self.stack.append((tag, place, above or bool(around and tag not in ("html", "body")) or bool(hidden)))
+        _, place, around = self.stack[-1]
+        place = f"{place}/{'.'.join([tag, *(w for n in names for w in n)])}"
+        if by_name or by_tag or hidden:
+            around = (*around, len(self.tokens))
+            if tag == "form" and not by_name and not hidden:
+                self.forms[len(self.tokens)] = 0
+        self.tokens.append(place)
+        self.stack.append((tag, place, around))
 
 
 def distinct_articles(pages: list[Page]) -> list[Page]:
@@ -111,12 +139,42 @@ def distinct_articles(pages: list[Page]) -> list[Page]:
     return kept
 
 
+def template(pages: list[list]) -> set:
+    """The tokens of all classes, nested by the slots they stand in. Each page is a list of tokens."""
+    found, slots = set(), [pages]
+    while slots:
+        parts = slots.pop()
+        where: dict = defaultdict(list)
+        for i, part in enumerate(parts):
+            for token, n in Counter(part).items():
+                where[token].append((i, n))
+        classes = defaultdict(list)
+        for token, vector in where.items():
+            if len(vector) >= max(SUPPORT, len(parts) / 10) and all(n == 1 for _, n in vector):
+                classes[tuple(i for i, _ in vector)].append(token)
+        if not classes:
+            continue
+        having = max(classes, key=lambda v: (len(v), len(classes[v])))
+        members = set(classes[having])
+        orders = [[t for t in parts[i] if t in members] for i in having]
+        frame = {ts[0] for ts in zip(*orders, strict=True) if len(set(ts)) == 1} or {orders[0][0]}  # without those that change places
+        found |= frame
+        gaps: list[list] = [[] for _ in range(len(frame) + 1)]
+        for i in having:
+            cuts = [-1, *(at for at, t in enumerate(parts[i]) if t in frame), len(parts[i])]
+            for gap, low, high in zip(gaps, cuts, cuts[1:]):
+                if high - low > 1:
+                    gap.append(parts[i][low + 1 : high])
+        others = set(range(len(parts))).difference(having)
+        slots += [g for g in [*gaps, [parts[i] for i in sorted(others)]] if len(g) >= SUPPORT]
+    return found
+
+
 def extract(htmls: list[str | None]) -> list[str]:
     """The main text of each page; the pages should be of one host."""
     pages = [Page(h) for h in htmls]
     distinct = distinct_articles(pages)
-    repeated = Counter(key for page in distinct for key in {(place, text) for place, _, text in page.blocks})
-    fixed = {key for key, n in repeated.items() if n >= max(SUPPORT, 0.9 * len(distinct))}
+    fixed = template([p.tokens for p in distinct]) if len(distinct) >= SUPPORT else set()
     out = []
     for page in pages:
         blocks = [(place, text) for place, around, text in page.blocks if not around]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from flowscope.llm.main_text import extract, main_text
+from flowscope.llm.main_text import extract, main_text, template
 
 AROUND = """<!DOCTYPE html><html><head><title>Title {i}</title><style>p{{x:1}}</style><script>var a = "</p><article>";</script></head><body class="single post">
 <header><h2>Site name</h2></header><nav><ul><li><a href="/{i}">Menu {i}</a></li></ul></nav><!-- <p>no</p> --><div class="cookie-notice">We use cookies {i}</div>"""
@@ -60,3 +60,19 @@ def test_headlines_leads_and_cards_outside_the_text_box():
     assert extract(site(boxed)) == ["\n\n".join([f"Head {i}", f"Lead {i}", *text(i)]) for i in range(6)]
     card = "<main><h1>Head {i}</h1>" + long + "<article><p>A card {i} with some words of its own{more}{more}</p></article></main>"
     assert extract(site(card)) == ["\n\n".join([f"Head {i}", *text(i), f"A card {i} with some words of its own{' and more' * 10 * i}"]) for i in range(6)]
+
+
+def test_names_of_an_article_and_its_parts_are_no_surroundings():
+    body = "<article class='post category-search'><h1>Head {i}</h1><h2 id='share-prices'>Prices {i}</h2><p>Up{more}</p><section id='related-work'><p>Others {i}</p></section></article>"
+    want = [f"Head {i}\n\nPrices {i}\n\nUp{' and more' * 5 * i}\n\nOthers {i}" for i in range(6)]
+    assert extract(site(body)) == want
+    assert [extract([page])[0] for page in site(body)] == want
+    wrapped = "<body><form action='/'><nav>Menu</nav><div><h1>Head {i}</h1><p>Text of page {i}, in a form that holds all</p></div></form></body>"
+    assert extract([wrapped.format(i=i) for i in range(5)]) == [f"Head {i}\n\nText of page {i}, in a form that holds all" for i in range(5)]
+
+
+def test_classes_nest_in_the_slots_of_the_frame():
+    pages = [["top", "row", f"a{i}", *["row", f"b{i}"] * (i % 3), "mid", *(["box", f"c{i}", "end"] if i % 2 else []), "row", f"d{i}", "foot"] for i in range(12)]
+    assert template(pages) == {"top", "mid", "foot", "row", "box", "end"}
+    assert template([["x", "a", "b", "y"], ["x", "b", "a", "y"], ["x", "a", "b", "y"]]) >= {"x", "y"}
+    assert template([["a"], ["a"]]) == set()
