@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -84,19 +85,19 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 def build_tables(vectors: DataFrame, k: int, tables: int = 2, projections: int = 4, width: float = 3.0, recall: float = 0.97, sample: int = 64) -> Tables | None:
     """Draw the projections, and measure ``likeness`` by comparing ``sample``
-    vectors with all. None if there is nothing to search."""
+    vectors with all. The vectors must be of one dimension. None if there is
+    nothing to search."""
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
     size, longest, dimension = vectors.agg(F.count("*"), F.max(length), F.max(F.size("embedding"))).first()
     if not size:
         return None
     asked = [np.array(r["embedding"]) for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()]
-    asked = np.array([a / np.linalg.norm(a) for a in asked if len(a) == dimension])
+    asked = np.array([a / np.linalg.norm(a) for a in asked])
 
     def best(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = np.empty((len(asked), 0))
         for batch in batches:
-            rows = [r for r in batch.column(0).to_pylist() if len(r) == dimension]
-            top = -np.sort(-np.hstack([top, asked @ np.array(rows).reshape(-1, dimension).T]), axis=1)[:, : k + 1]
+            top = -np.sort(-np.hstack([top, asked @ np.array(batch.column(0).to_pylist()).reshape(-1, dimension).T]), axis=1)[:, : k + 1]
         yield pa.RecordBatch.from_pydict({"query": pa.array(np.repeat(np.arange(len(asked)), top.shape[1]), pa.int32()), "score": pa.array(top.ravel())})
 
     # Each task returns the k + 1 best for each sampled vector, which is one of them itself.
@@ -114,13 +115,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, **settings: float
     ``is_query`` holds; candidates are all rows but those with the query's own
     vec_id. Ties go to the smaller vec_id, and rows that repeat a vec_id count
     once. Vectors that are null or zero or hold null or non-finite components
-    take no part, and vectors of different dimensions are never compared.
+    take no part. Vectors of different dimensions are never compared: each
+    dimension is searched on its own, with its own tables.
     """
     rows = usable(vectors).dropDuplicates(["vec_id"])
+    size = F.size("embedding")
+    found = [_nearest_of_one_dimension(rows.where(size == r[0]), is_query, k, **settings) for r in rows.select(size).distinct().orderBy(size).collect()]
+    return reduce(DataFrame.union, found) if found else rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+
+
+def _nearest_of_one_dimension(rows: DataFrame, is_query: Column, k: int, **settings: float) -> DataFrame:
     tables = build_tables(rows, k, **settings)
     schema = "bucket long, block int, vec_id long, embedding array<double>, query boolean"
-    if tables is None:
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     dimension = tables.directions.shape[1] - 1
 
     def deal(sizes: dict[int, int] | None):
@@ -133,8 +139,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, **settings: float
 
         def one(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             ids, lists = np.array(batch.column(0).to_pylist(), np.int64), batch.column(1).to_pylist()
-            right = np.array([len(v) == dimension for v in lists], bool)
-            ids, x, asks = ids[right], np.array([v for v in lists if len(v) == dimension]).reshape(-1, dimension), np.array(batch.column(2).to_pylist(), bool)[right]
+            x, asks = np.array(lists).reshape(-1, dimension), np.array(batch.column(2).to_pylist(), bool)
             if not len(x):
                 return
             place = tables.buckets(x) + (np.arange(len(tables.directions))[:, None] << 40)

@@ -48,3 +48,13 @@ def test_odd_vectors_and_ties(spark):
     assert search(spark, rows, 20) == all_pairs(rows, 20)
     assert search(spark, rows, 2)[20] == [(0, 14.0), (1, 14.0)]
     assert search(spark, [], 5) == {} and search(spark, [(0, one)], 5) == {}
+
+
+def test_each_dimension_is_searched_on_its_own(spark):
+    draw = np.random.Generator(np.random.PCG64(4))
+    short = [(i, draw.normal(size=4).astype(np.float32).tolist()) for i in range(100)]
+    long = [(i, draw.normal(size=5).astype(np.float32).tolist()) for i in (100, 101, 102)]
+    one = [(120, [1.0] * 6)]
+    got, want = search(spark, short + long + one, 3), all_pairs(short, 3) | all_pairs(long, 3)
+    assert set(got) == set(want) == {0, 20, 40, 60, 80, 100}
+    assert np.mean([len({i for i, _ in got[q]} & {i for i, _ in want[q]}) / len(want[q]) for q in want]) >= 0.9
