@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.llm.cotraining import score_quality
+from flowscope.llm.fill_in_middle import fill_in_middle, restored
 from flowscope.llm.lexicon import decode, encode
 from flowscope.llm.line_dedup import remove_repeated_passages
 from flowscope.llm.main_text import main_text
@@ -22,6 +23,7 @@ from flowscope.llm.packing import pack_documents
 from flowscope.llm.quality_rules import apply_quality_rules
 from flowscope.llm.sharding import read_shards, shard_of, write_shards
 from flowscope.llm.token_file import read_token_file, write_token_file
+from flowscope.llm.top_products import top_products
 from flowscope.session import scratch_path
 
 
@@ -104,3 +106,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding."""
     return nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 largest inner products of every hundredth embedding, exactly."""
+    return top_products(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def rearranged_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange half of the corpus for filling in the middle, and give checksums
+    of the new texts and of those restored from them."""
+    found = fill_in_middle(documents(spark, folder))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
