@@ -15,8 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowscope.session import cut_lineage
+
 # Block tables up to this many rows are broadcast; beyond it they are shuffled.
 BROADCAST_ROWS = 2_000_000
+# Ranges of fewer rows are not worth a task of their own.
+SMALL_BLOCK = 1 << 14
 
 
 def _maybe_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
@@ -33,33 +37,32 @@ def with_ordinal(
     """Add ``name``, the 1-based rank of the unique ``order_col``, with no gaps.
 
     Returns the DataFrame and the number of rows, which is also the largest
-    ordinal. Block widths come from the range of ``order_col`` in
-    ``bounds_from`` (default ``df``; pass a cheaper superset, such as the raw
-    input before an expensive filter, to size blocks from one pruned column).
-    Each block holds at most ``width`` distinct order values and is numbered by
-    its own task; the per-block counts are written once and give both the
-    offsets and the total.
+    ordinal. Spark samples ``order_col`` and cuts it into ranges of about equal
+    numbers of rows, ``rows_per_block`` at most, wherever its values lie. Each
+    range is sorted by its own task and written once with the rows' places in
+    it; what is left is to add the number of rows in earlier ranges. The rows of
+    ``bounds_from`` are counted for that (default ``df``; pass a cheaper
+    superset, such as the raw input before an expensive filter).
     """
-    source = df if bounds_from is None else bounds_from
-    stats = source.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("rows")).first()
-    if int(stats["rows"]) == 0:
+    spark = df.sparkSession
+    most = (df if bounds_from is None else bounds_from).count()
+    if most == 0:
+        return df.withColumn(name, F.lit(None).cast("bigint")), 0
+    blocks = max(math.ceil(most / rows_per_block), min(math.ceil(most / SMALL_BLOCK), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    ranged = df.repartitionByRange(blocks, order_col).sortWithinPartitions(order_col)
+    # The upper bits of this id are the range's number, the lower 33 the row's place in it.
+    placed = cut_lineage(ranged.withColumn("_at", F.monotonically_increasing_id()), "ranges")
+    block = F.shiftright("_at", 33)
+    counts = sorted(placed.groupBy(block.alias("_blk")).count().collect())  # a row for each range
+    before, offsets = 0, []
+    for blk, count in counts:
+        offsets.append((blk, before - (blk << 33) + 1))
+        before += count
+    if not offsets:
         return df.withColumn(name, F.lit(None).cast("bigint")), 0
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    span = hi - lo + 1
-    width = max(1, math.ceil(span * rows_per_block / int(stats["rows"])))
-    blocks = span // width + 1
-    blk = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    blocked = df.withColumn("_blk", blk)
-    counts = _block_counts(blocked, ["_blk"])
-    rows = int(counts.agg(F.coalesce(F.sum("_cnt"), F.lit(0))).first()[0])
-    numbered = number_blocks(blocked, ["_blk"], [order_col], name, blocks, counts)
-    return numbered.drop("_blk"), rows
-
-
-def _block_counts(df: DataFrame, block_cols: Sequence[str]) -> DataFrame:
-    from flowscope.session import cut_lineage
-
-    return cut_lineage(df.groupBy(*block_cols).agg(F.count(F.lit(1)).alias("_cnt")), "block_counts")
+    offsets = _maybe_broadcast(spark.createDataFrame(offsets, "_blk bigint, _off bigint"), len(offsets))
+    numbered = placed.withColumn("_blk", block).join(offsets, "_blk").withColumn(name, F.col("_at") + F.col("_off"))
+    return numbered.select(*df.columns, name), before
 
 
 def number_blocks(

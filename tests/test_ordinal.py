@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -20,6 +21,17 @@ def test_ordinal_is_gap_free_rank(spark):
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
 
 
+def test_far_off_values_leave_every_block_small(spark):
+    # All but two values lie within a thousandth of the whole range.
+    keys = [-(10**15), *range(20_000), 10**15]
+    numbered, count = with_ordinal(spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(7), "k", "n", rows_per_block=1000)
+    assert count == len(keys)
+    rows = numbered.withColumn("task", F.spark_partition_id()).withColumn("file", F.input_file_name()).collect()
+    assert {r["k"]: r["n"] for r in rows} == {k: i for i, k in enumerate(keys, 1)}
+    sizes = Counter(r["file"] for r in rows)
+    assert len(sizes) > 15 and max(sizes.values()) < 2000
+
+
 def test_ordinal_of_empty_input(spark):
     df = spark.createDataFrame([], "k bigint")
     numbered, count = with_ordinal(df, "k")
