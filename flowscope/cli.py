@@ -6,6 +6,7 @@ query parameters, and runs on the session ``spark-submit`` provides.
     static-report   CSV flow files -> heavy hitters, top-k, outliers (capped rows)
     netflow-report  typed flow table -> the same, over all rows
     load-csv        CSV flow files -> typed flow table
+    archive         typed flow table, CSV lines and stored feed -> one history by day + quarantine
     stream-csv      CSV files landing in a folder -> typed flow table (stream)
     ingest          message feed (stream) -> accepted flows + quarantine
     live-monitor    message feed (stream) -> sliding and cumulative answers per tick
@@ -21,7 +22,11 @@ import argparse
 from pyspark.sql import SparkSession
 
 from flowscope.plans import static
+from flowscope.plans.archive import archive_flows
 from flowscope.plans.shedding import sample_answers
+from flowscope.sources import read_netflow
+from flowscope.sources.csv_flows import read_lines
+from flowscope.sources.messages import read_messages
 from flowscope.sources.sinks import write_report
 from flowscope.streaming import jobs
 from flowscope.streaming.engine import read_feed_stream
@@ -31,12 +36,15 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="flowscope")
     sub = p.add_subparsers(dest="job", required=True)
 
-    def add(name, stream=False, answers=None):
+    def add(name, stream=False, answers=None, late=False):
         s = sub.add_parser(name)
         s.add_argument("input")
         s.add_argument("output")
         if stream:
             s.add_argument("checkpoint")
+        if late:
+            s.add_argument("--hold-back", type=int, default=0, help="files that may land before an earlier one")
+            s.add_argument("--close", action="store_true", help="the feed has ended: take what is held back")
         if answers:
             share, k, sigmas = answers
             s.add_argument("--share", type=float, default=share)
@@ -48,8 +56,11 @@ def _parser() -> argparse.ArgumentParser:
     add("netflow-report", answers=(0.1, 3, 20.0))
     add("load-csv")
     add("stream-csv", stream=True)
-    add("ingest", stream=True)
-    live = add("live-monitor", stream=True, answers=(0.1, 3, 2.0))
+    archive = add("archive")
+    archive.add_argument("--lines", required=True)
+    archive.add_argument("--messages", required=True)
+    add("ingest", stream=True, late=True)
+    live = add("live-monitor", stream=True, answers=(0.1, 3, 2.0), late=True)
     live.add_argument("--size", type=int, default=100)
     live.add_argument("--slide", type=int, default=10)
     add("systematic-shed", stream=True, answers=(0.01, 5, 1.0)).add_argument("--every", type=int, default=2)
@@ -68,14 +79,17 @@ def run(spark: SparkSession, argv: list[str] | None = None) -> None:
         static.netflow_report_job(spark, a.input, a.output, a.share, a.k, a.sigmas)
     elif a.job == "load-csv":
         static.load_csv_flows_job(spark, a.input, a.output)
+    elif a.job == "archive":
+        archive_flows(read_netflow(spark, a.input), read_lines(spark, a.lines), read_messages(spark, a.messages), a.output)
     elif a.job == "stream-csv":
         jobs.stream_csv_flows(spark, a.input, a.output, a.checkpoint)
     else:
         feed = read_feed_stream(spark, a.input)
-        if a.job == "ingest":
-            jobs.IngestJob(a.output).run(feed, a.checkpoint)
-        elif a.job == "live-monitor":
-            jobs.MonitorJob(a.output, a.size, a.slide, a.share, a.k, a.sigmas).run(feed, a.checkpoint)
+        if a.job in ("ingest", "live-monitor"):
+            job = jobs.IngestJob(a.output) if a.job == "ingest" else jobs.MonitorJob(a.output, a.size, a.slide, a.share, a.k, a.sigmas)
+            job.run(feed, a.checkpoint, a.hold_back)
+            if a.close:
+                job.close(spark)
         elif a.job == "running-report":
             jobs.TotalsJob(a.output, (a.share, a.k, a.sigmas)).run(feed, a.checkpoint)
         elif a.job == "systematic-shed":

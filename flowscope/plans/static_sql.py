@@ -65,6 +65,24 @@ SELECT 'heavy_hitters' AS query, CAST(NULL AS INTEGER) AS rank, * FROM ({BANDWID
 UNION ALL SELECT 'top_k', * FROM ({BANDWIDTH_TOP_K_SQL})
 UNION ALL SELECT 'outliers', CAST(NULL AS INTEGER), * FROM ({BANDWIDTH_OUTLIERS_SQL})"""
 
+FLAGGED_DEVICE_BREAKDOWN_SQL = f"""
+WITH flagged AS (SELECT DISTINCT SrcDevice FROM ({NETFLOW_REPORT_SQL})),
+pairs AS (
+  SELECT SrcDevice, DstDevice, count(*) AS flows,
+    CAST(sum(coalesce(SrcPackets, 0)::BIGINT + coalesce(DstPackets, 0)) AS BIGINT) AS packets,
+    CAST(sum(coalesce(SrcBytes, 0)::BIGINT + coalesce(DstBytes, 0)) AS BIGINT) AS bytes
+  FROM netflow JOIN flagged USING (SrcDevice) GROUP BY SrcDevice, DstDevice)
+SELECT *, packets / nullif(sum(packets) OVER (PARTITION BY SrcDevice), 0) AS share FROM pairs"""
+
+DEVICE_DAY_OUTLIERS_SQL = """
+WITH days AS (
+  SELECT SrcDevice, CAST(floor("Time" / 86400) AS INTEGER) AS day, CAST(sum(SrcPackets) AS BIGINT) + CAST(sum(DstPackets) AS BIGINT) AS TotalPackets
+  FROM netflow WHERE SrcDevice IS NOT NULL GROUP BY 1, 2),
+known AS (
+  SELECT *, avg(TotalPackets) OVER (PARTITION BY SrcDevice) AS mean_packets, stddev_pop(TotalPackets) OVER (PARTITION BY SrcDevice) AS stddev_packets
+  FROM days WHERE TotalPackets IS NOT NULL)
+SELECT * FROM known WHERE TotalPackets > mean_packets + 2 * stddev_packets"""
+
 # CSV lines typed by the strict rule: `-?[0-9]+` within INT, empty text null.
 _CSV_INT = "CASE WHEN regexp_full_match(coalesce(p[{i}], ''), '-?[0-9]+') AND TRY_CAST(p[{i}] AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(p[{i}] AS INTEGER) END"
 _CSV_STR = "nullif(p[{i}], '')"

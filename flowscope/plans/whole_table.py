@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowscope.operators import answers
+from flowscope.operators import answers, history
 from flowscope.operators.totals import byte_totals
 from flowscope.operators.totals import device_totals as _device_totals
 from flowscope.operators.totals import traffic_stats as _traffic_stats
 from flowscope.plans import static
 from flowscope.plans.tables import flow_lines, netflow
 from flowscope.schema import BYTES
-from flowscope.session import scratch_path
+from flowscope.session import cut_lineage, scratch_path
 from flowscope.sources.sinks import read_report, write_report, write_table
 
 
@@ -89,3 +89,15 @@ def load_csv_flows(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "load_csv_flows")
     write_table(static.load_csv_lines(flow_lines(spark, folder)), out)
     return spark.read.parquet(out)
+
+
+def flagged_device_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the traffic of each device in the static report went to."""
+    flows = netflow(spark, folder)
+    flagged = cut_lineage(static.static_answers(flows).select("SrcDevice").distinct(), "flagged")
+    return history.destinations(flows, flagged)
+
+
+def device_day_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a device's packets were over two deviations above its own mean day."""
+    return history.device_day_outliers(netflow(spark, folder))

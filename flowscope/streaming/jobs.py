@@ -76,7 +76,7 @@ class ReservoirJob(FeedJob):
             .agg(F.max_by(F.struct(*cols), F.col("n")).alias("_row"))
             .select("_row.*")
         )
-        self.write(latest, "reservoir", batch_id)
+        self.write_state(latest, "reservoir", batch_id)
 
 
 class SlidingJob(FeedJob):
@@ -94,7 +94,7 @@ class SlidingJob(FeedJob):
         first = before["ticks"]
         self.write(sliding_totals(rows, total, self.size, self.slide, first_tick=first), "windows", batch_id)
         done = max(ticks, first)
-        self.write(rows.where(F.col("n") > self.slide * done), "tail", batch_id)
+        self.write_state(rows.where(F.col("n") > self.slide * done), "tail", batch_id)
         return {**after, "ticks": done}
 
 
@@ -114,7 +114,7 @@ class TotalsJob(FeedJob):
             .groupBy(DEVICE)
             .agg(F.sum(PACKETS).alias(PACKETS))
         )
-        self.write(merged, "totals", batch_id)
+        self.write_state(merged, "totals", batch_id)
         if self.report_settings:
             share, k, sigmas = self.report_settings
             state = spark.read.parquet(f"{self.output}/totals/batch_id={batch_id}")
@@ -133,7 +133,7 @@ class ApproxJob(FeedJob):
     def process(self, spark, batch_id, checked, numbered, before, after):
         prior = self.read_state(spark, "summary", batch_id, approx.SUMMARY_SCHEMA)
         parts = prior.unionByName(approx.partial_summaries(numbered, self.eps))
-        self.write(approx.merge_summaries(parts, self.eps), "summary", batch_id)
+        self.write_state(approx.merge_summaries(parts, self.eps), "summary", batch_id)
         summary = spark.read.parquet(f"{self.output}/summary/batch_id={batch_id}")
         self.write(approx.heavy_from_summary(summary, self.share, self.eps), "answer", batch_id)
 
@@ -148,7 +148,7 @@ class HistoryJob(FeedJob):
     def process(self, spark, batch_id, checked, numbered, before, after):
         tail = self.read_state(spark, "tail", batch_id, FLOW_ROW)
         base = self.read_state(spark, "base", batch_id, TOTALS_ROW)
-        self.write(tail.unionByName(numbered.select("seq", "n", *FLOW_COLUMNS)), "rows", batch_id)
+        self.write_state(tail.unionByName(numbered.select("seq", "n", *FLOW_COLUMNS)), "rows", batch_id)
         rows = spark.read.parquet(f"{self.output}/rows/batch_id={batch_id}")
         ticks = max(before["ticks"], tick_count(after["accepted"], self.size, self.slide))
         first = before["ticks"]
@@ -159,13 +159,13 @@ class HistoryJob(FeedJob):
         fresh = rows.where((F.col("n") > done_row) & (F.col("n") <= last_row))
         base_sums = base.select(F.lit(0).cast("bigint").alias("w"), DEVICE, F.col(PACKETS).alias("_s"), F.lit(0).cast("bigint").alias("_d"))
         per_tick = landmark.tick_sums(fresh, self.size, self.slide, offset).unionByName(base_sums)
-        self.write(landmark.log_from_tick_sums(per_tick, ticks - offset), "log", batch_id)
+        self.write_state(landmark.log_from_tick_sums(per_tick, ticks - offset), "log", batch_id)
         log = spark.read.parquet(f"{self.output}/log/batch_id={batch_id}")
         self.answer(spark, batch_id, rows, log, after["accepted"], first, ticks)
         new_base = base.unionByName(device_totals(fresh)).groupBy(DEVICE).agg(F.sum(PACKETS).alias(PACKETS))
-        self.write(new_base, "base", batch_id)
+        self.write_state(new_base, "base", batch_id)
         # Open windows still need their rows, and the next tick those since the last.
-        self.write(rows.where(F.col("n") > min(self.slide * ticks, last_row)), "tail", batch_id)
+        self.write_state(rows.where(F.col("n") > min(self.slide * ticks, last_row)), "tail", batch_id)
         return {**after, "ticks": ticks}
 
     def answer(self, spark, batch_id, rows, log, total, first, ticks):
@@ -187,7 +187,7 @@ class MonitorJob(HistoryJob):
         self.share, self.k, self.sigmas = share, k, sigmas
 
     def answer(self, spark, batch_id, rows, log, total, first, ticks):
-        self.write(sliding_totals(rows, total, self.size, self.slide, first_tick=first), "windows", batch_id)
+        self.write_state(sliding_totals(rows, total, self.size, self.slide, first_tick=first), "windows", batch_id)
         if ticks <= first:
             self.write(spark.createDataFrame([], REPORT_ROW), "report", batch_id)
             return
@@ -199,7 +199,7 @@ class MonitorJob(HistoryJob):
         ]
         offset = first - 1
         rel_ticks = ticks - offset
-        self.write(landmark.landmark_stats(log, rel_ticks), "tick_stats", batch_id)
+        self.write_state(landmark.landmark_stats(log, rel_ticks), "tick_stats", batch_id)
         stats = spark.read.parquet(f"{self.output}/tick_stats/batch_id={batch_id}")
         spans = landmark.stretches(log)
         cumulative = [

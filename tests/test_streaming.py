@@ -93,6 +93,44 @@ def test_out_of_order_files_are_refused(spark, small, tmp_path):
         jobs.IngestJob(str(tmp_path / "out")).run(stream, str(tmp_path / "ck"))
 
 
+def _land(spark, folder, values):
+    spark.createDataFrame([(v, f"#{v},1,a,b,6,p,q,1,0,1,1" if v % 5 else f"#{v}") for v in values], "seq bigint, value string").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_late_files_wait_for_their_place(spark, tmp_path):
+    # Files of ten messages each, every fifth one malformed; up to two later files land before one.
+    folder, ckpt = str(tmp_path / "feed"), str(tmp_path / "ck")
+    stream = lambda: spark.readStream.schema("seq bigint, value string").option("maxFilesPerTrigger", 1).parquet(folder)
+    for i in (2, 0, 1, 5):
+        _land(spark, folder, range(10 * i, 10 * i + 10))
+    job = jobs.IngestJob(str(tmp_path / "out"))
+    job.run(stream(), ckpt, hold_back=2)
+    early = {r["seq"]: r["n"] for r in job.table(spark, "accepted").collect()}
+    assert max(early) == 19  # the third file may still be followed by two earlier ones
+    for i in (4, 3, 0):  # the last one is far too late
+        _land(spark, folder, range(10 * i, 10 * i + 10))
+    job = jobs.IngestJob(str(tmp_path / "out"))
+    job.run(stream(), ckpt, hold_back=2)
+    job.close(spark)
+    job.close(spark)
+    found = {r["seq"]: r["n"] for r in job.table(spark, "accepted").collect()}
+    assert found == {v: i for i, v in enumerate((v for v in range(60) if v % 5), 1)}
+    assert early.items() <= found.items()
+    assert sorted(r["seq"] for r in job.table(spark, "quarantine").collect()) == list(range(0, 60, 5))
+    assert sorted(r["seq"] for r in job.table(spark, "too_late").collect()) == list(range(10))
+
+
+def test_state_does_not_pile_up(spark, tmp_path):
+    job = jobs.TotalsJob(str(tmp_path / "out"))
+    for b in range(20):
+        batch = spark.createDataFrame([(10 * b + i, f"#{b},1,dev{i},b,6,p,q,1,0,1,1") for i in range(1, 8)], "seq bigint, value string")
+        job(batch, b)
+    assert len(list((tmp_path / "out" / "totals").iterdir())) == 2
+    assert sorted(tuple(r) for r in job.latest(spark, "totals").collect()) == [(f"dev{i}", 20) for i in range(1, 8)]
+    job(batch, 19)  # Spark may repeat the last batch
+    assert sorted(tuple(r) for r in job.latest(spark, "totals").collect()) == [(f"dev{i}", 20) for i in range(1, 8)]
+
+
 def test_event_time_stream_counts_every_row_within_the_hour(spark, tmp_path):
     from flowscope.streaming.jobs import latest_window_totals, stream_event_time_totals
 
