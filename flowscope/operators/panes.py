@@ -15,6 +15,7 @@ full windows) and event-time windows over ``Time`` (the window starting at
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +82,25 @@ def sliding_totals(
     return spread.groupBy("w", DEVICE).agg((F.sum("_s") + F.sum("_d")).alias(out))
 
 
+def sliding_totals_by_size(flows: DataFrame, rows: int, sizes: Sequence[int], slide: int = 10) -> DataFrame:
+    """``(window_size, w, SrcDevice, TotalPackets)``: the sliding totals for several sizes.
+
+    ``flows`` is read once: panes that divide every window serve all sizes.
+    ``window_size`` is text.
+    """
+    g = math.gcd(slide, *sizes)
+    panes = _pane_sums(flows, _floor_div(F.col("n") - 1, g), "SrcPackets", "DstPackets")
+
+    def windows(size: int) -> Column:
+        first, last = _windows_of_pane(g, size, slide)
+        first, last = F.greatest(first, F.lit(0)), F.least(last, F.lit(tick_count(rows, size, slide) - 1))
+        here = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(here, lambda w: F.struct(F.lit(str(size)).alias("window_size"), w.alias("w")))
+
+    spread = panes.select(DEVICE, "_s", "_d", F.explode(F.flatten(F.array(*map(windows, sizes)))).alias("_win"))
+    return spread.groupBy("_win.window_size", "_win.w", DEVICE).agg((F.sum("_s") + F.sum("_d")).alias(PACKETS))
+
+
 def event_time_totals(
     flows: DataFrame,
     size: int = 100,

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.operators import answers, landmark
+from flowscope.operators.alerts import alert_log
 from flowscope.operators.panes import sliding_totals as _sliding_totals
+from flowscope.operators.panes import sliding_totals_by_size, tick_count
+from flowscope.operators.settings import Settings, answering, settings_report
 from flowscope.operators.totals import traffic_stats
 from flowscope.plans.tables import flow_messages
 from flowscope.schema import BYTES, DEVICE, PACKETS
@@ -24,6 +27,9 @@ SLIDE = 10
 SHARE = 0.1
 K = 3
 SIGMAS = 2.0
+# What the monitor lets its user choose from.
+SIZES = (100, 300, 500)
+CHOICES = Settings(tuple(i / 10 for i in range(11)), tuple(range(1, 6)), tuple(map(float, range(11))))
 
 
 class Monitor:
@@ -193,3 +199,22 @@ def monitor_report(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "monitor_report")
     write_table(monitor_of(spark, folder).report(), out)
     return spark.read.parquet(out)
+
+
+def monitor_settings_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each window size and threshold on offer would report over the whole feed."""
+    monitor = monitor_of(spark, folder)
+    totals = sliding_totals_by_size(monitor.flows, monitor.rows, SIZES, SLIDE).withColumnRenamed("window_size", "kind")
+    found = cut_lineage(answering(totals, CHOICES, ["kind", "w"]).select("kind", "w", DEVICE, "answers"), "settings")
+    report = settings_report(found, CHOICES, {str(size): tick_count(monitor.rows, size, SLIDE) for size in SIZES})
+    return report.select(F.col("kind").cast("int").alias("window_size"), "query", "setting", "answers", "devices", "quiet_ticks")
+
+
+def monitor_alert_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The monitor's answers as alerts, one for each unbroken run of ticks; written as a table."""
+    from flowscope.session import scratch_path
+    from flowscope.sources.sinks import write_table
+
+    out = scratch_path(spark, "alert_log")
+    write_table(alert_log(cut_lineage(monitor_of(spark, folder).report(), "report")), out)
+    return spark.read.parquet(out)

@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.operators import answers
+from flowscope.operators.ordinal import with_ordinal
+from flowscope.operators.panes import sliding_totals
 from flowscope.operators.sampling import reservoir_sample as _reservoir_sample
 from flowscope.operators.sampling import systematic_sample as _systematic_sample
+from flowscope.operators.settings import Settings, answering
 from flowscope.operators.totals import device_totals
 from flowscope.plans.tables import flow_messages
-from flowscope.session import scratch_path
+from flowscope.schema import DEVICE, FLOW_COLUMNS
+from flowscope.session import cut_lineage, scratch_path
 from flowscope.sources.messages import accepted_flows, accepted_rows
 from flowscope.sources.sinks import write_table
 
@@ -98,10 +102,16 @@ def systematic_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def written_reservoir(spark: SparkSession, folder: str, size: int = RESERVOIR_SIZE, seed: int = RESERVOIR_SEED) -> DataFrame:
-    """Draw the reservoir of accepted rows, write it with ``seq``, and read it back."""
-    flows, _ = accepted_flows(flow_messages(spark, folder))
+    """Draw the reservoir of accepted rows, write it with ``seq``, and read it back.
+
+    Only ``seq`` is numbered and drawn from; then the chosen rows are fetched.
+    """
+    messages = flow_messages(spark, folder)
+    numbers, _ = with_ordinal(accepted_rows(messages).select("seq"), "seq", "n", bounds_from=messages)
+    chosen = cut_lineage(_reservoir_sample(numbers, size, seed), "chosen")
     out = scratch_path(spark, "reservoir")
-    write_table(_reservoir_sample(flows, size, seed), out)
+    rows = accepted_rows(messages.join(F.broadcast(chosen), "seq", "left_semi"))  # at most size rows
+    write_table(rows.join(F.broadcast(chosen), "seq").select("seq", "n", *FLOW_COLUMNS), out)
     return spark.read.parquet(out)
 
 
@@ -138,3 +148,53 @@ def systematic_sample_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def reservoir_sample_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How well the written reservoir reproduces the exact answers."""
     return accuracy(exact_answers(spark, folder), sample_answers(written_reservoir(spark, folder)))
+
+
+def window_accuracy(flows: DataFrame, rows: int, samples: dict[str, DataFrame], settings: Settings, size: int = 100, slide: int = 10) -> DataFrame:
+    """How well samples reproduce the answers of every sliding window: ``(w, sample, query,
+    exact_devices, sample_devices, common_devices, precision, recall)``.
+
+    ``flows`` are all accepted rows with their ordinal ``n``, ``samples`` some of
+    them by name, and ``settings`` one of each question. A sample's answers come
+    from its own rows in the window, not scaled up.
+    """
+    found = []
+    for name, part in {"": flows, **samples}.items():
+        totals = sliding_totals(part, rows, size, slide)
+        found.append(answering(totals, settings, ["w"]).select("w", DEVICE, F.lit(name).alias("of"), "answers"))
+    side_by_side = found[0]
+    for more in found[1:]:
+        side_by_side = side_by_side.union(more)
+    of = lambda name: F.coalesce(F.max(F.when(F.col("of") == name, F.col("answers"))), F.lit(0))
+    devices = side_by_side.groupBy("w", DEVICE).agg(of("").alias("_exact"), *(of(name).alias(name) for name in samples))
+    hits = lambda bits, bit: F.count_if(bits.bitwiseAND(F.lit(bit)) != 0)
+    cases = [
+        F.struct(
+            F.lit(name).alias("sample"),
+            F.lit(query).alias("query"),
+            hits(F.col("_exact"), bit).alias("exact_devices"),
+            hits(F.col(name), bit).alias("sample_devices"),
+            hits(F.col("_exact").bitwiseAND(F.col(name)), bit).alias("common_devices"),
+        )
+        for name in samples
+        for query, _, bit in settings.all()
+    ]
+    out = devices.groupBy("w").agg(F.array(*cases).alias("_cases")).select("w", F.explode("_cases").alias("_case")).select("w", "_case.*")
+    return out.select("*", _ratio("common_devices", "sample_devices").alias("precision"), _ratio("common_devices", "exact_devices").alias("recall"))
+
+
+def monitor_shed_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How well both samples of the feed reproduce the monitor's answers, tick by tick.
+
+    The reservoir it answers from is written first, with ``seq``.
+    """
+    messages = flow_messages(spark, folder)
+    flows, rows = accepted_flows(messages)
+    flows = cut_lineage(flows.select("seq", "n", DEVICE, "SrcPackets", "DstPackets"), "flows")
+    reservoir = written_reservoir(spark, folder)
+    positions, _ = with_ordinal(messages.select("seq"), "seq", "m")
+    samples = {
+        "systematic": flows.join(positions.where(F.col("m") % EVERY == 0), "seq", "left_semi"),
+        "reservoir": flows.join(F.broadcast(reservoir.select("seq")), "seq", "left_semi"),  # at most RESERVOIR_SIZE rows
+    }
+    return window_accuracy(flows, rows, samples, Settings((0.1,), (3,), (2.0,)))
