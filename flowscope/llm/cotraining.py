@@ -1,20 +1,25 @@
 """A quality classifier trained from two views that teach each other.
 
-One view sees what a text says, as character trigrams; the other sees the
-document's metadata and layout. Each is a logistic regression. Both start from
-the labelled documents; then, round by round, each view labels the unlabelled
-documents it is surest about, and the other view learns from them. At the end
-both are calibrated on labelled documents held back from training, and their
-log odds are added up.
+One view sees the text, as character trigrams and layout; the other sees only
+the document's metadata. Each is a logistic regression. Both start from
+the labelled documents; then, round by round, each view looks through all other
+documents and labels those it is surest about, and the other view learns from
+them. At the end both are calibrated on labelled documents held back from
+training, and their log odds are added up.
+
+Only labelled documents and the few surest ones of each round ever reach the
+driver; all else is scored where it lies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TEXT_BUCKETS = 2048
@@ -23,39 +28,37 @@ COLUMNS = ["text", "lang", "source", "n_chars"]
 
 
 def text_view(text: str | None) -> np.ndarray:
-    """Shares of hashed byte trigrams, as square roots (so that their squares add
-    up to 1), and the share of words that are distinct."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8).astype(np.uint32)
-    grams = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761) >> np.uint32(21)
-    words = (text or "").split()
-    distinct = len(set(words)) / np.sqrt(len(words)) / 10 if words else 0
-    return np.append(np.sqrt(np.bincount(grams, minlength=TEXT_BUCKETS) / max(1, len(grams))), distinct).astype(np.float32)
-
-
-def meta_view(text: str | None, lang: str | None, source: str | None, n_chars: int | None) -> np.ndarray:
-    """Language and source, hashed; length; and how the text is laid out: shares of
-    blanks, line breaks, capitals, digits and signs, and repeated neighbour words."""
+    """Shares of hashed byte trigrams, as square roots (so that their squares add up
+    to 1); then shares of blanks, line breaks, digits, capitals and signs, and of
+    repeated neighbour words and distinct words."""
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     counts = np.bincount(data, minlength=256) / max(1, len(data))
-    words = (text or "").split()
-    again = sum(map(str.__eq__, words, words[1:])) / max(1, len(words))
+    wide, words = data.astype(np.uint32), (text or "").split()
+    grams = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(2654435761) >> np.uint32(21)
     digits, capitals, signs = counts[48:58].sum(), counts[65:91].sum(), counts[33:48].sum() + counts[58:65].sum() + counts[91:97].sum() + counts[123:127].sum()
+    again = sum(map(str.__eq__, words, words[1:])) / max(1, len(words))
+    distinct = len(set(words)) / np.sqrt(len(words)) / 10 if words else 0
+    shares = [5 * counts[32], 10 * counts[10], 5 * digits, 5 * capitals, 5 * signs, again, distinct]
+    return np.append(np.sqrt(np.bincount(grams, minlength=TEXT_BUCKETS) / max(1, len(grams))), shares).astype(np.float32)
+
+
+def meta_view(lang: str | None, source: str | None, n_chars: int | None) -> np.ndarray:
+    """Language and source, hashed, and the length on record."""
     named = np.zeros(META_BUCKETS)
     for name in (f"lang {lang}", f"source {source}"):
         named[sum(name.encode()) % META_BUCKETS] += 0.2
-    return np.concatenate([named, [np.log1p(n_chars or 0) / 10, n_chars is None, 5 * counts[32], 10 * counts[10], 5 * digits, 5 * capitals, 5 * signs, again]]).astype(np.float32)
+    return np.append(named, [np.log1p(max(0, n_chars or 0)) / 10, n_chars is None]).astype(np.float32)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, start: np.ndarray | None = None, steps: int = 150, penalty: float = 1e-4) -> np.ndarray:
     """Weights and bias by accelerated gradient descent."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    w = np.zeros(x.shape[1], np.float32) if start is None else start.copy()
+    w = np.zeros(x.shape[1] + 1, np.float32) if start is None else start.copy()
     weight = (weight / weight.sum()).astype(np.float32)
-    rate = 4 / max(1e-6, float((weight @ (x * x).sum(axis=1))))
+    rate = 4 / max(1e-6, float(weight @ (np.einsum("ij,ij->i", x, x) + 1)))
     ahead, before = w.copy(), w
     for step in range(steps):
-        p = 1 / (1 + np.exp(-(x @ ahead)))
-        w = ahead - rate * (x.T @ (weight * (p - y)) + penalty * ahead)
+        off = weight * (1 / (1 + np.exp(-log_odds(x, ahead))) - y)
+        w = ahead - rate * (np.append(off @ x, off.sum()) + penalty * ahead)
         ahead, before = w + step / (step + 3) * (w - before), w
     return w.astype(np.float32)
 
@@ -77,73 +80,125 @@ class Model:
         return [a * log_odds(v, w) + b for v, w, (a, b) in zip(x, self.weights, self.calibration, strict=True)]
 
 
-def cotrain(views: list[np.ndarray], label: np.ndarray, rounds: int = 4, sure: float = 0.97, share: float = 0.1) -> Model:
-    """Fit both views. ``label`` is 1, 0, or -1 for unlabelled rows.
+class CoTraining:
+    """Two views that learn from labelled rows and from each other.
 
-    A fifth of the labelled rows is held back for calibration. In each round
-    a view passes on at most ``share`` of the unlabelled rows for each class,
-    those it gives a probability of at least ``sure``.
+    A fifth of the labelled rows is held back for calibration.
     """
-    known = np.flatnonzero(label >= 0)
-    held, train = known[::5], np.setdiff1d(known, known[::5])
-    if len(np.unique(label[held])) < 2 or len(np.unique(label[train])) < 2:
-        held = train = known
-    free, most = np.flatnonzero(label < 0), int(share * (label < 0).sum())
-    taught: list[dict[int, int]] = [{}, {}]  # what each view has learned from the other
-    weights: list = [None, None]
-    for turn in range(rounds + 1):
-        for v, x in enumerate(views):
-            extra = np.fromiter(taught[v], int, len(taught[v]))
-            y = np.append(label[train], [taught[v][i] for i in extra]).astype(np.float32)
-            weights[v] = fit_logistic(x[np.append(train, extra).astype(int)], y, np.append(np.ones(len(train)), np.full(len(extra), 0.5)), weights[v])
-        if turn < rounds and len(free):
-            for v, x in enumerate(views):
-                odds = log_odds(x[free], weights[v])
-                limit = np.log(sure / (1 - sure))
-                for y, strength in ((1, odds), (0, -odds)):
-                    for i in np.argsort(-strength, kind="stable")[:most]:
-                        if strength[i] >= limit:
-                            taught[1 - v].setdefault(int(free[i]), y)
-    calibration = []
-    for x, w in zip(views, weights, strict=True):
-        odds = log_odds(x[held], w)
-        scale = float(odds.std()) or 1.0
-        n = np.bincount(label[held], minlength=2)
-        target = np.where(label[held] == 1, (n[1] + 1) / (n[1] + 2), 1 / (n[0] + 2))  # a few labels don't make anything certain
-        a, b = fit_logistic((odds / scale)[:, None].astype(np.float32), target.astype(np.float32), np.ones(len(held)), steps=300)
-        calibration.append((float(a) / scale, float(b)))
-    good = (label[known] == 1).sum() + 1
-    return Model(weights, calibration, float(np.log(good / (len(known) - good + 2))))
+
+    def __init__(self, views: list[np.ndarray], label: np.ndarray):
+        held = np.arange(len(label)) % 5 == 0
+        if len(np.unique(label[held])) < 2 or len(np.unique(label[~held])) < 2:
+            held = train = np.ones(len(label), bool)
+        else:
+            train = ~held
+        self.label, self.held = label, (label[held], [x[held] for x in views])
+        self.known = [(x[train], label[train]) for x in views]
+        self.taught: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+        self.weights: list = [None, None]
+
+    def fit(self) -> None:
+        for v, (x, y) in enumerate(self.known):
+            more = self.taught[v]
+            weight = np.append(np.ones(len(y)), np.full(sum(len(y) for _, y in more), 0.5))
+            self.weights[v] = fit_logistic(np.concatenate([x, *(x for x, _ in more)]), np.concatenate([y, *(y for _, y in more)]).astype(np.float32), weight, self.weights[v])
+
+    def teach(self, teacher: int, views: list[np.ndarray], y: np.ndarray) -> None:
+        """Rows that view ``teacher`` is sure about, for the other one to learn from."""
+        self.taught[1 - teacher].append((views[1 - teacher], y))
+
+    def model(self) -> Model:
+        calibration, (label, views) = [], self.held
+        n = np.bincount(label, minlength=2)
+        target = np.where(label == 1, (n[1] + 1) / (n[1] + 2), 1 / (n[0] + 2))  # a few labels don't make anything certain
+        for x, w in zip(views, self.weights, strict=True):
+            odds = log_odds(x, w)
+            scale = float(odds.std()) or 1.0
+            a, b = fit_logistic((odds / scale)[:, None].astype(np.float32), target.astype(np.float32), np.ones(len(label)), steps=300)
+            calibration.append((float(a) / scale, float(b)))
+        good = (self.label == 1).sum() + 1
+        return Model(self.weights, calibration, float(np.log(good / (len(self.label) - good + 2))))
+
+
+def surest(odds: np.ndarray, most: int, sure: float) -> list[tuple[int, np.ndarray]]:
+    """For each class, at most ``most`` rows that have a probability of at least ``sure``, surest first."""
+    limit = np.log(sure / (1 - sure))
+    ranked = [(y, strength, np.argsort(-strength, kind="stable")[:most]) for y, strength in ((1, odds), (0, -odds))]
+    return [(y, top[strength[top] >= limit]) for y, strength, top in ranked]
 
 
 def _view_rows(text: pd.Series, lang: pd.Series, source: pd.Series, n_chars: pd.Series) -> list[np.ndarray]:
     none = lambda s: s.astype(object).where(s.notna(), None)
     rows = list(zip(none(text), none(lang), none(source), none(n_chars), strict=True))
-    return [np.stack([text_view(r[0]) for r in rows]), np.stack([meta_view(*r) for r in rows])]
+    return [np.stack([text_view(r[0]) for r in rows]), np.stack([meta_view(*r[1:]) for r in rows])]
+
+
+FOUND = "teacher int, label int, strength double, text binary, meta binary"
+
+
+def _packed(x: np.ndarray) -> list[bytes]:
+    return [row.astype(np.float16).tobytes() for row in x]
+
+
+def _unpacked(rows: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), np.float16).reshape(len(rows), -1).astype(np.float32)
+
+
+def sure_documents(docs: DataFrame, weights: list[np.ndarray], own: np.ndarray, most: int, sure: float) -> DataFrame:
+    """The ``most`` documents of each class that each view is surest about, as rows of
+    ``FOUND``. All documents are looked at but those named ``own`` and those
+    without words; equal ones count once."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[int, int], dict[bytes, tuple[float, bytes]]] = {(v, y): {} for v in (0, 1) for y in (0, 1)}
+        for batch in batches:
+            for low in range(0, batch.num_rows, 1024):
+                rows = batch.slice(low, 1024).to_pandas()
+                rows = rows[~rows["doc_id"].isin(own)]
+                if rows.empty:
+                    continue
+                views = _view_rows(*(rows[c] for c in COLUMNS))
+                for v, x in enumerate(views):
+                    odds = log_odds(x, weights[v])
+                    for y, top in surest(odds, most, sure):
+                        found = best[v, y]
+                        found |= {t: (s, m) for t, s, m in zip(_packed(views[0][top]), np.abs(odds[top]).tolist(), _packed(views[1][top]), strict=True)}
+                        best[v, y] = dict(sorted(found.items(), key=lambda f: (-f[1][0], f[0]))[:most])
+        rows = [(*key, s, t, m) for key, found in best.items() for t, (s, m) in found.items()]
+        yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=[c.split()[0] for c in FOUND.split(", ")]).astype({"teacher": "int32", "label": "int32", "strength": "float64"}), pa.schema([("teacher", pa.int32()), ("label", pa.int32()), ("strength", pa.float64()), ("text", pa.binary()), ("meta", pa.binary())]), preserve_index=False)
+
+    found = docs.select(F.col("doc_id").cast("long"), *COLUMNS).where(r"text RLIKE '\\S'").mapInArrow(find, FOUND)
+    place = F.row_number().over(Window.partitionBy("teacher", "label").orderBy(F.desc("strength"), "text"))
+    return found.dropDuplicates(["teacher", "label", "text"]).withColumn("place", place).where(F.col("place") <= most).drop("place")
+
 
+def train_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = 4000, taught: int = 100, rounds: int = 3, sure: float = 0.97) -> Model | None:
+    """Fit on at most ``labelled`` documents of ``labels`` (doc_id, quality), those
+    with the lowest hashes of doc_id. None if they don't show both classes.
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = 4000, unlabelled: int = 4000) -> Model | None:
-    """Fit on at most ``labelled`` documents of ``labels`` (doc_id, quality) and
-    ``unlabelled`` others, those with the lowest hashes of doc_id. None if the
-    labels don't show both classes.
+    In each of ``rounds`` rounds a view passes on at most ``taught`` of all other
+    documents for each class, those it gives a probability of at least ``sure``.
     """
     ids = docs.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct()
     known = labels.where("quality IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").cast("int").alias("quality"))
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    seen = known.join(ids, "doc_id").orderBy(*order).limit(labelled)
-    other = ids.join(known, "doc_id", "left_anti").orderBy(*order).limit(unlabelled).withColumn("quality", F.lit(-1))
-    chosen = F.broadcast(seen.union(other))  # at most labelled + unlabelled rows
+    chosen = F.broadcast(known.join(ids, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled))  # at most labelled rows
 
     @F.pandas_udf("text binary, meta binary")
     def views(text: pd.Series, lang: pd.Series, source: pd.Series, n_chars: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({k: [r.astype(np.float16).tobytes() for r in v] for k, v in zip(("text", "meta"), _view_rows(text, lang, source, n_chars), strict=True)})
+        return pd.DataFrame({k: _packed(v) for k, v in zip(("text", "meta"), _view_rows(text, lang, source, n_chars), strict=True)})
 
     picked = docs.select(F.col("doc_id").cast("long"), *COLUMNS).join(chosen, "doc_id")
     rows = picked.select("doc_id", "quality", views(*COLUMNS).alias("v")).select("doc_id", "quality", "v.*").dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id")
-    if rows["quality"].clip(lower=0).where(rows["quality"] >= 0).nunique() < 2:
+    if rows["quality"].nunique() < 2:
         return None
-    x = [np.stack([np.frombuffer(r, np.float16) for r in rows[k]]).astype(np.float32) for k in ("text", "meta")]
-    return cotrain(x, rows["quality"].to_numpy())
+    training, own = CoTraining([_unpacked(rows[k]) for k in ("text", "meta")], rows["quality"].to_numpy()), rows["doc_id"].to_numpy()
+    del rows
+    for _ in range(rounds):
+        training.fit()
+        for (teacher, label), found in sure_documents(docs, training.weights, own, taught, sure).toPandas().groupby(["teacher", "label"]):
+            training.teach(teacher, [_unpacked(found["text"]), _unpacked(found["meta"])], np.full(len(found), label))
+    training.fit()
+    return training.model()
 
 
 def quality_scores(model: Model | None) -> Column:

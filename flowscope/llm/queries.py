@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowscope.llm.cotraining import score_quality
 from flowscope.llm.fill_in_middle import fill_in_middle, restored
-from flowscope.llm.lexicon import decode, encode
+from flowscope.llm.lexicon import encode
 from flowscope.llm.line_dedup import remove_repeated_passages
 from flowscope.llm.main_text import main_text
 from flowscope.llm.near_duplicates import near_duplicates
@@ -56,8 +56,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode the corpus with the compiled lexicon, decode it again, and give
     checksums of both."""
-    name = tokenizer("word_bpe_49k.json")
-    coded = encode(documents(spark, folder), name).withColumn("decoded", decode(F.col("ids"), name))
+    coded = encode(documents(spark, folder), tokenizer("word_bpe_49k.json"), decoded=True)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

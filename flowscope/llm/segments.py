@@ -51,7 +51,9 @@ class SegmentEncoder(dict):
         self.model = self.tokenizer.model
         self.by_word = self.model.end_of_word_suffix is not None
         names = byte_characters()
-        self.in_bytes = {c: "".join(names[b] for b in chr(c).encode()) for c in (32, 10, *range(0xC0, 0x250))}
+        letters = "".join(map(chr, range(0xC0, 0x250)))
+        # Some letters' lower case lies far from them.
+        self.in_bytes = {ord(c): "".join(names[b] for b in c.encode()) for c in {*" \n", *letters, *letters.lower()}}
         self.remember = remember
 
     def __missing__(self, piece: str) -> bytes:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from flowscope.llm.cotraining import cotrain, score_quality
+from flowscope.llm.cotraining import COLUMNS, CoTraining, _view_rows, log_odds, score_quality, sure_documents, surest, text_view
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -17,10 +17,34 @@ def test_the_second_view_learns_from_the_first():
     strong = (y[:, None] * 2 - 1 + draw.normal(0, 0.4, (3000, 3))).astype(np.float32)
     weak = (0.15 * (y[:, None] * 2 - 1) + draw.normal(0, 1, (3000, 60))).astype(np.float32)
     label = np.where(np.arange(3000) < 60, y, -1)
-    right = lambda rounds: ((cotrain([strong, weak], label, rounds=rounds).views([strong, weak])[1][1000:] > 0) == y[1000:]).mean()
+
+    def right(rounds: int) -> float:
+        views, free = [strong, weak], np.flatnonzero(label < 0)
+        training = CoTraining([x[label >= 0] for x in views], label[label >= 0])
+        training.fit()
+        for _ in range(rounds):
+            for v, x in enumerate(views):
+                for sure_of, top in surest(log_odds(x[free], training.weights[v]), 290, 0.97):
+                    training.teach(v, [x[free[top]] for x in views], np.full(len(top), sure_of))
+            training.fit()
+        return ((training.model().views(views)[1][1000:] > 0) == y[1000:]).mean()
+
     assert right(4) > right(0) + 0.05
 
 
+def test_only_the_surest_of_all_other_documents_are_passed_on(spark, make_docs):
+    texts = [f"{'good' if i % 2 else 'bad'} words {'x' * (i // 2)}" for i in range(60)]
+    docs = make_docs([*enumerate(texts), (100, texts[59]), (101, None), (102, " ")]).repartition(5)
+    x = _view_rows(*(docs.toPandas()[c] for c in COLUMNS))
+    weights = [np.append(text_view("good") - text_view("bad"), 0).astype(np.float32) * 99, np.zeros(x[1].shape[1] + 1, np.float32)]
+    found = sure_documents(docs, weights, np.array([1, 3]), 7, 0.9).toPandas()
+    odds = {i: float(log_odds(text_view(t)[None], weights[0])[0]) for i, t in enumerate(texts) if i not in (1, 3)}
+    assert set(found["teacher"]) == {0}  # the other view is sure of nothing
+    for label, sign in ((1, 1), (0, -1)):
+        strength = sorted(found[found["label"] == label]["strength"], reverse=True)
+        assert np.allclose(strength, sorted((sign * o for o in odds.values()), reverse=True)[:7], rtol=1e-4)
+
+
 def test_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import tempfile
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowscope.llm.codes import Codes, pack
-from flowscope.llm.segments import SegmentEncoder
+from flowscope.llm.segments import LETTER, SegmentEncoder
 from flowscope.llm.token_file import read_token_file, read_tokens, write_token_file
 from tests.llm.conftest import ODD_TEXTS
 
@@ -25,6 +26,14 @@ def test_segments_give_the_tokenizers_own_ids(tokenizer_file, name):
         assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_letter_keeps_its_tokens(tokenizer_file, name):
+    whole, words = Tokenizer.from_file(tokenizer_file(name)), SegmentEncoder(tokenizer_file(name))
+    for letter in re.findall(f"[{LETTER}]", "".join(map(chr, range(0x3000)))):
+        for text in (letter, f" {letter}no", f"a{letter}", f"x {letter}{letter.lower()}, y"):
+            assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("values", [[], [0], [255, 256, 2**32 - 1], list(range(0, 70_000, 7)), [5] * 513])
 def test_codes_give_back_every_value(values):
     codes = Codes(pack(np.array(values, dtype=np.uint32)))
