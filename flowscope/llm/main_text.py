@@ -6,8 +6,9 @@ Tokens with the same number of occurrences on every page form an equivalence
 class. The class that most pages have once, in one order, is their frame; it
 cuts the pages into slots, and in each slot the next classes are found in the
 same way. Text of these classes belongs to the template, all other text fills
-slots. Names of elements tell slots around an article from its own. The article
-reaches from its first slot to its last, with all that stands between them.
+slots. Slots of links, such as lists of other articles, and slots with names that
+say so, stand around an article. It reaches from the first slot of its own to the
+last, with all that stands between them.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ GROUP = 200
 #: Fewest distinct articles that show a template.
 SUPPORT = 3
 
+#: Attributes up to the end of a tag. A quote opens a value right behind "=" only.
+_REST = r"(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select|title|object|canvas)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select|title|object|canvas)\b{_REST}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_REST})>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_ATTRIBUTE = re.compile(r"([\w-]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_ATTRIBUTE = re.compile(r"([\w-]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,7 +57,8 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Page:
-    """The blocks of a page: for each its place, whether it stands around the article, and its text."""
+    """The blocks of a page: for each its place, whether it stands around the article, and
+    its text. ``links`` has the numbers of those that are links as a whole."""
 
     def __init__(self, html: str | None):
         self.found: list[tuple[str, tuple[int, ...], str]] = []  # place, surroundings that hold it, text
@@ -62,28 +66,36 @@ class Page:
         self.forms: dict[int, int] = {}  # characters in each form
         self.stack: list[tuple[str, str, tuple[int, ...]]] = [("", "", ())]  # tag, place, surroundings
         self.text: list[str] = []
+        self.links: set[int] = set()
+        self.in_link, self.outside = False, False  # and whether the block has text outside of links
         at, html = 0, html or ""
         for m in _MARKUP.finditer(html):
-            self.text.append(html[at : m.start()])
+            self._add(html[at : m.start()])
             at = m.end()
             if m[3]:
                 self._tag(m[3].lower(), bool(m[2]), m[4])
-        self.text.append(html[at:])
+        self._add(html[at:])
         self._end_block()
         # A form with most of the text is a wrapper of the page, not a part to fill in.
         whole = sum(len(text) for _, _, text in self.found)
         wrappers = {i for i, n in self.forms.items() if 2 * n > whole}
         self.blocks = [(place, not wrappers.issuperset(around), text) for place, around, text in self.found]
 
+    def _add(self, text: str) -> None:
+        self.text.append(text)
+        self.outside = self.outside or not self.in_link and not text.isspace() and text != ""
+
     def _end_block(self) -> None:
         text = " ".join(unescape("".join(self.text)).split())
         if text:
             _, place, around = self.stack[-1]
+            if not self.outside:
+                self.links.add(len(self.found))
             self.found.append((place, around, text))
             self.tokens.append((place, text))
             for i in self.forms.keys() & set(around) if self.forms else ():
                 self.forms[i] += len(text)
-        self.text = []
+        self.text, self.outside = [], False
 
     def _close(self, tags: set[str], stop: set[str] = frozenset()) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
@@ -96,6 +108,8 @@ class Page:
     def _tag(self, tag: str, ends: bool, attributes: str) -> None:
         if tag == "br":
             self.text.append(" ")
+        if tag == "a":
+            self.in_link = not ends
         if tag in INLINE or tag in VOID and tag != "hr":
             return
         self._end_block()
@@ -177,13 +191,16 @@ def extract(htmls: list[str | None]) -> list[str]:
     fixed = template([p.tokens for p in distinct]) if len(distinct) >= SUPPORT else set()
     out = []
     for page in pages:
-        blocks = [(place, text) for place, around, text in page.blocks if not around]
+        blocks = [(place, text, i in page.links) for i, (place, around, text) in enumerate(page.blocks) if not around]
         # All in an article element is the article's own, and a heading belongs to what follows it.
-        own = [i for i, b in enumerate(blocks) if b not in fixed or re.search(r"/(article|main)\b", b[0])] or range(len(blocks))
+        whole = lambda place: re.search(r"/(article|main)\b", place)
+        slots = [i for i, b in enumerate(blocks) if b[:2] not in fixed or whole(b[0])]
+        heading = lambda place: re.search(r"/h[1-6]\b[^/]*$", place)
+        own = [i for i in slots if not blocks[i][2] or whole(blocks[i][0]) or heading(blocks[i][0])] or slots or range(len(blocks))
         first, last = (own[0], own[-1]) if own else (0, -1)
-        while first > 0 and re.search(r"/h[1-6]\b[^/]*$", blocks[first - 1][0]):
+        while first > 0 and heading(blocks[first - 1][0]):
             first -= 1
-        out.append("\n\n".join(text for _, text in blocks[first : last + 1]))
+        out.append("\n\n".join(text for _, text, _ in blocks[first : last + 1]))
     return out
 
 

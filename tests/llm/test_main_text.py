@@ -76,3 +76,25 @@ def test_classes_nest_in_the_slots_of_the_frame():
     assert template(pages) == {"top", "mid", "foot", "row", "box", "end"}
     assert template([["x", "a", "b", "y"], ["x", "b", "a", "y"], ["x", "a", "b", "y"]]) >= {"x", "y"}
     assert template([["a"], ["a"]]) == set()
+
+
+#: A made-up site whose elements have no telling names: menu, teasers, article, more teasers, footer.
+PLAIN = (
+    "<body><div class='x1'><p><a href='/'>Home</a></p><p><a href='/b'>Books</a></p></div><div class='x2'><p>Read today</p><p><a href='/{j}'>Story {j} that you missed</a></p></div>"
+    "<div class='x3'><h1>Head {i}</h1><p>By Ann Example</p><p>First words {i}{more}, <a href='/s'>with a link</a></p><p>Good to know</p><p>Last words {i}</p></div>"
+    "<div class='x2'><p>More of us</p><p><a href='/{k}'>Another story {k}</a></p></div><div class='x4'><p>All rights with the made-up site</p></div></body>"
+)
+
+
+def test_the_template_decides_where_names_say_nothing(monkeypatch):
+    pages = [PLAIN.format(i=i, j=i + 50, k=i + 90, more=" and more" * i) for i in range(8)]
+    want = [f"Head {i}\n\nBy Ann Example\n\nFirst words {i}{' and more' * i}, with a link\n\nGood to know\n\nLast words {i}" for i in range(8)]
+    assert extract(pages) == want
+    monkeypatch.setattr("flowscope.llm.main_text.template", lambda pages: set())
+    assert all(found != text and text in found for found, text in zip(extract(pages), want))
+
+
+def test_quotes_open_a_value_only_behind_an_equals_sign():
+    tags = "<article><p title=it's>One text</p><img alt=6\" src=x><p>Don't drop</p><p data-x = \"a>b\" class='c>d'>Last</p></article>"
+    assert extract([tags]) == ["One text\n\nDon't drop\n\nLast"]
+    assert extract(["<p " + "a='b' " * 5000])[0].startswith("<p a=")
