@@ -68,17 +68,18 @@ def best_fit_decreasing(lengths: list[int], size: int) -> list[tuple[int, int]]:
     return out
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int, with_ids: bool = False, remember: int = 500_000) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text), end each with ``end_id``, and cut those
     longer than ``size`` into pieces of ``size``; the first piece takes the rest.
 
     A null or empty text is its end id alone. ``number`` tells pieces apart.
     ``with_ids`` adds the piece's ids as little-endian unsigned 32-bit bytes.
+    ``remember`` bounds the words whose ids a worker keeps; fewer take more time.
     """
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, numbers = encoder(tokenizer_file), count(TaskContext.get().partitionId() << 40)
+        words, numbers = encoder(tokenizer_file, remember), count(TaskContext.get().partitionId() << 40)
         for batch in batches:
             for low in range(0, batch.num_rows, 1024):
                 rows = batch.slice(low, 1024)
@@ -98,7 +99,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int, w
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE + (", ids binary" if with_ids else ""))
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, size: int = 2048, with_ids: bool = False, group: int = 1 << 15) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, size: int = 2048, with_ids: bool = False, group: int = 1 << 15, remember: int = 500_000) -> DataFrame:
     """Place every piece of every document: ``token_pieces`` plus sequence_id and offset.
 
     Pieces are dealt at random into groups of about ``group``, and each group is
@@ -106,7 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, size: int
     empty, so the total stays close to that of one packing over all pieces.
     Repeated rows are packed each on its own.
     """
-    pieces = cut_lineage(token_pieces(docs, tokenizer_file, end_id, size, with_ids), "pieces")
+    pieces = cut_lineage(token_pieces(docs, tokenizer_file, end_id, size, with_ids, remember), "pieces")
     groups = -(-pieces.count() // group) or 1
     columns = [c.split()[0] for c in PIECE.split(", ")]
 

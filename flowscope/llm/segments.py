@@ -80,6 +80,6 @@ class SegmentEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> SegmentEncoder:
+def encoder(tokenizer_file: str, remember: int = 500_000) -> SegmentEncoder:
     """This process's encoder for a tokenizer; it keeps what it has seen from task to task."""
-    return SegmentEncoder(tokenizer_file)
+    return SegmentEncoder(tokenizer_file, remember)
