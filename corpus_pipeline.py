@@ -48,8 +48,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 2048, with the tokens of each piece."""
-    return pack_documents(docs, queries.tokenizer("byte_bpe_50k.json"), end_id=0, with_ids=True)
+    """Place the documents' tokens in sequences of 2048, with the tokens of each piece.
+    Workers that still hold what earlier stages remember keep fewer words."""
+    return pack_documents(docs, queries.tokenizer("byte_bpe_50k.json"), end_id=0, with_ids=True, remember=250_000)
 
 
 STAGES = [
