@@ -1,4 +1,4 @@
-"""Devices against their own past, and what stands behind a device's total."""
+"""Devices against their own past and each other, and what stands behind a device's total."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowscope.operators.totals import device_totals
 from flowscope.schema import DEVICE, PACKETS
+from flowscope.session import cut_lineage
 
 
 def device_day_outliers(flows: DataFrame, sigmas: float = 2.0) -> DataFrame:
@@ -40,3 +41,23 @@ def destinations(flows: DataFrame, devices: DataFrame) -> DataFrame:
     whole = pairs.groupBy(DEVICE).agg(F.sum("packets").alias("_all"))
     share = F.when(F.col("_all") != 0, F.col("packets") / F.col("_all"))
     return pairs.join(whole, DEVICE).select(DEVICE, "DstDevice", "flows", "packets", "bytes", share.alias("share"))
+
+
+def new_contacts(flows: DataFrame, sigmas: float = 2.0) -> DataFrame:
+    """``(SrcDevice, day, destinations, new_destinations, mean_new, stddev_new)``: devices that
+    reach far more destinations for the first time than the others do on that day.
+
+    A destination is new to a device on the earliest day with a flow to it. The
+    first day of all is left out, since every contact is new then. Repeated flows
+    change nothing.
+    """
+    day = F.floor(F.col("Time") / 86_400).cast("int").alias("day")
+    pairs = flows.where(F.col(DEVICE).isNotNull() & F.col("DstDevice").isNotNull() & F.col("Time").isNotNull()).groupBy(DEVICE, "DstDevice").agg(F.collect_set(day).alias("days"))
+    known = pairs.select(DEVICE, F.array_min("days").alias("_first"), F.explode("days").alias("day")).groupBy(DEVICE, "day")
+    known = cut_lineage(known.agg(F.count("*").alias("destinations"), F.count_if(F.col("day") == F.col("_first")).alias("new_destinations")), "contacts")
+    new = F.col("new_destinations")
+    days = known.groupBy("day").agg(F.avg(new).alias("mean_new"), F.stddev_pop(new).alias("stddev_new"), (F.min(new) < F.max(new)).alias("_differ"))
+    # An INT of seconds spans fewer than 50,000 days.
+    judged = known.join(F.broadcast(days), "day").join(F.broadcast(known.agg(F.min("day").alias("_start"))), F.col("day") > F.col("_start"))
+    above = new > F.col("mean_new") + F.lit(float(sigmas)) * F.col("stddev_new")
+    return judged.where(F.col("_differ") & above).select(DEVICE, "day", "destinations", "new_destinations", "mean_new", "stddev_new")

@@ -15,7 +15,7 @@ from flowscope.operators.ordinal import number_blocks, with_ordinal
 from flowscope.operators.totals import device_totals
 from flowscope.schema import FLOW_COLUMNS
 from flowscope.sources import read_netflow
-from flowscope.sources.csv_flows import parse_lines, read_flow_csv, read_flow_csv_in_file_order
+from flowscope.sources.csv_flows import is_blank, parse_lines, read_flow_csv_in_file_order, read_lines_in_file_order
 from flowscope.sources.sinks import read_report, write_report, write_table
 
 # Settings of the static report: share, k, sigmas and the row cap.
@@ -50,7 +50,7 @@ def lines_report(lines: DataFrame, share: float = STATIC_SHARE, k: int = STATIC_
 
     Blank lines give no row; counting the others reads only the line column.
     """
-    count = lines.where(F.col("line") != "").count()
+    count = lines.where(~is_blank(F.col("line"))).count()
     flows = first_rows(parse_lines(lines), "line_no", cap, count)
     return static_answers(flows, share, k, sigmas)
 
@@ -84,6 +84,6 @@ def load_csv_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_csv_flows_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Read headerless CSV flow files and write them as a typed flow table."""
-    write_table(read_flow_csv(spark, input_path), output_path)
+    """Read headerless CSV flow files and write them as a typed flow table, each row with its ``line_no``."""
+    write_table(load_csv_lines(read_lines_in_file_order(spark, input_path)), output_path)
     return spark.read.parquet(output_path)

@@ -83,6 +83,17 @@ known AS (
   FROM days WHERE TotalPackets IS NOT NULL)
 SELECT * FROM known WHERE TotalPackets > mean_packets + 2 * stddev_packets"""
 
+NEW_CONTACT_ALERTS_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT SrcDevice, DstDevice, CAST(floor("Time" / 86400) AS INTEGER) AS day
+  FROM netflow WHERE SrcDevice IS NOT NULL AND DstDevice IS NOT NULL),
+marked AS (SELECT *, day = min(day) OVER (PARTITION BY SrcDevice, DstDevice) AS new FROM pairs),
+days AS (SELECT SrcDevice, day, count(*) AS destinations, count_if(new) AS new_destinations FROM marked GROUP BY SrcDevice, day),
+known AS (
+  SELECT *, avg(new_destinations) OVER (PARTITION BY day) AS mean_new, stddev_pop(new_destinations) OVER (PARTITION BY day) AS stddev_new,
+    min(day) OVER () AS start FROM days)
+SELECT * EXCLUDE (start) FROM known WHERE day > start AND stddev_new > 0 AND new_destinations > mean_new + 2 * stddev_new"""
+
 # CSV lines typed by the strict rule: `-?[0-9]+` within INT, empty text null.
 _CSV_INT = "CASE WHEN regexp_full_match(coalesce(p[{i}], ''), '-?[0-9]+') AND TRY_CAST(p[{i}] AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(p[{i}] AS INTEGER) END"
 _CSV_STR = "nullif(p[{i}], '')"
@@ -94,7 +105,7 @@ SELECT line_no,
   {_CSV_INT.format(i=5)} AS Protocol, {_CSV_STR.format(i=6)} AS SrcPort, {_CSV_STR.format(i=7)} AS DstPort,
   {_CSV_INT.format(i=8)} AS SrcPackets, {_CSV_INT.format(i=9)} AS DstPackets,
   {_CSV_INT.format(i=10)} AS SrcBytes, {_CSV_INT.format(i=11)} AS DstBytes
-FROM (SELECT line_no, string_split(line, ',') AS p FROM flow_lines WHERE line <> '')"""
+FROM (SELECT line_no, string_split(line, ',') AS p FROM flow_lines WHERE regexp_matches(line, '[^\\x00-\\x20]'))"""
 
 STATIC_REPORT_SQL = report_sql(
     f"SELECT * FROM ({LOAD_CSV_FLOWS_SQL}) ORDER BY line_no LIMIT 25000000", 0.1, 3, 20.0, False

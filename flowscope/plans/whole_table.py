@@ -101,3 +101,8 @@ def flagged_device_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 def device_day_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which a device's packets were over two deviations above its own mean day."""
     return history.device_day_outliers(netflow(spark, folder))
+
+
+def new_contact_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices that reach far more new destinations on a day than the others: a sign of a scan."""
+    return history.new_contacts(netflow(spark, folder))

@@ -90,3 +90,13 @@ SELECT seq, m,
   CAST(v[6] AS INTEGER) AS SrcBytes, CAST(v[7] AS INTEGER) AS DstBytes
 FROM positioned WHERE m % 2 = 0 AND reason = 'ok'"""
 )
+
+FEED_HEALTH_REPORT_SQL = (
+    _CLASSIFIED
+    + """
+, timed AS (SELECT seq, value, CASE WHEN reason = 'ok' THEN CAST(v[1] AS BIGINT) END AS t FROM classified)
+, clocked AS (SELECT *, max(t) OVER (ORDER BY seq) AS clock, row_number() OVER (PARTITION BY value ORDER BY seq) > 1 AS again FROM timed)
+SELECT CAST(floor(clock / 3600) AS INTEGER) AS hour, count(*) AS messages, count(*) - count(t) AS rejected, count_if(again) AS repeated,
+  count_if(clock - t > 3600) AS late, quantile_disc(clock - t, 0.99) AS p99_delay, max(clock - t) AS max_delay
+FROM clocked GROUP BY hour"""
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from flowscope.plans import static, static_sql
-from flowscope.sources.csv_flows import parse_lines
+from flowscope.sources.csv_flows import parse_lines, read_flow_csv
 from tests.conftest import assert_same_rows, duck_rows
 
 # Made-up CSV lines for the test, one per parsing edge case.
@@ -20,6 +20,7 @@ LINES = [
     (8, ""),
     (9, "1,1,a,d,6,p,q,+5,٣,1,1"),
     (10, "-0007,1, a ,d,6,p,q,5,7,1,1"),
+    (11, " \t "),
 ]
 
 
@@ -30,7 +31,7 @@ def parsed(spark):
 
 
 def test_blank_lines_give_no_row(parsed):
-    assert 8 not in parsed and len(parsed) == 9
+    assert not {8, 11} & set(parsed) and len(parsed) == 9
 
 
 def test_bad_fields_become_null(parsed):
@@ -50,6 +51,17 @@ def test_lines_match_sql(spark, small):
     assert_same_rows(static.load_csv_lines(lines).collect(), duck_rows(small, static_sql.LOAD_CSV_FLOWS_SQL))
 
 
+def test_files_and_tables_give_the_same_rows(spark, tmp_path):
+    # Two files of one line each follow; files sort by name.
+    for name, lines in (("a", [x for _, x in LINES]), ("b", ["2,2,z,d,6,p,q,5,7,1,1"])):
+        (tmp_path / f"{name}.csv").write_text("".join(f"{x}\n" for x in lines), encoding="utf-8")
+    got = static.load_csv_flows_job(spark, str(tmp_path / "*.csv"), str(tmp_path / "out"))
+    table = spark.createDataFrame([*LINES, (12, "2,2,z,d,6,p,q,5,7,1,1")], "line_no bigint, line string")
+    want = static.load_csv_lines(table).collect()
+    assert_same_rows(got.collect(), want)
+    assert_same_rows(read_flow_csv(spark, str(tmp_path / "*.csv")).collect(), [r[1:] for r in want])
+
+
 def test_cap_keeps_first_rows_in_line_order(spark, small):
     lines = spark.read.parquet(f"{small}/flow_lines.parquet")
     capped = static.first_rows(static.load_csv_lines(lines), "line_no", 250)

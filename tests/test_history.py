@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from flowscope.operators.history import destinations, device_day_outliers
+from collections import defaultdict
+from random import Random
+
+from flowscope.operators.health import feed_health
+from flowscope.operators.history import destinations, device_day_outliers, new_contacts
 from flowscope.plans import static_sql as ss
 from flowscope.plans import whole_table
 from flowscope.plans.archive import archive_flows, flow_archive, read_history
 from flowscope.plans.archive_sql import FLOW_ARCHIVE_SQL
+from flowscope.plans.feed import feed_health_report
 from flowscope.schema import FLOW
+from flowscope.sources.feed_sql import FEED_HEALTH_REPORT_SQL
 from tests.conftest import assert_same_rows, duck_rows
 
 DAY = 86_400
@@ -53,7 +59,38 @@ def test_destinations_of_a_device_add_up(spark):
     assert_same_rows(destinations(spark.createDataFrame(rows, FLOW), devices).collect(), want)
 
 
+def test_only_sudden_new_contacts_are_told(spark):
+    rows = [flow(d * DAY, f"dev{i}", f"server{d % 2}") for d in range(4) for i in range(9)]  # all they ever reach within two days
+    rows += [flow(2 * DAY + k, "dev3", f"host{k}") for k in range(20)] * 2 + [flow(3 * DAY, "dev3", f"host{k}") for k in range(20)]
+    rows += [flow(k, "dev4", f"early{k}") for k in range(50)] + [flow(2 * DAY, None), flow(2 * DAY, "dev5", None)]
+    found = new_contacts(spark.createDataFrame(rows, FLOW)).collect()
+    assert [tuple(r)[:4] for r in found] == [("dev3", 2, 21, 20)]
+    assert abs(found[0]["mean_new"] - 20 / 9) < 1e-9
+
+
+def test_health_of_a_feed_by_its_clock(spark):
+    # Made-up feed: seconds of each message, None for a malformed one.
+    draw = Random(6)
+    times = [None, None, *(None if draw.random() < 0.2 else 40 * i - draw.choice([0, 0, 5, 4000, 9000]) for i in range(500))]
+    texts = [f"#{t},1,a,d,6,p,q,5,7,1,{draw.randrange(2)}" if t is not None else draw.choice(["#x", "y"]) for t in times]
+    feed = spark.createDataFrame([(i * 10, x) for i, x in enumerate(texts)], "seq bigint, value string")
+    clock, hours, seen = None, defaultdict(list), set()
+    for t, x in zip(times, texts):
+        clock = t if clock is None else max(clock, t or clock)
+        hours[None if clock is None else clock // 3600].append((t is None, x in seen, None if t is None else clock - t))
+        seen.add(x)
+    want = []
+    for hour, found in hours.items():
+        delays = sorted(d for _, _, d in found if d is not None)
+        top = next((d for i, d in enumerate(delays, 1) if i >= 0.99 * len(delays)), None)
+        want.append((hour, len(found), sum(f[0] for f in found), sum(f[1] for f in found), sum(d > 3600 for d in delays), top, max(delays, default=None)))
+    assert_same_rows(feed_health(feed, block=16).collect(), want)
+    assert feed_health(feed.limit(0)).collect() == []
+
+
 def test_against_sql(spark, small):
     assert_same_rows(flow_archive(spark, small).collect(), duck_rows(small, FLOW_ARCHIVE_SQL))
     assert_same_rows(whole_table.flagged_device_breakdown(spark, small).collect(), duck_rows(small, ss.FLAGGED_DEVICE_BREAKDOWN_SQL))
     assert_same_rows(whole_table.device_day_outliers(spark, small).collect(), duck_rows(small, ss.DEVICE_DAY_OUTLIERS_SQL))
+    assert_same_rows(whole_table.new_contact_alerts(spark, small).collect(), duck_rows(small, ss.NEW_CONTACT_ALERTS_SQL))
+    assert_same_rows(feed_health_report(spark, small).collect(), duck_rows(small, FEED_HEALTH_REPORT_SQL))
