@@ -42,9 +42,10 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies, once."""
+    """Keep the document with the smallest id of each group of near-copies, once. Of
+    rows with one id only equal texts are dropped; those without an id all stay."""
     left = _without(docs, near_duplicates(docs, n=5, percent=80).where("NOT kept"))
-    return left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(left.where("doc_id IS NULL"))
+    return left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).union(left.where("doc_id IS NULL"))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
