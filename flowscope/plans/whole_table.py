@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.operators import answers, history
+from flowscope.operators.bandwidth import peak_bandwidth
+from flowscope.operators.spread import trace_spread
 from flowscope.operators.totals import byte_totals
 from flowscope.operators.totals import device_totals as _device_totals
 from flowscope.operators.totals import traffic_stats as _traffic_stats
@@ -106,3 +108,13 @@ def device_day_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def new_contact_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Devices that reach far more new destinations on a day than the others: a sign of a scan."""
     return history.new_contacts(netflow(spark, folder))
+
+
+def device_peak_bandwidth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's busiest five minutes, and the 95th percentile by which links are sized."""
+    return peak_bandwidth(netflow(spark, folder))
+
+
+def spread_trace(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Where a break-in on each of the ``k`` busiest devices could have spread, and how soon."""
+    return trace_spread(netflow(spark, folder), top_k(spark, folder, k))
