@@ -2,11 +2,12 @@
 
 A passage is a run of whole lines. Each shortest run of at least ``least_words``
 words is a window, and its smallest line hash is its fingerprint: wherever two
-texts share a run that long, they share a window and so a fingerprint. Windows
-whose fingerprint stands in one place only are dropped at once. The others are
-matched on all their lines with the earliest place that has them. Windows reach
-from each line forwards and from each line backwards, so the matched ones
-together cover a shared run to both of its ends.
+texts share a run that long, they share a window and so a fingerprint. A
+fingerprint is stored once for all windows around it that select it, and one
+that stands in a single place is dropped at once. From every place of the others
+the match is extended over the lines before and after until it is long enough,
+and the runs found are compared with the earliest place that has them. Together
+the matched ones cover a shared run to both of its ends.
 """
 
 from __future__ import annotations
@@ -20,31 +21,71 @@ from pyspark.sql import functions as F
 
 from flowscope.session import cut_lineage
 
-WINDOW = "doc_id long, text_hash long, first int, last int, chosen int, fingerprint long, content long"
-
-
-def line_windows(text: str, least_words: int) -> list[tuple[int, int, int, int, int]]:
-    """(first line, last line, line of the smallest hash, that hash, hash of all
-    lines) for the shortest runs of at least ``least_words`` words that start
-    or end at each line. Lines without words don't count."""
-    found = [(i, line.strip(), len(line.split())) for i, line in enumerate(text.split("\n"))]
-    found = [x for x in found if x[2]]
-    hashes = [xxhash.xxh3_64_intdigest(line) - (1 << 63) for _, line, _ in found]
-    spans, low, words = set(), 0, 0
-    for high, (_, _, n) in enumerate(found):
-        words += n
-        while words >= least_words:  # each start's shortest run ends at the first line that fills it
-            spans.add((low, high))
-            words -= found[low][2]
+FINGERPRINT = {"fingerprint": pa.int64(), "line": pa.int32(), "place": pa.int32(), "lines": pa.list_(pa.int32()), "words": pa.list_(pa.int32()), "hashes": pa.list_(pa.int64())}
+RUN = {"first": pa.int32(), "last": pa.int32(), "content": pa.int64()}
+SOURCE = {"doc_id": pa.int64(), "text_hash": pa.int64()}
+SOURCE_COLUMNS = "doc_id long, text_hash long"
+
+
+def shortest_runs(words: list[int], least_words: int) -> list[tuple[int, int]]:
+    """(first, last) of the shortest runs of at least ``least_words`` words that
+    start or end at each line, by the number of words of each line."""
+    runs, low, total = set(), 0, 0
+    for high, n in enumerate(words):
+        total += n
+        while total >= least_words:  # each start's shortest run ends at the first line that fills it
+            runs.add((low, high))
+            total -= words[low]
             low += 1
-        if low and words + found[low - 1][2] >= least_words:
-            spans.add((low - 1, high))
-    out = []
-    for a, b in sorted(spans):
-        part = hashes[a : b + 1]
-        least = min(part)
-        out.append((found[a][0], found[b][0], found[a + part.index(least)][0], least, xxhash.xxh3_64_intdigest(repr(part)) - (1 << 63)))
-    return out
+        if low and total + words[low - 1] >= least_words:
+            runs.add((low - 1, high))
+    return sorted(runs)
+
+
+def selected(hashes: list[int], low: int, high: int) -> int:
+    """The place of the window's smallest hash, the first of equal ones."""
+    return min(range(low, high + 1), key=hashes.__getitem__)
+
+
+def fingerprints(text: str, least_words: int) -> list[tuple[int, int, int, list[int], list[int], list[int]]]:
+    """The window minima of a text: hash, line, and its place among the lines of all
+    windows that select it, given by number, words and hash. Lines without words
+    don't count."""
+    found = [(i, len(line.split()), xxhash.xxh3_64_intdigest(line.strip()) - (1 << 63)) for i, line in enumerate(text.split("\n")) if line.strip()]
+    if not found:
+        return []
+    lines, words, hashes = map(list, zip(*found))
+    reach: dict[int, tuple[int, int]] = {}
+    for low, high in shortest_runs(words, least_words):
+        least = selected(hashes, low, high)
+        a, b = reach.get(least, (low, high))
+        reach[least] = min(a, low), max(b, high)
+    return [(hashes[i], lines[i], i - a, lines[a : b + 1], words[a : b + 1], hashes[a : b + 1]) for i, (a, b) in reach.items()]
+
+
+def extended(place: int, lines: list[int], words: list[int], hashes: list[int], least_words: int) -> list[tuple[int, int, int]]:
+    """(first line, last line, hash of all lines) for the runs around a fingerprint that
+    select it, each extended before and after it until it has ``least_words`` words."""
+    runs = [(low, high) for low, high in shortest_runs(words, least_words) if low <= place <= high and selected(hashes, low, high) == place]
+    return [(lines[low], lines[high], xxhash.xxh3_64_intdigest(repr(hashes[low : high + 1])) - (1 << 63)) for low, high in runs]
+
+
+def _batch(rows: list[tuple], columns: dict[str, pa.DataType]) -> pa.RecordBatch:
+    values = zip(*rows) if rows else [[]] * len(columns)
+    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, columns.values(), strict=True)], names=[*columns])
+
+
+def _repeated(rows: DataFrame, key: str, place: list[str], heavy: int = 1000) -> DataFrame:
+    """``rows`` whose ``key`` stands in several places, with the ``earliest`` of them.
+
+    Keys with over a ``heavy``-th of all rows are fewer than ``heavy``, so they are
+    sent to the rows; only rows of the other keys are brought together by key.
+    """
+    places = rows.groupBy(key).agg(F.min(F.struct(*place)).alias("earliest"), F.max(F.struct(*place)).alias("_latest"), F.count("*").alias("_rows"))
+    places = cut_lineage(places.where("earliest <> _latest").select(key, "earliest", "_rows"), "places")
+    often = F.col("_rows") > rows.count() / heavy
+    hot, others = F.broadcast(places.where(often).drop("_rows")), places.where(~often).drop("_rows")
+    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(others, key))
 
 
 def remove_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -59,23 +100,25 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFram
     column of ``docs`` named removed_lines is replaced.
     """
 
-    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-        names = [c.split()[0] for c in WINDOW.split(", ")]
+    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, hashes = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            rows = [(i, h, *w) for i, h, t in zip(ids, hashes, batch.column(2), strict=True) for w in line_windows(t.as_py(), least_words)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, types, strict=True)], names=names)
+            yield _batch([(i, h, *f) for i, h, t in zip(ids, hashes, batch.column(2), strict=True) for f in fingerprints(t.as_py(), least_words)], SOURCE | FINGERPRINT)
+
+    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = zip(*(column.to_pylist() for column in batch.columns), strict=True)
+            yield _batch([(i, h, *run) for i, h, *around in places for run in extended(*around, least_words)], SOURCE | RUN)
 
     doc_id, text_hash = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    found = cut_lineage(docs.where("text IS NOT NULL").select(doc_id, text_hash, "text").mapInArrow(windows, WINDOW), "windows")
-    place = F.struct("doc_id", "text_hash", "chosen")
-    common = found.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("fingerprint")
-    candidates = cut_lineage(found.join(common, "fingerprint"), "candidates")
-    place = F.struct("doc_id", "text_hash", "first", "last")
-    earliest = candidates.groupBy("content").agg(F.min(place).alias("from"), F.max(place).alias("to")).where("from <> to").select("content", "from")
-    elsewhere = ~(F.col("doc_id").eqNullSafe(F.col("from.doc_id")) & (F.col("text_hash") == F.col("from.text_hash")))
-    later = candidates.join(earliest, "content").where(elsewhere | (F.col("first") > F.col("from.last")))
+    texts = docs.where("text IS NOT NULL").select(doc_id, text_hash, "text")
+    found = texts.mapInArrow(select, f"{SOURCE_COLUMNS}, fingerprint long, line int, place int, lines array<int>, words array<int>, hashes array<long>")
+    shared = _repeated(cut_lineage(found, "fingerprints"), "fingerprint", ["doc_id", "text_hash", "line"])
+    around = shared.select("doc_id", "text_hash", "place", "lines", "words", "hashes")
+    matches = cut_lineage(around.mapInArrow(extend, f"{SOURCE_COLUMNS}, first int, last int, content long"), "matches")
+    repeated = _repeated(matches, "content", ["doc_id", "text_hash", "first", "last"])
+    elsewhere = ~(F.col("doc_id").eqNullSafe(F.col("earliest.doc_id")) & (F.col("text_hash") == F.col("earliest.text_hash")))
+    later = repeated.where(elsewhere | (F.col("first") > F.col("earliest.last")))
     runs = later.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("cut"))
 
     kept_columns = [c for c in docs.columns if c != "removed_lines"]

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from flowscope.llm.line_dedup import remove_repeated_passages
+from flowscope.llm.line_dedup import _repeated, fingerprints, remove_repeated_passages, shortest_runs
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -59,3 +59,22 @@ def test_odd_rows(make_docs):
     assert [text[i] for i in range(len(ODD_TEXTS))] == ODD_TEXTS
     assert (text[None], text[50], text[51], text[52], text[53]) == (f"first\n{long_line}", "", "new\n\ntail", "", "end")
     assert remove_repeated_passages(make_docs([])).collect() == []
+
+
+def test_windows_share_fingerprints():
+    pick = random.Random(3)
+    lines = [" ".join(f"w{pick.randrange(900)}" for _ in range(pick.randint(3, 12))) for _ in range(400)]
+    found = fingerprints("\n".join(lines), 50)
+    assert len(found) < len(shortest_runs([len(x.split()) for x in lines], 50)) / 2
+    passage = {f[0] for f in fingerprints("\n".join(lines[100:120]), 50)}
+    assert passage and passage <= {f[0] for f in found}
+    assert fingerprints("", 50) == fingerprints(" \n\t", 1) == []
+
+
+def test_frequent_keys_find_their_earliest_place_too(spark):
+    rows = [(i, 0 if i % 3 else i // 6) for i in range(3000)] + [(i, None) for i in range(9)]
+    got = _repeated(spark.createDataFrame(rows, "at int, key int"), "key", ["at"], heavy=10).collect()
+    places = {}
+    for at, key in rows:
+        places.setdefault(key, []).append(at)
+    assert sorted((r["at"], r["key"], r["earliest"]["at"]) for r in got) == sorted((at, k, min(places[k])) for at, k in rows if k is not None and len(places[k]) > 1)
