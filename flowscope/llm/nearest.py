@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Most vectors, and most queries, that one task compares at a time.
+#: About how many vectors, and how many queries, one task compares at a time.
 BLOCK = 4096
 
 
@@ -146,13 +146,15 @@ def _nearest_of_one_dimension(rows: DataFrame, is_query: Column, k: int, **setti
             if sizes is None:
                 yield pa.RecordBatch.from_pydict({"bucket": pa.array(place.ravel())})
                 return
-            blocks = np.array([[-(-sizes[b] // BLOCK) for b in row] for row in place.tolist()])
-            at = [(place.ravel(), (np.abs(ids * 2654435761) // 65536 % blocks).ravel(), np.tile(np.arange(len(x)), len(place)), False)]
+            blocks, drawn = np.array([[-(-sizes[b] // BLOCK) for b in row] for row in place.tolist()]), np.abs(ids * 2654435761) // 65536
+            # Each block of vectors meets each block of queries in a group of its own.
+            at = [(place.ravel(), (drawn % blocks * query_blocks + q).ravel(), np.tile(np.arange(len(x)), len(place)), False) for q in range(query_blocks)]
             for table, i, buckets in tables.probes(x[asks]):
                 found = [(b, s) for b in (buckets + (table << 40)).tolist() for s in range(-(-sizes.get(b, 0) // BLOCK))]
                 if found:
                     b, s = np.array(found).T
-                    at.append((b, s, np.full(len(b), np.flatnonzero(asks)[i]), True))
+                    i = np.flatnonzero(asks)[i]
+                    at.append((b, s * query_blocks + drawn[i] % query_blocks, np.full(len(b), i), True))
             for bucket, block, i, query in at:
                 flat = pa.ListArray.from_arrays(np.arange(len(i) + 1, dtype=np.int32) * dimension, pa.array(x[i].ravel()))
                 yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(block.astype(np.int32)), pa.array(ids[i]), flat, pa.array(np.full(len(i), query))], names=[c.split()[0] for c in schema.split(", ")])
@@ -160,6 +162,7 @@ def _nearest_of_one_dimension(rows: DataFrame, is_query: Column, k: int, **setti
         return rows
 
     marked = rows.select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("asks"))
+    query_blocks = max(1, -(-marked.where("asks").count() // BLOCK))
     # At most (2 * reach) ** projections buckets in each table, however many vectors there are.
     sizes = {r["bucket"]: r["count"] for r in marked.mapInArrow(deal(None), "bucket long").groupBy("bucket").count().collect()}
 

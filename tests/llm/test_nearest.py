@@ -32,7 +32,7 @@ def search(spark, rows, k):
 
 
 def test_recall_on_clustered_and_on_random_vectors(spark, monkeypatch):
-    monkeypatch.setattr(nn, "BLOCK", 150)
+    monkeypatch.setattr(nn, "BLOCK", 25)
     draw = np.random.Generator(np.random.PCG64(2))
     centres = draw.normal(size=(30, 24))
     for x in (centres[draw.integers(0, 30, 1200)] + 0.3 * draw.normal(size=(1200, 24)), draw.normal(size=(1200, 24)) * draw.uniform(0.5, 2, (1200, 1))):
@@ -58,3 +58,12 @@ def test_each_dimension_is_searched_on_its_own(spark):
     got, want = search(spark, short + long + one, 3), all_pairs(short, 3) | all_pairs(long, 3)
     assert set(got) == set(want) == {0, 20, 40, 60, 80, 100}
     assert np.mean([len({i for i, _ in got[q]} & {i for i, _ in want[q]}) / len(want[q]) for q in want]) >= 0.9
+
+
+def test_extra_columns_change_nothing(spark):
+    draw = np.random.Generator(np.random.PCG64(5))
+    rows = [(i, draw.normal(size=4).tolist()) for i in range(60)]
+    plain = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    extra = plain.select("*", *(F.lit("an extra column").alias(c) for c in ("asks", "query", "query_id", "rank", "score", "bucket", "block")))
+    asked = F.col("vec_id") % 20 == 0
+    assert sorted(nn.nearest(extra, asked, 5).collect()) == sorted(nn.nearest(plain, asked, 5).collect()) != []

@@ -42,3 +42,12 @@ def test_one_more_shard_takes_records_only_into_itself(spark):
 
 def test_no_records(spark, make_docs):
     assert written(spark, make_docs([]), 3) == []
+
+
+def test_extra_columns_are_no_trouble(spark, make_docs):
+    docs = make_docs([(i, f"text {i}") for i in range(50)])
+    extra = docs.select("*", *(F.lit("an extra column").alias(c) for c in ("shard", "slot", "bucket", "size")))
+    path = tempfile.mkdtemp(prefix="run-") + "/shards"
+    write_shards(extra, path, 3)
+    got = read_shards(spark, path, DOCS, F.col("doc_id"), F.col("text")).collect()
+    assert sorted(map(tuple, got)) == sorted(tuple(r)[:4] for r in written(spark, docs, 3))
