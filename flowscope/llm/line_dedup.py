@@ -70,6 +70,11 @@ def extended(place: int, lines: list[int], words: list[int], hashes: list[int],
     return [(lines[low], lines[high], xxhash.xxh3_64_intdigest(repr(hashes[low : high + 1])) - (1 << 63)) for low, high in runs]
 
 
+def _slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, so that a worker holds few rows as Python objects."""
+    return (batch.slice(low, rows) for batch in batches for low in range(0, batch.num_rows, rows))
+
+
 def _batch(rows: list[tuple], columns: dict[str, pa.DataType]) -> pa.RecordBatch:
     values = zip(*rows) if rows else [[]] * len(columns)
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, columns.values(), strict=True)], names=[*columns])
@@ -101,12 +106,12 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFram
     """
 
     def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             ids, hashes = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             yield _batch([(i, h, *f) for i, h, t in zip(ids, hashes, batch.column(2), strict=True) for f in fingerprints(t.as_py(), least_words)], SOURCE | FINGERPRINT)
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             places = zip(*(column.to_pylist() for column in batch.columns), strict=True)
             yield _batch([(i, h, *run) for i, h, *around in places for run in extended(*around, least_words)], SOURCE | RUN)
 
