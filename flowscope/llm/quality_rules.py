@@ -60,11 +60,13 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return df.select("doc_id", "words", *(c.cast("long").alias(name) for c, name in zip(counts, COUNTS, strict=True)))
 
 
-def split_trusted(trusted: DataFrame, most: int) -> DataFrame:
-    """doc_id of at most ``most`` trusted documents, those with the lowest hashes,
-    and whether each is held back from fitting, as one in five is."""
+def split_trusted(trusted: DataFrame, most: int | None = None) -> DataFrame:
+    """doc_id of every trusted document, and whether it is held back from fitting, as
+    one in five is. With ``most``, only so many, those with the lowest hashes."""
     chosen = trusted.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct()
-    return chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(5)) == 0)
+    if most is not None:
+        chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return chosen.withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(5)) == 0)
 
 
 def gram_weights(docs: DataFrame, fitted: DataFrame, n: int, buckets: int, mixed: float = 0.1) -> DataFrame:
@@ -74,7 +76,7 @@ def gram_weights(docs: DataFrame, fitted: DataFrame, n: int, buckets: int, mixed
     ``mixed`` parts of the corpus, so the lowest weight is log(``mixed``)
     however many words the fitted documents have.
     """
-    marked = _with_words(docs).join(F.broadcast(fitted.select("doc_id", F.lit(1).alias("target"))), "doc_id", "left")
+    marked = _with_words(docs).join(fitted.select("doc_id", F.lit(1).alias("target")), "doc_id", "left")
     grams = marked.select("target", F.explode(_grams(F.col("words"), n)).alias("gram")).groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
     counts = cut_lineage(grams.agg(F.count("*").alias("corpus"), F.count("target").alias("target")), "grams")
     total = counts.agg(F.sum("corpus").alias("all_corpus"), F.sum("target").alias("all_target"))
@@ -83,7 +85,7 @@ def gram_weights(docs: DataFrame, fitted: DataFrame, n: int, buckets: int, mixed
     return counts.join(F.broadcast(total)).select("bucket", F.log((1 - mixed) * target / share + mixed).alias("weight"))
 
 
-def apply_quality_rules(docs: DataFrame, trusted: DataFrame, n: int = 1, buckets: int = 1 << 16, deviations: float = 3.0, trusted_docs: int = 1 << 16) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, trusted: DataFrame, n: int = 1, buckets: int = 1 << 16, deviations: float = 3.0, trusted_docs: int | None = None) -> DataFrame:
     """Judge every row of ``docs`` (doc_id, text): its counts, base_failed,
     log_ratio and kept.
 
@@ -92,15 +94,16 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, n: int = 1, buckets
     most ``deviations`` standard deviations below the mean of the trusted
     documents held back from fitting. With fewer than two of these, all are kept.
     A text without n-grams has ratio 0; repeated rows are judged each on its own.
+    All trusted documents count, unless ``trusted_docs`` sets a limit.
     """
-    chosen = cut_lineage(split_trusted(trusted, trusted_docs), "trusted")  # at most trusted_docs rows
+    chosen = cut_lineage(split_trusted(trusted, trusted_docs), "trusted")
     weights = gram_weights(docs, chosen.where("NOT held"), n, buckets)
     grams = text_counts(docs).withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", *COUNTS, F.explode_outer(_grams(F.col("words"), n)).alias("gram"))
     scored = grams.withColumn("bucket", F.pmod("gram", F.lit(buckets))).join(F.broadcast(weights), "bucket", "left")  # one row for each bucket
     judged = scored.groupBy("row", "doc_id", *COUNTS).agg(F.coalesce(F.avg("weight"), F.lit(0.0)).alias("log_ratio"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = cut_lineage(judged.drop("row").withColumn("base_failed", failed), "judged")
-    held = judged.where("NOT base_failed").join(F.broadcast(chosen.where("held")), "doc_id", "left_semi")
+    held = judged.where("NOT base_failed").join(chosen.where("held"), "doc_id", "left_semi")
     least = held.agg((F.avg("log_ratio") - deviations * F.stddev("log_ratio")).alias("least"))
     passed = F.col("least").isNull() | (F.col("log_ratio") >= F.col("least") - 1e-9)  # equal texts may differ in the last digits
     return judged.join(F.broadcast(least)).withColumn("kept", ~F.col("base_failed") & passed).drop("least")

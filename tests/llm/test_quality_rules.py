@@ -83,3 +83,10 @@ def test_scores_match_ratios_of_plain_word_counts(spark, make_docs):
     assert {i: r["log_ratio"] for i, r in got.items()} == pytest.approx(ratio)
     assert {i: r["kept"] for i, r in got.items()} == {i: not failed[i] and ratio[i] >= least for i in texts}
     assert not got[150]["kept"] and not got[150]["base_failed"]
+
+
+def test_every_trusted_document_counts(spark):
+    """More of them than any one task or table limit would take."""
+    split = split_trusted(spark.range(70_000).withColumnRenamed("id", "doc_id"))
+    assert split.count() == 70_000
+    assert 0.19 < split.where("held").count() / 70_000 < 0.21
