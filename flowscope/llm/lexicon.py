@@ -174,11 +174,13 @@ class Lexicon:
         return [None if p < 0 else bytes(self.ids[a:b]) for p, a, b in zip(found.tolist(), ends[found].tolist(), ends[found + 1].tolist(), strict=True)]
 
 
-def frequent_words(docs: DataFrame, size: int, sample: int) -> list[str]:
-    """The ``size`` most frequent blank-separated words, in lower case, of about
-    ``sample`` documents, those with the lowest hashes of doc_id."""
-    share = min(1.0, sample / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+def frequent_words(docs: DataFrame, size: int, sample: int | None = None) -> list[str]:
+    """The ``size`` most frequent blank-separated words of all documents, in lower case.
+    With ``sample``, of about so many documents, those with the lowest hashes of doc_id."""
+    drawn = docs
+    if sample is not None:
+        share = min(1.0, sample / max(1, docs.count()))
+        drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
     word = F.explode(F.split(F.lower("text"), r"[\t-\r ]+")).alias("word")
     top = drawn.select(word).where("word <> ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
     return [r["word"] for r in top.collect()]
@@ -195,12 +197,12 @@ def _lexicon(name: str) -> Lexicon:
     return Lexicon(np.memmap(SparkFiles.get(name), dtype="<u4", mode="r"))
 
 
-def encode(docs: DataFrame, tokenizer_file: str, decoded: bool = False, lexicon_words: int = 1 << 16, sample: int = 5000, remember: int = 300_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, decoded: bool = False, lexicon_words: int = 1 << 16, sample: int | None = None, remember: int = 300_000) -> DataFrame:
     """Token ids of each text of ``docs`` (doc_id, text): doc_id, ids array<int>,
     and, if asked for, ``decoded``, the text that the ids stand for.
 
-    The lexicon holds at most ``lexicon_words`` words, frequent ones of a sample
-    of the corpus. The driver compiles it and Spark sends it to every executor,
+    The lexicon holds at most ``lexicon_words`` words, the most frequent ones of the
+    corpus, or of about ``sample`` documents if that is set. The driver compiles it and Spark sends it to every executor,
     new ones included. ``remember`` bounds the merged words that a worker keeps.
     None of these changes the ids. A null or empty text, or one of blanks, has
     no ids; repeated rows are encoded each on its own.
