@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.operators.answers import ranking
-from flowscope.schema import PACKETS
+from flowscope.schema import DEVICE, PACKETS
+from flowscope.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -60,18 +61,25 @@ def answering(totals: DataFrame, settings: Settings, by: Sequence[str]) -> DataF
     return known.withColumn("answers", sum(bits[1:], bits[0])).drop("_g", "_n", "_sd", "_same", "_place")
 
 
-def settings_report(totals: DataFrame, settings: Settings, groups: dict[str, int]) -> DataFrame:
+def settings_report(totals: DataFrame, settings: Settings, groups: dict[str, int], by: Sequence[str] = ("kind", "w")) -> DataFrame:
     """How much each setting would report over all ticks of each kind of window.
 
-    ``totals`` has ``(kind, w, SrcDevice, answers)``; ``groups`` names every kind
-    with its number of ticks. Returns ``(kind, query, setting, answers, devices,
-    quiet_ticks)``: answering devices summed over the ticks, distinct ones, and
-    ticks without any.
+    ``totals`` has ``(kind, w, SrcDevice, TotalPackets, answers)``; ``groups`` names
+    every kind with its number of ticks, and ``by`` the columns that tell windows
+    apart. Returns ``(kind, query, setting, answers, devices, quiet_ticks)``:
+    answering devices summed over the ticks, distinct ones, and ticks without any.
+
+    Rows are counted by device and bit pattern before anything is written or sent;
+    the first row of each window also carries ``loud``, the bits of the whole window.
     """
-    spark = totals.sparkSession
-    ever = F.bit_or("answers").alias("answers")
-    counted = [("answers", totals), ("devices", totals.groupBy("kind", "SrcDevice").agg(ever)), ("loud", totals.groupBy("kind", "w").agg(ever))]
-    patterns = [df.groupBy("kind", "answers").agg(F.count("*").alias("n")).withColumn("what", F.lit(what)) for what, df in counted]
+    spark, window = totals.sparkSession, Window.partitionBy(*by)
+    loud = F.when(F.row_number().over(window.orderBy(*ranking())) == 1, F.bit_or("answers").over(window))
+    marked = totals.withColumn("loud", loud).groupBy("kind", DEVICE, "answers", "loud").agg(F.count("*").alias("n"))
+    marked = cut_lineage(marked, "patterns")
+    devices = marked.groupBy("kind", DEVICE).agg(F.bit_or("answers").alias("answers")).withColumn("n", F.lit(1))
+    windows = marked.where("loud IS NOT NULL").select("kind", F.col("loud").alias("answers"), "n")
+    counted = [("answers", marked), ("devices", devices), ("loud", windows)]
+    patterns = [df.groupBy("kind", "answers").agg(F.sum("n").alias("n")).withColumn("what", F.lit(what)) for what, df in counted]
     patterns = patterns[0].unionByName(patterns[1]).unionByName(patterns[2])
     bits = F.array(*(F.lit(bit).cast("bigint") for _, _, bit in settings.all()))
     found = patterns.select("kind", "what", "n", F.explode(F.filter(bits, lambda b: F.col("answers").bitwiseAND(b) != 0)).alias("bit"))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from flowscope.operators import answers, landmark
 from flowscope.operators.alerts import alert_log
-from flowscope.operators.panes import sliding_totals as _sliding_totals
-from flowscope.operators.panes import sliding_totals_by_size, tick_count
+from flowscope.operators.panes import sliding_windows, sliding_windows_by_size, tick_count
 from flowscope.operators.settings import Settings, answering, settings_report
 from flowscope.operators.totals import traffic_stats
 from flowscope.plans.tables import flow_messages
@@ -27,6 +26,8 @@ SLIDE = 10
 SHARE = 0.1
 K = 3
 SIGMAS = 2.0
+# What tells sliding windows apart where they are summed.
+WINDOW = ["block", "w"]
 # What the monitor lets its user choose from.
 SIZES = (100, 300, 500)
 CHOICES = Settings(tuple(i / 10 for i in range(11)), tuple(range(1, 6)), tuple(map(float, range(11))))
@@ -43,22 +44,25 @@ class Monitor:
         self._stats_df = None
 
     # sliding scope
-    def sliding_totals(self) -> DataFrame:
+    def _sliding_windows(self) -> DataFrame:
         if self._sliding_df is not None:
             return self._sliding_df
-        return _sliding_totals(self.flows, self.rows, self.size, self.slide)
+        return sliding_windows(self.flows, self.rows, self.size, self.slide)
+
+    def sliding_totals(self) -> DataFrame:
+        return self._sliding_windows().drop("block")
 
     def sliding_stats(self) -> DataFrame:
-        return traffic_stats(self.sliding_totals(), ["w"])
+        return traffic_stats(self._sliding_windows(), WINDOW).drop("block")
 
     def sliding_heavy_hitters(self, share: float = SHARE) -> DataFrame:
-        return answers.heavy_hitters(self.sliding_totals(), share, ["w"], all_when_zero=True)
+        return answers.heavy_hitters(self._sliding_windows(), share, WINDOW, all_when_zero=True).drop("block")
 
     def sliding_top_k(self, k: int = K) -> DataFrame:
-        return answers.top_k(self.sliding_totals(), k, ["w"])
+        return answers.top_k(self._sliding_windows(), k, WINDOW).drop("block")
 
     def sliding_outliers(self, sigmas: float = SIGMAS) -> DataFrame:
-        return answers.outliers(self.sliding_totals(), sigmas, ["w"], inclusive=True)
+        return answers.outliers(self._sliding_windows(), sigmas, WINDOW, inclusive=True).drop("block")
 
     # cumulative scope
     def log(self) -> tuple[DataFrame, int]:
@@ -101,7 +105,7 @@ class Monitor:
         The window totals and per-tick statistics, each read by several
         answers, are written once first.
         """
-        self._sliding_df = cut_lineage(self.sliding_totals(), "sliding_totals")
+        self._sliding_df = cut_lineage(self._sliding_windows(), "sliding_totals")
         self._stats_df = cut_lineage(self.cumulative_stats(), "tick_stats")
         parts = [
             ("sliding", "heavy_hitters", self.sliding_heavy_hitters(share)),
@@ -127,8 +131,8 @@ class Monitor:
 
 
 def monitor_of(spark: SparkSession, folder: str, size: int = SIZE, slide: int = SLIDE) -> Monitor:
-    flows, rows = accepted_flows(flow_messages(spark, folder))
-    return Monitor(cut_lineage(flows.select("n", "SrcDevice", "SrcPackets", "DstPackets")), rows, size, slide)
+    flows, rows = accepted_flows(flow_messages(spark, folder), columns=[DEVICE, "SrcPackets", "DstPackets"])
+    return Monitor(flows, rows, size, slide)
 
 
 # --- by folder of tables -----------------------------------------------------
@@ -156,9 +160,9 @@ def sliding_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_bandwidth_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """Top 3 devices by bytes of each sliding window."""
-    flows, rows = accepted_flows(flow_messages(spark, folder))
-    totals = _sliding_totals(flows, rows, SIZE, SLIDE, "SrcBytes", "DstBytes", BYTES)
-    return answers.top_k(totals, K, ["w"], BYTES)
+    flows, rows = accepted_flows(flow_messages(spark, folder), columns=[DEVICE, "SrcBytes", "DstBytes"])
+    totals = sliding_windows(flows, rows, SIZE, SLIDE, "SrcBytes", "DstBytes", BYTES)
+    return answers.top_k(totals, K, WINDOW, BYTES).drop("block")
 
 
 def sliding_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,9 +208,10 @@ def monitor_report(spark: SparkSession, folder: str) -> DataFrame:
 def monitor_settings_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How much each window size and threshold on offer would report over the whole feed."""
     monitor = monitor_of(spark, folder)
-    totals = sliding_totals_by_size(monitor.flows, monitor.rows, SIZES, SLIDE).withColumnRenamed("window_size", "kind")
-    found = cut_lineage(answering(totals, CHOICES, ["kind", "w"]).select("kind", "w", DEVICE, "answers"), "settings")
-    report = settings_report(found, CHOICES, {str(size): tick_count(monitor.rows, size, SLIDE) for size in SIZES})
+    totals = sliding_windows_by_size(monitor.flows, monitor.rows, SIZES, SLIDE).withColumnRenamed("window_size", "kind")
+    windows = ["block", "kind", "w"]
+    ticks = {str(size): tick_count(monitor.rows, size, SLIDE) for size in SIZES}
+    report = settings_report(answering(totals, CHOICES, windows), CHOICES, ticks, windows)
     return report.select(F.col("kind").cast("int").alias("window_size"), "query", "setting", "answers", "devices", "quiet_ticks")
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from flowscope.operators import landmark
-from flowscope.operators.panes import event_time_totals, sliding_totals, tick_count
+from flowscope.operators.panes import event_time_totals, sliding_totals, sliding_windows_by_size, tick_count
+from flowscope.operators.settings import Settings, answering
 from flowscope.plans import event_time_sql as es
 from flowscope.plans import monitor_sql as ms
 from flowscope.plans.monitor import Monitor, monitor_of
@@ -165,3 +168,14 @@ def test_cumulative_with_hot_device_and_negative_counts(spark, seed):
     assert_same_rows(mon.cumulative_top_k().collect(), answers.top_k(dense, 3, ["w"]).collect())
     assert_same_rows(mon.cumulative_stats().select("w", "total_packets", "devices").collect(),
                      dense.groupBy("w").agg(F.sum("TotalPackets"), F.count("*")).collect())
+
+
+def _times_dealt(df) -> int:
+    """How often the plan deals rows out anew."""
+    return len(re.findall(r"\bExchange ", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_windows_of_several_sizes_are_answered_where_they_are_summed(spark):
+    totals = sliding_windows_by_size(_flows(spark, 900), 900, (100, 300)).withColumnRenamed("window_size", "kind")
+    choices = Settings((0.1,), (3,), (2.0,))
+    assert _times_dealt(answering(totals, choices, ["block", "kind", "w"])) == 1
