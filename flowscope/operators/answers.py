@@ -6,7 +6,8 @@ outliers: totals more than (or at least, when inclusive) ``X`` population
 standard deviations above the group's mean total.
 
 With no ``by`` keys the group statistics are a one-row table, broadcast into
-the filter. With ``by`` keys (a window or tick) they are joined on those keys.
+the filter. With ``by`` keys (a window or tick) they are computed beside the
+group's totals, which are read and dealt out once.
 """
 
 from __future__ import annotations
@@ -19,37 +20,12 @@ from pyspark.sql import functions as F
 from flowscope.schema import DEVICE, PACKETS
 
 
-def _join_stats(totals: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_statistics(totals: DataFrame, by: Sequence[str], **statistics: Column) -> DataFrame:
+    """``totals`` with aggregates of each row's whole group."""
     if by:
-        return totals.join(stats, list(by))
-    return totals.crossJoin(F.broadcast(stats))
-
-
-def share_threshold(totals: DataFrame, share: float, by: Sequence[str] = (), value: str = PACKETS) -> DataFrame:
-    """``(*by, _thr, _g)``: share times the sum of the group's non-null totals, as a double."""
-    return (
-        totals.where(F.col(value).isNotNull())
-        .groupBy(*by)
-        .agg(F.sum(value).alias("_g"))
-        .select(*by, (F.lit(float(share)) * F.col("_g")).alias("_thr"), "_g")
-    )
-
-
-def sigma_threshold(totals: DataFrame, sigmas: float, by: Sequence[str] = (), value: str = PACKETS) -> DataFrame:
-    """``(*by, _thr)``: mean plus sigmas times the population deviation of non-null totals.
-
-    Equal totals are their own threshold exactly, whatever rounding would make of it.
-    """
-    return (
-        totals.where(F.col(value).isNotNull())
-        .groupBy(*by)
-        .agg(
-            (F.sum(value) / F.count(value)).alias("_mean"),
-            F.stddev_pop(value).alias("_sd"),
-            F.when(F.min(value) == F.max(value), F.min(value).cast("double")).alias("_same"),
-        )
-        .select(*by, F.coalesce("_same", F.col("_mean") + F.lit(float(sigmas)) * F.col("_sd")).alias("_thr"))
-    )
+        group = Window.partitionBy(*by)
+        return totals.select("*", *(c.over(group).alias(name) for name, c in statistics.items()))
+    return totals.crossJoin(F.broadcast(totals.agg(*(c.alias(name) for name, c in statistics.items()))))
 
 
 def heavy_hitters(
@@ -60,11 +36,11 @@ def heavy_hitters(
     With ``all_when_zero``, a group whose grand total is 0 returns every
     device with a total (signed counts can cancel out).
     """
-    stats = share_threshold(totals, share, by, value)
-    test = F.col(value) >= F.col("_thr")
+    known = _with_statistics(totals, by, _g=F.sum(value))
+    test = F.col(value) >= F.lit(float(share)) * F.col("_g")
     if all_when_zero:
         test = test | (F.col(value).isNotNull() & (F.col("_g") == 0))
-    return _join_stats(totals, stats, by).where(test).select(*by, DEVICE, value)
+    return known.where(test).select(*by, DEVICE, value)
 
 
 def outliers(
@@ -74,10 +50,15 @@ def outliers(
     inclusive: bool = False,
     value: str = PACKETS,
 ) -> DataFrame:
-    """Devices above mean + sigmas * population deviation (``>=`` when inclusive)."""
-    stats = sigma_threshold(totals, sigmas, by, value)
-    test: Column = F.col(value) >= F.col("_thr") if inclusive else F.col(value) > F.col("_thr")
-    return _join_stats(totals, stats, by).where(test).select(*by, DEVICE, value)
+    """Devices above mean + sigmas * population deviation (``>=`` when inclusive).
+
+    Equal totals are their own threshold exactly, whatever rounding would make of it.
+    """
+    known = _with_statistics(totals, by, _sum=F.sum(value), _n=F.count(value), _sd=F.stddev_pop(value), _least=F.min(value), _most=F.max(value))
+    same = F.when(F.col("_least") == F.col("_most"), F.col("_least").cast("double"))
+    threshold = F.coalesce(same, F.col("_sum") / F.col("_n") + F.lit(float(sigmas)) * F.col("_sd"))
+    test: Column = F.col(value) >= threshold if inclusive else F.col(value) > threshold
+    return known.where(test).select(*by, DEVICE, value)
 
 
 def ranking(value: str = PACKETS) -> list[Column]:

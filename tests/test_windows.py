@@ -179,3 +179,8 @@ def test_windows_of_several_sizes_are_answered_where_they_are_summed(spark):
     totals = sliding_windows_by_size(_flows(spark, 900), 900, (100, 300)).withColumnRenamed("window_size", "kind")
     choices = Settings((0.1,), (3,), (2.0,))
     assert _times_dealt(answering(totals, choices, ["block", "kind", "w"])) == 1
+
+
+@pytest.mark.parametrize("question", ["sliding_outliers"])
+def test_sliding_answers_deal_rows_out_once(spark, question):
+    assert _times_dealt(getattr(Monitor(_flows(spark, 900), 900), question)()) == 1
