@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowscope.operators import answers
 from flowscope.operators import approx as _approx
 from flowscope.operators.panes import event_time_totals as _event_time_totals
+from flowscope.operators.panes import event_time_windows
 from flowscope.operators.totals import traffic_stats
 from flowscope.plans.tables import netflow
 
@@ -24,7 +25,8 @@ SIGMAS = 2.0
 # Allowed error of the approximate answers, as a share of all packets.
 EPS = 0.001
 
-BY = ["window_start"]
+# What tells windows apart where they are summed.
+BY = ["block", "window_start"]
 
 
 def event_time_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,22 +36,22 @@ def event_time_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_time_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """Devices with at least a tenth of each time window's packets."""
-    return answers.heavy_hitters(_event_time_totals(netflow(spark, folder), LENGTH, SLIDE), SHARE, BY)
+    return answers.heavy_hitters(event_time_windows(netflow(spark, folder), LENGTH, SLIDE), SHARE, BY).drop("block")
 
 
 def event_time_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """Top 3 devices of each time window."""
-    return answers.top_k(_event_time_totals(netflow(spark, folder), LENGTH, SLIDE), K, BY)
+    return answers.top_k(event_time_windows(netflow(spark, folder), LENGTH, SLIDE), K, BY).drop("block")
 
 
 def event_time_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Devices at least two deviations above each time window's mean (inclusive)."""
-    return answers.outliers(_event_time_totals(netflow(spark, folder), LENGTH, SLIDE), SIGMAS, BY, inclusive=True)
+    return answers.outliers(event_time_windows(netflow(spark, folder), LENGTH, SLIDE), SIGMAS, BY, inclusive=True).drop("block")
 
 
 def event_time_traffic_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Grand total, device count, mean and population deviation of device totals per time window."""
-    return traffic_stats(_event_time_totals(netflow(spark, folder), LENGTH, SLIDE), BY)
+    return traffic_stats(event_time_windows(netflow(spark, folder), LENGTH, SLIDE), BY).drop("block")
 
 
 def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowscope.operators import landmark
 from flowscope.operators.panes import event_time_totals, sliding_totals, sliding_windows_by_size, tick_count
 from flowscope.operators.settings import Settings, answering
+from flowscope.plans import event_time
 from flowscope.plans import event_time_sql as es
 from flowscope.plans import monitor_sql as ms
 from flowscope.plans.monitor import Monitor, monitor_of
@@ -184,3 +185,8 @@ def test_windows_of_several_sizes_are_answered_where_they_are_summed(spark):
 @pytest.mark.parametrize("question", ["sliding_outliers"])
 def test_sliding_answers_deal_rows_out_once(spark, question):
     assert _times_dealt(getattr(Monitor(_flows(spark, 900), 900), question)()) == 1
+
+
+@pytest.mark.parametrize("question", ["event_time_heavy_hitters"])
+def test_event_time_answers_deal_rows_out_once(spark, small, question):
+    assert _times_dealt(getattr(event_time, question)(spark, small)) == 1
