@@ -187,6 +187,6 @@ def test_sliding_answers_deal_rows_out_once(spark, question):
     assert _times_dealt(getattr(Monitor(_flows(spark, 900), 900), question)()) == 1
 
 
-@pytest.mark.parametrize("question", ["event_time_heavy_hitters"])
+@pytest.mark.parametrize("question", ["event_time_heavy_hitters", "event_time_outliers"])
 def test_event_time_answers_deal_rows_out_once(spark, small, question):
     assert _times_dealt(getattr(event_time, question)(spark, small)) == 1
