@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowscope.operators import answers
 from flowscope.operators.ordinal import with_ordinal
-from flowscope.operators.panes import sliding_totals
+from flowscope.operators.panes import sliding_windows
 from flowscope.operators.sampling import reservoir_sample as _reservoir_sample
 from flowscope.operators.sampling import systematic_sample as _systematic_sample
 from flowscope.operators.settings import Settings, answering
@@ -160,13 +160,14 @@ def window_accuracy(flows: DataFrame, rows: int, samples: dict[str, DataFrame],
     """
     found = []
     for name, part in {"": flows, **samples}.items():
-        totals = sliding_totals(part, rows, size, slide)
-        found.append(answering(totals, settings, ["w"]).select("w", DEVICE, F.lit(name).alias("of"), "answers"))
+        totals = sliding_windows(part, rows, size, slide)
+        known = answering(totals, settings, ["block", "w"]).where("answers <> 0")  # each window has a top device
+        found.append(known.select("block", "w", DEVICE, F.lit(name).alias("of"), "answers"))
     side_by_side = found[0]
     for more in found[1:]:
         side_by_side = side_by_side.union(more)
     of = lambda name: F.coalesce(F.max(F.when(F.col("of") == name, F.col("answers"))), F.lit(0))
-    devices = side_by_side.groupBy("w", DEVICE).agg(of("").alias("_exact"), *(of(name).alias(name) for name in samples))
+    devices = side_by_side.groupBy("block", "w", DEVICE).agg(of("").alias("_exact"), *(of(name).alias(name) for name in samples))
     hits = lambda bits, bit: F.count_if(bits.bitwiseAND(F.lit(bit)) != 0)
     cases = [
         F.struct(
@@ -179,7 +180,7 @@ def window_accuracy(flows: DataFrame, rows: int, samples: dict[str, DataFrame],
         for name in samples
         for query, _, bit in settings.all()
     ]
-    out = devices.groupBy("w").agg(F.array(*cases).alias("_cases")).select("w", F.explode("_cases").alias("_case")).select("w", "_case.*")
+    out = devices.groupBy("block", "w").agg(F.array(*cases).alias("_cases")).select("w", F.explode("_cases").alias("_case")).select("w", "_case.*")
     return out.select("*", _ratio("common_devices", "sample_devices").alias("precision"), _ratio("common_devices", "exact_devices").alias("recall"))
 
 
@@ -189,8 +190,7 @@ def monitor_shed_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     The reservoir it answers from is written first, with ``seq``.
     """
     messages = flow_messages(spark, folder)
-    flows, rows = accepted_flows(messages)
-    flows = cut_lineage(flows.select("seq", "n", DEVICE, "SrcPackets", "DstPackets"), "flows")
+    flows, rows = accepted_flows(messages, columns=[DEVICE, "SrcPackets", "DstPackets"])
     reservoir = written_reservoir(spark, folder)
     positions, _ = with_ordinal(messages.select("seq"), "seq", "m")
     samples = {

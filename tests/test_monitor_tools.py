@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from random import Random
 from statistics import fmean, pstdev
@@ -85,3 +86,11 @@ def test_against_sql(spark, small):
     assert_same_rows(monitor.monitor_alert_log(spark, small).collect(), duck_rows(small, ms.MONITOR_ALERT_LOG_SQL))
     found = shedding.monitor_shed_accuracy(spark, small).where("sample = 'systematic'")
     assert_same_rows(found.collect(), duck_rows(small, hs.MONITOR_SYSTEMATIC_ACCURACY_SQL))
+
+
+def test_accuracy_deals_each_sample_out_once(spark):
+    """All later steps stay where a window's rows are."""
+    flows = spark.createDataFrame(made_up_flows(90), "n bigint, SrcDevice string, SrcPackets int, DstPackets int")
+    found = shedding.window_accuracy(flows, 90, {"third": flows.where("n % 3 = 0")}, Settings((0.1,), (2,), (1.5,)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bExchange ", plan)) == 2
