@@ -182,7 +182,7 @@ def test_windows_of_several_sizes_are_answered_where_they_are_summed(spark):
     assert _times_dealt(answering(totals, choices, ["block", "kind", "w"])) == 1
 
 
-@pytest.mark.parametrize("question", ["sliding_outliers", "sliding_heavy_hitters", "sliding_stats"])
+@pytest.mark.parametrize("question", ["sliding_outliers", "sliding_heavy_hitters", "sliding_stats", "sliding_totals"])
 def test_sliding_answers_deal_rows_out_once(spark, question):
     assert _times_dealt(getattr(Monitor(_flows(spark, 900), 900), question)()) == 1
 
