@@ -6,9 +6,11 @@ from collections import defaultdict
 from fractions import Fraction
 from random import Random
 
+from flowscope.operators import spread
 from flowscope.operators.bandwidth import peak_bandwidth
 from flowscope.operators.spread import trace_spread
 from flowscope.schema import FLOW
+from flowscope.session import cut_lineage
 
 
 def flow(time, src, dst="d", duration=1, sent=1, received=0):
@@ -68,6 +70,22 @@ def test_trace_equals_a_walk_through_time(spark):
     assert len(found) == len(want) and {tuple(r) for r in found} == want
 
 
+def test_many_devices_are_followed_without_collecting_them(spark, monkeypatch):
+    """With a limit of 2 devices: every turn after the first, and one sender that has most flows."""
+    draw, plans = Random(5), []
+    rows = [flow(draw.randrange(80), draw.choice(["hub", f"m{draw.randrange(30)}"]), f"m{draw.randrange(30)}") for _ in range(200)]
+
+    def written(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df, label)
+
+    monkeypatch.setattr(spread, "cut_lineage", written)
+    monkeypatch.setattr(spread, "FEW_DEVICES", 2, raising=False)
+    found = trace_spread(spark.createDataFrame(rows, FLOW), spark.createDataFrame([("hub",), ("m1",)], "SrcDevice string"), parts=3)
+    assert {tuple(r) for r in found.collect()} == spread_one_flow_at_a_time(rows, "hub") | spread_one_flow_at_a_time(rows, "m1")
+    assert sum("SortMergeJoin [sender" in p for p in plans) >= 2
+
+
 def test_nothing_comes_of_no_flows(spark):
     none = spark.createDataFrame([], FLOW)
     assert peak_bandwidth(none).collect() == [] == trace_spread(none, none).collect()
