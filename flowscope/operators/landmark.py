@@ -15,9 +15,9 @@ the input. This module never builds that table:
   descending a tree of per-range minimum thresholds (fan-out 32) for each
   constant stretch, visiting only ranges where the stretch can pass. The work
   is proportional to the answer plus 32 rows per stretch and tree level.
-* Top-k needs no threshold: within a range of ticks, only the ``k``
-  largest of the totals that stay constant over it can matter, next to those
-  that change in it. Narrowing the ranges down to single ticks leaves the answer.
+* Top-k finds its own thresholds: within a range of ticks, a total below the
+  lowest ones of ``k`` devices cannot matter. Narrowing the ranges down to
+  single ticks leaves the answer.
 """
 
 from __future__ import annotations
@@ -208,17 +208,21 @@ def landmark_outliers(spans: DataFrame, stats: DataFrame, ticks: int, sigmas: fl
 def narrowed_stretches(spans: DataFrame, ticks: int, width: int, k: int) -> DataFrame:
     """``spans`` cut at multiples of ``width`` ticks, without those that cannot be in a top ``k``.
 
-    Of the stretches that fill a range of ``width`` ticks, the ``k`` largest stay
-    (``rank`` tells their order); stretches that begin or end inside it all stay.
-    Spark applies the limit before the shuffle too, so no task gets a whole range.
+    A device that has a total throughout a range of ``width`` ticks has at least its
+    lowest one there. What comes after the ``k``-th largest of these lowest totals
+    (ties by name) has ``k`` devices before it at every tick of the range. Only one
+    row for each range and device is dealt out to find it, never the stretches.
     """
-    node = F.col("_node")
+    node, total = F.col("_node"), F.col(PACKETS)
     low, high = node * width, F.least((node + 1) * width, F.lit(ticks))
     cut = spans.withColumn("_node", F.explode(F.sequence(F.floor(F.col("_a") / width), F.floor((F.col("_e") - 1) / width))))
     cut = cut.select("_node", DEVICE, PACKETS, F.greatest("_a", low).alias("_a"), F.least("_e", high).alias("_e"))
-    alone = F.when(F.col("_e") - F.col("_a") < high - low, F.struct(DEVICE, "_a"))
-    order = Window.partitionBy("_node", "_alone").orderBy(F.col(PACKETS).desc(), F.col(DEVICE))
-    return cut.withColumn("_alone", alone).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    lowest = cut.groupBy("_node", DEVICE).agg(F.min(PACKETS).alias("_least"), F.sum(F.col("_e") - F.col("_a")).alias("_known"))
+    order = Window.partitionBy("_node").orderBy(F.col("_least").desc(), F.col(DEVICE))
+    last = lowest.where(F.col("_known") == high - low).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == k)
+    last = _bcast(last.select("_node", "_least", F.col(DEVICE).alias("_name")), ticks // width + 1)
+    before = F.col("_least").isNull() | (total > F.col("_least")) | ((total == F.col("_least")) & (F.col(DEVICE) <= F.col("_name")))
+    return cut.join(last, "_node", "left").where(before).select("_node", DEVICE, PACKETS, "_a", "_e")
 
 
 def landmark_top_k(spans: DataFrame, ticks: int, k: int, fanout: int = FANOUT) -> DataFrame:
@@ -233,6 +237,9 @@ def landmark_top_k(spans: DataFrame, ticks: int, k: int, fanout: int = FANOUT) -
         width *= fanout
     rows = spans.where(F.col(PACKETS).isNotNull())
     while width > 1:
-        rows = narrowed_stretches(rows, ticks, width, k)
+        # Read twice by the next turn, so written once.
+        rows = cut_lineage(narrowed_stretches(rows, ticks, width, k), "narrowed")
         width //= fanout
-    return narrowed_stretches(rows, ticks, 1, k).select(F.col("_node").alias("w"), "rank", DEVICE, PACKETS)
+    each = rows.select(F.explode(F.sequence(F.col("_a"), F.col("_e") - 1)).alias("w"), DEVICE, PACKETS)
+    order = Window.partitionBy("w").orderBy(F.col(PACKETS).desc(), F.col(DEVICE))
+    return each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("w", "rank", DEVICE, PACKETS)

@@ -134,6 +134,15 @@ def test_top_k_work_grows_with_the_input(spark):
     assert kept[1] < 4.5 * kept[0]
 
 
+def test_top_k_drops_small_devices_that_change(spark):
+    """Three devices lead throughout; the others change in every range and never come near."""
+    ticks = 1024
+    leading = spark.range(3 * ticks).selectExpr("concat('top', id % 3) SrcDevice", "id div 3 _a", "id div 3 + 1 _e", "1000000 + id TotalPackets")
+    small = spark.range(50 * ticks).selectExpr("concat('d', id % 50) SrcDevice", "id div 50 _a", "id div 50 + 1 _e", "id div 50 TotalPackets")
+    assert landmark.narrowed_stretches(leading.union(small), ticks, 32, 3).count() == 3 * ticks
+    assert landmark.landmark_top_k(leading.union(small), ticks, 3).where("SrcDevice LIKE 'top%'").count() == 3 * ticks
+
+
 def test_deviation_of_large_totals(spark):
     """Totals near 10^15 that differ by one: their squares alone would drown the difference."""
     rows = [(i, 10**15 + i % 2) for i in range(1000)]
