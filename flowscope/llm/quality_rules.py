@@ -74,10 +74,14 @@ def gram_weights(docs: DataFrame, fitted: DataFrame, n: int, buckets: int, mixed
 
     Every document counts towards the corpus. The target is a mixture with
     ``mixed`` parts of the corpus, so the lowest weight is log(``mixed``)
-    however many words the fitted documents have.
+    however many words the fitted documents have. Documents are dealt out by
+    doc_id as bucket numbers, which take less room than their words.
     """
-    marked = _with_words(docs).join(fitted.select("doc_id", F.lit(1).alias("target")), "doc_id", "left")
-    grams = marked.select("target", F.explode(_grams(F.col("words"), n)).alias("gram")).groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
+    number = "int" if buckets <= 1 << 31 else "long"
+    numbers = F.transform(_grams(F.col("words"), n), lambda h: F.pmod(h, F.lit(buckets)).cast(number))
+    numbered = _with_words(docs).select("doc_id", numbers.alias("numbers"))
+    marked = numbered.join(fitted.select("doc_id", F.lit(1).alias("target")).hint("merge"), "doc_id", "left")
+    grams = marked.select("target", F.explode("numbers").alias("number")).groupBy(F.col("number").cast("long").alias("bucket"))
     counts = cut_lineage(grams.agg(F.count("*").alias("corpus"), F.count("target").alias("target")), "grams")
     total = counts.agg(F.sum("corpus").alias("all_corpus"), F.sum("target").alias("all_target"))
     share = (F.col("corpus") + 1) / (F.col("all_corpus") + buckets)

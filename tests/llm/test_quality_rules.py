@@ -11,7 +11,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from flowscope.llm import quality_rules
 from flowscope.llm.quality_rules import COUNTS, apply_quality_rules, split_trusted, text_counts
+from flowscope.session import cut_lineage
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -59,6 +61,22 @@ def test_verdicts_hold_for_few_and_many_trusted_words(spark, make_docs):
     assert lowest[0] == pytest.approx(lowest[1])
 
 
+def test_documents_are_dealt_out_as_numbers(spark, make_docs, monkeypatch):
+    """Words take more room than the texts they come from."""
+    plans = []
+
+    def written(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan())
+        return cut_lineage(df, label)
+
+    monkeypatch.setattr(quality_rules, "cut_lineage", written)
+    trusted = spark.range(1).selectExpr("id doc_id")
+    quality_rules.gram_weights(make_docs([(0, "a b a"), (1, "b c")]), trusted, 1, 1 << 10)
+    below = plans[0].toString().split("SortMergeJoin [doc_id")[1]
+    dealt = re.search(r"Exchange hashpartitioning\(doc_id[^\n]*\n[^\n]*Project \[([^\n]*)", below)
+    assert "numbers#" in dealt[1] and not re.search(r", words#\d+\]?$|, text#\d+", dealt[1])
+
+
 def test_empty_tables(spark, make_docs):
     none = spark.createDataFrame([], "doc_id long")
     assert apply_quality_rules(make_docs([]), none).collect() == []
