@@ -151,6 +151,30 @@ def test_event_time_stream_counts_every_row_within_the_hour(spark, tmp_path):
     assert all(v == 13 for v in late)
 
 
+def test_event_time_stream_adds_up_over_batches(spark, tmp_path):
+    """Made-up feed in four files: rows of one window arrive in several of them. No
+    window is held in memory between batches, only what rows may still come late for."""
+    from random import Random
+
+    from flowscope.operators.panes import event_time_totals
+    from flowscope.streaming.jobs import latest_window_totals, stream_event_time_totals
+
+    draw, rows = Random(3), []
+    for i in range(400):
+        rows.append((i, 20 * i - draw.randrange(300), f"d{draw.randrange(4)}", draw.randrange(50), 1))
+    landing = str(tmp_path / "feed")
+    for low in range(0, 400, 100):
+        part = [(i, f"#{t},1,{d},b,6,p,q,{s},{r},1,1") for i, t, d, s, r in rows[low : low + 100] if t >= 0]
+        spark.createDataFrame(part, "seq bigint, value string").coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema("seq bigint, value string").option("maxFilesPerTrigger", 1).parquet(landing)
+    out = str(tmp_path / "out")
+    stream_event_time_totals(stream, out, str(tmp_path / "ck"))
+    flows = spark.createDataFrame([r[1:] for r in rows if r[1] >= 0], "Time int, SrcDevice string, SrcPackets int, DstPackets int")
+    assert {tuple(r) for r in latest_window_totals(spark, out).collect()} == {tuple(r) for r in event_time_totals(flows).collect()}
+    assert not (tmp_path / "ck" / "state").exists()
+    assert spark.read.parquet(f"{out}/open/batch_id=3").agg({"Time": "min"}).first()[0] > 4000
+
+
 def test_csv_folder_stream_equals_batch_typing(spark, small, tmp_path):
     from flowscope.plans.static import load_csv_lines
     from flowscope.schema import FLOW_COLUMNS
