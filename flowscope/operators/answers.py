@@ -36,11 +36,16 @@ def heavy_hitters(
     With ``all_when_zero``, a group whose grand total is 0 returns every
     device with a total (signed counts can cancel out).
     """
-    known = _with_statistics(totals, by, _g=F.sum(value))
-    test = F.col(value) >= F.lit(float(share)) * F.col("_g")
+    known = _with_statistics(totals, by, _sum=F.sum(value))
+    return known.where(_is_heavy(share, value, all_when_zero)).select(*by, DEVICE, value)
+
+
+def _is_heavy(share: float, value: str, all_when_zero: bool) -> Column:
+    """The test of :func:`heavy_hitters`, given the group's ``_sum``."""
+    test = F.col(value) >= F.lit(float(share)) * F.col("_sum")
     if all_when_zero:
-        test = test | (F.col(value).isNotNull() & (F.col("_g") == 0))
-    return known.where(test).select(*by, DEVICE, value)
+        test = test | (F.col(value).isNotNull() & (F.col("_sum") == 0))
+    return test
 
 
 def outliers(
@@ -54,11 +59,20 @@ def outliers(
 
     Equal totals are their own threshold exactly, whatever rounding would make of it.
     """
-    known = _with_statistics(totals, by, _sum=F.sum(value), _n=F.count(value), _sd=F.stddev_pop(value), _least=F.min(value), _most=F.max(value))
+    known = _with_statistics(totals, by, **_spread(value))
+    return known.where(_is_outlier(sigmas, value, inclusive)).select(*by, DEVICE, value)
+
+
+def _spread(value: str) -> dict[str, Column]:
+    """What :func:`_is_outlier` has to know of a group."""
+    return {"_sum": F.sum(value), "_n": F.count(value), "_sd": F.stddev_pop(value), "_least": F.min(value), "_most": F.max(value)}
+
+
+def _is_outlier(sigmas: float, value: str, inclusive: bool) -> Column:
+    """The test of :func:`outliers`, given the group's statistics."""
     same = F.when(F.col("_least") == F.col("_most"), F.col("_least").cast("double"))
     threshold = F.coalesce(same, F.col("_sum") / F.col("_n") + F.lit(float(sigmas)) * F.col("_sd"))
-    test: Column = F.col(value) >= threshold if inclusive else F.col(value) > threshold
-    return known.where(test).select(*by, DEVICE, value)
+    return F.col(value) >= threshold if inclusive else F.col(value) > threshold
 
 
 def ranking(value: str = PACKETS) -> list[Column]:
@@ -101,3 +115,22 @@ def report(
         *by, F.lit("outliers").alias("query"), null_rank, DEVICE, value
     )
     return hh.unionByName(tk).unionByName(out)
+
+
+def window_report(totals: DataFrame, share: float, k: int, sigmas: float, by: Sequence[str], value: str = PACKETS) -> DataFrame:
+    """The monitor's three answers for many small groups, such as sliding windows, in one pass.
+
+    The same columns as :func:`report`. Outliers are inclusive, and a group whose
+    grand total is 0 has all its devices with a total as heavy hitters.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*ranking(value))).cast("int")
+    known = _with_statistics(totals.withColumn("_place", place), by, **_spread(value))
+    unranked = F.lit(None).cast("int")
+    asked = [
+        ("heavy_hitters", unranked, _is_heavy(share, value, all_when_zero=True)),
+        ("top_k", F.col("_place"), F.col("_place") <= k),
+        ("outliers", unranked, _is_outlier(sigmas, value, inclusive=True)),
+    ]
+    answers = F.array(*(F.when(test, F.struct(F.lit(query).alias("query"), rank.alias("rank"))) for query, rank, test in asked))
+    named = known.where(asked[0][2] | asked[1][2] | asked[2][2]).select(*by, DEVICE, value, F.explode(answers).alias("_answer"))
+    return named.where(F.col("_answer").isNotNull()).select(*by, "_answer.query", "_answer.rank", DEVICE, value)

@@ -12,9 +12,10 @@ the input. This module never builds that table:
   DECIMAL), from which mean and population deviation follow.
 * Each device's running total is constant between its changes. A question
   that is a per-tick threshold test (``total >= threshold(w)``) is answered by
-  descending a tree of per-range minimum thresholds (fan-out 32) for each
-  constant stretch, visiting only ranges where the stretch can pass. The work
-  is proportional to the answer plus 32 rows per stretch and tree level.
+  descending a tree of per-range lowest and highest thresholds (fan-out 32) for
+  each constant stretch, visiting only ranges that the stretch passes in part.
+  The answer is found as stretches and written out by tick last, so an idle
+  device that stays in it costs nothing until then.
 * Top-k finds its own thresholds: within a range of ticks, a total below the
   lowest ones of ``k`` devices cannot matter. Narrowing the ranges down to
   single ticks leaves the answer.
@@ -153,56 +154,90 @@ def stretches(log: DataFrame) -> DataFrame:
     return log.select(DEVICE, F.col("w").alias("_a"), "_e", PACKETS)
 
 
-def meeting_threshold(spans: DataFrame, thresholds: DataFrame, ticks: int, fanout: int = FANOUT) -> DataFrame:
-    """``(w, SrcDevice, TotalPackets)`` for every tick ``w`` in a stretch with ``total >= _thr(w)``.
+def stretches_meeting_threshold(spans: DataFrame, thresholds: DataFrame, ticks: int, fanout: int = FANOUT) -> DataFrame:
+    """``(SrcDevice, TotalPackets, _a, _e)``: the parts ``[_a, _e)`` of ``spans`` where ``total >= _thr(w)``.
 
-    ``thresholds`` holds ``(w, _thr)`` for every tick. A tree of minimum
-    thresholds over tick ranges prunes the stretches level by level.
+    ``thresholds`` holds ``(w, _thr)`` for every tick. A tree over tick ranges has the
+    lowest and the highest threshold of each: a stretch is dropped where it is below the
+    first, kept in one piece where it reaches the second, and cut up further only between.
     """
     if ticks == 0:
-        return spans.sparkSession.createDataFrame([], f"w bigint, {DEVICE} string, {PACKETS} bigint")
+        return spans.sparkSession.createDataFrame([], f"{DEVICE} string, {PACKETS} bigint, _a bigint, _e bigint")
     # One row per tick, read by every level of the tree: computed once.
     thresholds = cut_lineage(thresholds.select("w", "_thr"), "thresholds")
     levels = 1
     while fanout**levels < ticks:
         levels += 1
-    tables = {0: thresholds.select(F.col("w").alias("_node"), F.col("_thr").alias("_min"))}
-    for lvl in range(1, levels):
-        width = fanout**lvl
-        tables[lvl] = (
-            thresholds.groupBy(F.floor(F.col("w") / F.lit(width)).cast("bigint").alias("_node"))
-            .agg(F.min("_thr").alias("_min"))
+    total, node, kept = F.col(PACKETS), F.col("_node"), F.col("_kept")
+    parts = spans.select(DEVICE, PACKETS, "_a", "_e", F.lit(False).alias("_kept"))
+    for width in (fanout**level for level in reversed(range(levels))):
+        # A range where a tick has no threshold is never kept in one piece.
+        known = F.count("_thr") == F.least((node + 1) * width, F.lit(ticks)) - node * width
+        table = thresholds.groupBy(F.floor(F.col("w") / width).alias("_node")).agg(F.min("_thr").alias("_min"), F.when(known, F.max("_thr")).alias("_max"))
+        first, last = F.floor(F.col("_a") / width), F.floor((F.col("_e") - 1) / width)
+        parts = parts.withColumn("_node", F.explode(F.sequence(first, F.when(kept, first).otherwise(last))))
+        parts = parts.join(_bcast(table, ticks // width + 1), "_node", "left").where(kept | (total >= F.col("_min"))).select(
+            DEVICE,
+            PACKETS,
+            F.when(kept, F.col("_a")).otherwise(F.greatest("_a", node * width)).alias("_a"),
+            F.when(kept, F.col("_e")).otherwise(F.least("_e", (node + 1) * width)).alias("_e"),
+            (kept | F.coalesce(total >= F.col("_max"), F.lit(False))).alias("_kept"),
         )
-    top = levels - 1
-    width = fanout**top
-    frontier = spans.withColumn(
-        "_node", F.explode(F.sequence(F.floor(F.col("_a") / F.lit(width)).cast("bigint"), F.floor((F.col("_e") - 1) / F.lit(width)).cast("bigint")))
-    )
-    frontier = _prune(frontier, tables[top], ticks // width + 1)
-    for lvl in range(top - 1, -1, -1):
-        width = fanout**lvl
-        lo = F.greatest(F.col("_node") * F.lit(fanout), F.floor(F.col("_a") / F.lit(width)).cast("bigint"))
-        hi = F.least(F.col("_node") * F.lit(fanout) + F.lit(fanout - 1), F.floor((F.col("_e") - 1) / F.lit(width)).cast("bigint"))
-        frontier = frontier.withColumn("_node", F.explode(F.sequence(lo, hi)))
-        frontier = _prune(frontier, tables[lvl], ticks // width + 1)
-    return frontier.select(F.col("_node").alias("w"), DEVICE, PACKETS)
+    return parts.drop("_kept")
+
+
+def each_tick(spans: DataFrame, ticks: int) -> DataFrame:
+    """``spans`` with a row for every tick ``w`` in ``[_a, _e)``.
 
+    Long stretches are dealt out in pieces first, so no task writes one alone.
+    """
+    block = F.col("_blk")
+    cut = spans.withColumn("_blk", F.explode(F.sequence(F.floor(F.col("_a") / TICK_BLOCK), F.floor((F.col("_e") - 1) / TICK_BLOCK))))
+    dealt = cut.repartition(-(-ticks // (4 * TICK_BLOCK)) or 1, DEVICE, "_blk")
+    first, last = F.greatest("_a", block * TICK_BLOCK), F.least("_e", (block + 1) * TICK_BLOCK) - 1
+    return dealt.withColumn("w", F.explode(F.sequence(first, last))).drop("_a", "_e", "_blk")
+
+
+def meeting_threshold(spans: DataFrame, thresholds: DataFrame, ticks: int, fanout: int = FANOUT) -> DataFrame:
+    """``(w, SrcDevice, TotalPackets)`` for every tick ``w`` in a stretch with ``total >= _thr(w)``."""
+    return each_tick(stretches_meeting_threshold(spans, thresholds, ticks, fanout), ticks).select("w", DEVICE, PACKETS)
 
-def _prune(frontier: DataFrame, table: DataFrame, rows: int) -> DataFrame:
-    joined = frontier.join(_bcast(table, rows), "_node")
-    return joined.where(F.col(PACKETS) >= F.col("_min")).drop("_min")
+
+def share_thresholds(stats: DataFrame, share: float) -> DataFrame:
+    """``(w, _thr)``: ``share`` of all packets so far."""
+    return stats.select("w", (F.lit(float(share)) * F.col("total_packets")).alias("_thr"))
+
+
+def deviation_thresholds(stats: DataFrame, sigmas: float) -> DataFrame:
+    """``(w, _thr)``: ``sigmas`` deviations above the mean running total."""
+    return stats.select("w", (F.col("mean_packets") + F.lit(float(sigmas)) * F.col("stddev_packets")).alias("_thr"))
 
 
 def landmark_heavy_hitters(spans: DataFrame, stats: DataFrame, ticks: int, share: float) -> DataFrame:
     """Per tick, devices whose running total is at least ``share`` of all packets so far."""
-    thr = stats.select("w", (F.lit(float(share)) * F.col("total_packets")).alias("_thr"))
-    return meeting_threshold(spans, thr, ticks)
+    return meeting_threshold(spans, share_thresholds(stats, share), ticks)
 
 
 def landmark_outliers(spans: DataFrame, stats: DataFrame, ticks: int, sigmas: float) -> DataFrame:
     """Per tick, devices at least ``sigmas`` deviations above the mean running total (inclusive)."""
-    thr = stats.select("w", (F.col("mean_packets") + F.lit(float(sigmas)) * F.col("stddev_packets")).alias("_thr"))
-    return meeting_threshold(spans, thr, ticks)
+    return meeting_threshold(spans, deviation_thresholds(stats, sigmas), ticks)
+
+
+def landmark_report(spans: DataFrame, stats: DataFrame, ticks: int, share: float, k: int, sigmas: float, by_tick: bool = True) -> DataFrame:
+    """``(w, query, rank, SrcDevice, TotalPackets)``: the three answers per tick.
+
+    An idle device can stay in an answer for most of the history. Without ``by_tick``
+    it has one row for many ticks, ``first_w`` to ``last_w`` instead of ``w``.
+    """
+    asked = {"heavy_hitters": share_thresholds(stats, share), "outliers": deviation_thresholds(stats, sigmas)}
+    found = [stretches_meeting_threshold(spans, thr, ticks).withColumn("query", F.lit(query)) for query, thr in asked.items()]
+    found = found[0].unionByName(found[1]).withColumn("rank", F.lit(None).cast("int"))
+    top = landmark_top_k(spans, ticks, k).withColumn("query", F.lit("top_k"))
+    columns = ["query", "rank", DEVICE, PACKETS]
+    if by_tick:
+        return each_tick(found, ticks).select("w", *columns).unionByName(top.select("w", *columns))
+    top = top.select(F.col("w").alias("first_w"), F.col("w").alias("last_w"), *columns)
+    return found.select(F.col("_a").alias("first_w"), (F.col("_e") - 1).alias("last_w"), *columns).unionByName(top)
 
 
 def narrowed_stretches(spans: DataFrame, ticks: int, width: int, k: int) -> DataFrame:

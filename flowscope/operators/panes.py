@@ -50,26 +50,27 @@ def _windows_of_pane(g: int, size: int, slide: int) -> tuple[Column, Column]:
     return first, last
 
 
-def _window_sums(flows: DataFrame, rows: int, g: int, unit: Column, kinds: Column, fan_out: int, src: str, dst: str, out: str) -> DataFrame:
+def _window_sums(flows: DataFrame, rows: int, g: int, unit: Column, kinds: Sequence[Column], fan_out: int, src: str, dst: str, out: str) -> DataFrame:
     """``(block, kind, w, SrcDevice, out)``: sums over the windows that contain each row.
 
-    ``unit`` is a row's place, counted from 0, and ``kinds`` an array of ``(kind,
-    first, last)``, the windows that contain pane ``_p``. A pane reaches at most
+    ``unit`` is a row's place, counted from 0, and each of ``kinds`` is ``(kind, first,
+    last)``, the windows that contain pane ``_p``. A single kind is not named. A pane reaches at most
     ``fan_out`` windows of a kind. ``rows`` sets the number of tasks, so that what
     one has to hold doesn't grow with the input.
     """
     width = 8 * fan_out
     parts = max(1, min(MIN_TASKS, math.ceil(rows / SMALL_BLOCK)), math.ceil(rows * fan_out / WINDOW_ROWS))
     named = flows.where(F.col(DEVICE).isNotNull()).select(DEVICE, _floor_div(unit, g).alias("_p"), F.col(src).cast("bigint").alias("_s"), F.col(dst).cast("bigint").alias("_d"))
-    reached = F.filter(kinds, lambda k: k["first"] <= k["last"])
+    reached = F.filter(F.array(*kinds), lambda k: k["first"] <= k["last"])
     blocks = F.flatten(F.transform(reached, lambda k: F.sequence(_floor_div(k["first"], width), _floor_div(k["last"], width))))
     dealt = named.withColumn("block", F.explode(F.array_distinct(blocks))).repartition(parts, "block")
     panes = dealt.groupBy("block", "_p", DEVICE).agg(F.sum("_s").alias("_s"), F.sum("_d").alias("_d"))
     low, high = F.col("block") * width, F.col("block") * width + (width - 1)
-    inside = F.filter(F.transform(kinds, lambda k: F.struct(k["kind"].alias("kind"), F.greatest(k["first"], low).alias("first"), F.least(k["last"], high).alias("last"))), lambda k: k["first"] <= k["last"])
-    windows = F.flatten(F.transform(inside, lambda k: F.transform(F.sequence(k["first"], k["last"]), lambda w: F.struct(k["kind"].alias("kind"), w.alias("w")))))
-    spread = panes.select("block", DEVICE, "_s", "_d", F.explode(windows).alias("_win")).select("block", "_win.kind", "_win.w", DEVICE, "_s", "_d")
-    return spread.groupBy("block", "kind", "w", DEVICE).agg((F.sum("_s") + F.sum("_d")).alias(out))
+    first, last = F.greatest("_kind.first", low), F.least("_kind.last", high)
+    inside = panes.select("block", DEVICE, "_s", "_d", F.explode(F.array(*kinds)).alias("_kind")).where(first <= last)
+    window = ["block", "kind", "w"] if len(kinds) > 1 else ["block", "w"]
+    spread = inside.select("block", "_kind.kind", DEVICE, "_s", "_d", F.explode(F.sequence(first, last)).alias("w"))
+    return spread.groupBy(*window, DEVICE).agg((F.sum("_s") + F.sum("_d")).alias(out))
 
 
 def _kind(name: str, first: Column, last: Column) -> Column:
@@ -94,8 +95,8 @@ def sliding_windows(
     last_row = slide * (ticks - 1) + size
     window_rows = (F.col("n") <= last_row) & (F.col("n") > slide * first_tick)
     first, last = _windows_of_pane(g, size, slide)
-    kinds = F.array(_kind("", F.greatest(first, F.lit(first_tick)), F.least(last, F.lit(ticks - 1))))
-    return _window_sums(flows.where(window_rows), last_row - slide * first_tick, g, F.col("n") - 1, kinds, math.ceil(size / slide), src, dst, out).drop("kind")
+    kinds = [_kind("", F.greatest(first, F.lit(first_tick)), F.least(last, F.lit(ticks - 1)))]
+    return _window_sums(flows.where(window_rows), last_row - slide * first_tick, g, F.col("n") - 1, kinds, math.ceil(size / slide), src, dst, out)
 
 
 def sliding_totals(
@@ -126,8 +127,8 @@ def sliding_windows_by_size(flows: DataFrame, rows: int, sizes: Sequence[int], s
         return _kind(str(size), F.greatest(first, F.lit(0)), F.least(last, F.lit(tick_count(rows, size, slide) - 1)))
 
     fan_out = math.ceil(sum(sizes) / slide)
-    sums = _window_sums(flows, rows, g, F.col("n") - 1, F.array(*map(windows, sizes)), fan_out, "SrcPackets", "DstPackets", PACKETS)
-    return sums.withColumnRenamed("kind", "window_size")
+    sums = _window_sums(flows, rows, g, F.col("n") - 1, [*map(windows, sizes)], fan_out, "SrcPackets", "DstPackets", PACKETS)
+    return sums.withColumnRenamed("kind", "window_size") if len(sizes) > 1 else sums.withColumn("window_size", F.lit(str(sizes[0])))
 
 
 def sliding_totals_by_size(flows: DataFrame, rows: int, sizes: Sequence[int], slide: int = 10) -> DataFrame:
@@ -150,7 +151,7 @@ def event_time_windows(
 ) -> DataFrame:
     """:func:`event_time_totals` with the ``block`` of each window."""
     g = math.gcd(size, slide)
-    kinds = F.array(_kind("", *_windows_of_pane(g, size, slide)))
+    kinds = [_kind("", *_windows_of_pane(g, size, slide))]
     placed = flows.where(F.col(time_col).isNotNull())
     sums = _window_sums(placed, flows.count(), g, F.col(time_col), kinds, math.ceil(size / slide), src, dst, out)
     return sums.select("block", (F.col("w") * F.lit(slide)).cast("int").alias("window_start"), DEVICE, out)

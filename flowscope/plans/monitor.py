@@ -40,13 +40,10 @@ class Monitor:
         self.flows, self.rows, self.size, self.slide = flows, rows, size, slide
         self._log = None
         self._spans_df = None
-        self._sliding_df = None
         self._stats_df = None
 
     # sliding scope
     def _sliding_windows(self) -> DataFrame:
-        if self._sliding_df is not None:
-            return self._sliding_df
         return sliding_windows(self.flows, self.rows, self.size, self.slide)
 
     def sliding_totals(self) -> DataFrame:
@@ -99,35 +96,22 @@ class Monitor:
         _, ticks = self.log()
         return landmark.landmark_outliers(self._spans(), self.cumulative_stats(), ticks, sigmas)
 
-    def report(self, share: float = SHARE, k: int = K, sigmas: float = SIGMAS) -> DataFrame:
+    def report(self, share: float = SHARE, k: int = K, sigmas: float = SIGMAS, by_tick: bool = True) -> DataFrame:
         """``(w, scope, query, rank, SrcDevice, TotalPackets)``: the six answers side by side.
 
-        The window totals and per-tick statistics, each read by several
-        answers, are written once first.
+        Without ``by_tick``, an answer that holds unchanged for several ticks is one
+        row, with ``first_w`` and ``last_w`` in place of ``w``. The per-tick
+        statistics, read by several answers, are written once first.
         """
-        self._sliding_df = cut_lineage(self._sliding_windows(), "sliding_totals")
+        _, ticks = self.log()
         self._stats_df = cut_lineage(self.cumulative_stats(), "tick_stats")
-        parts = [
-            ("sliding", "heavy_hitters", self.sliding_heavy_hitters(share)),
-            ("sliding", "top_k", self.sliding_top_k(k)),
-            ("sliding", "outliers", self.sliding_outliers(sigmas)),
-            ("cumulative", "heavy_hitters", self.cumulative_heavy_hitters(share)),
-            ("cumulative", "top_k", self.cumulative_top_k(k)),
-            ("cumulative", "outliers", self.cumulative_outliers(sigmas)),
-        ]
-        out = None
-        for scope, query, df in parts:
-            rank = F.col("rank") if "rank" in df.columns else F.lit(None).cast("int")
-            tagged = df.select(
-                F.col("w").cast("bigint").alias("w"),
-                F.lit(scope).alias("scope"),
-                F.lit(query).alias("query"),
-                rank.alias("rank"),
-                DEVICE,
-                PACKETS,
-            )
-            out = tagged if out is None else out.unionByName(tagged)
-        return out
+        sliding = answers.window_report(self._sliding_windows(), share, k, sigmas, WINDOW)
+        cumulative = landmark.landmark_report(self._spans(), self._stats_df, ticks, share, k, sigmas, by_tick)
+        at = ["w"] if by_tick else ["first_w", "last_w"]
+        if not by_tick:
+            sliding = sliding.withColumns({name: F.col("w") for name in at})
+        scopes = [df.select(*at, F.lit(scope).alias("scope"), "query", "rank", DEVICE, PACKETS) for scope, df in (("sliding", sliding), ("cumulative", cumulative))]
+        return scopes[0].unionByName(scopes[1])
 
 
 def monitor_of(spark: SparkSession, folder: str, size: int = SIZE, slide: int = SLIDE) -> Monitor:

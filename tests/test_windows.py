@@ -199,3 +199,14 @@ def test_sliding_answers_deal_rows_out_once(spark, question):
 @pytest.mark.parametrize("question", ["event_time_heavy_hitters", "event_time_outliers"])
 def test_event_time_answers_deal_rows_out_once(spark, small, question):
     assert _times_dealt(getattr(event_time, question)(spark, small)) == 1
+
+
+def test_idle_devices_stay_in_an_answer_as_few_stretches(spark):
+    ticks = 5000
+    spans = spark.createDataFrame([("idle", 0, ticks, 7), ("small", 0, ticks, 1)], "SrcDevice string, _a bigint, _e bigint, TotalPackets bigint")
+    thresholds = spark.range(ticks).selectExpr("id AS w", "CASE WHEN id = 4000 THEN NULL WHEN id < 100 THEN 9D ELSE 5D END AS _thr")
+    kept = sorted((r["_a"], r["_e"]) for r in landmark.stretches_meeting_threshold(spans, thresholds, ticks).collect())
+    assert len(kept) < 200
+    want = [w for w in range(100, ticks) if w != 4000]
+    assert [w for a, e in kept for w in range(a, e)] == want
+    assert sorted(r["w"] for r in landmark.meeting_threshold(spans, thresholds, ticks).collect()) == want
