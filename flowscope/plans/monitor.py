@@ -205,5 +205,5 @@ def monitor_alert_log(spark: SparkSession, folder: str) -> DataFrame:
     from flowscope.sources.sinks import write_table
 
     out = scratch_path(spark, "alert_log")
-    write_table(alert_log(cut_lineage(monitor_of(spark, folder).report(), "report")), out)
+    write_table(alert_log(monitor_of(spark, folder).report(by_tick=False)), out)
     return spark.read.parquet(out)

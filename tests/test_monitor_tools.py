@@ -94,3 +94,17 @@ def test_accuracy_deals_each_sample_out_once(spark):
     found = shedding.window_accuracy(flows, 90, {"third": flows.where("n % 3 = 0")}, Settings((0.1,), (2,), (1.5,)))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"\bExchange ", plan)) == 2
+
+
+@pytest.mark.parametrize("block", [3, 16, 4096])
+def test_answers_that_hold_for_many_ticks_make_the_same_alerts(spark, block):
+    draw, held = Random(5), []
+    for device in "abcd":
+        tick = 0
+        while tick < 120:
+            first = tick + draw.choice([0, 0, 1, 4])
+            tick = first + draw.randrange(1, 25)
+            held.append(("cumulative", "outliers", device, first, tick - 1, draw.randrange(4)))
+    report = spark.createDataFrame(held, "scope string, query string, SrcDevice string, first_w bigint, last_w bigint, TotalPackets bigint")
+    by_tick = report.selectExpr("scope", "query", "SrcDevice", "explode(sequence(first_w, last_w)) AS w", "TotalPackets")
+    assert_same_rows(alert_log(report, block).collect(), alert_log(by_tick, 4096).collect())
