@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.operators import answers, approx, landmark
-from flowscope.operators.panes import event_time_totals, sliding_totals, tick_count
+from flowscope.operators.panes import event_time_totals, sliding_totals, sliding_windows, tick_count
 from flowscope.operators.sampling import reservoir_draw
 from flowscope.operators.totals import device_totals
 from flowscope.schema import DEVICE, FLOW_COLUMNS, PACKETS
@@ -190,34 +190,19 @@ class MonitorJob(HistoryJob):
         self.share, self.k, self.sigmas = share, k, sigmas
 
     def answer(self, spark, batch_id, rows, log, total, first, ticks):
-        self.write_state(sliding_totals(rows, total, self.size, self.slide, first_tick=first), "windows", batch_id)
         if ticks <= first:
             self.write(spark.createDataFrame([], REPORT_ROW), "report", batch_id)
             return
-        sliding = spark.read.parquet(f"{self.output}/windows/batch_id={batch_id}")
-        parts = [
-            ("sliding", "heavy_hitters", answers.heavy_hitters(sliding, self.share, ["w"], all_when_zero=True)),
-            ("sliding", "top_k", answers.top_k(sliding, self.k, ["w"])),
-            ("sliding", "outliers", answers.outliers(sliding, self.sigmas, ["w"], inclusive=True)),
-        ]
+        windows = sliding_windows(rows, total, self.size, self.slide, first_tick=first)
+        sliding = answers.window_report(windows, self.share, self.k, self.sigmas, ["block", "w"])
         offset = first - 1
         rel_ticks = ticks - offset
         self.write_state(landmark.landmark_stats(log, rel_ticks), "tick_stats", batch_id)
         stats = spark.read.parquet(f"{self.output}/tick_stats/batch_id={batch_id}")
-        spans = landmark.stretches(log)
-        cumulative = [
-            ("cumulative", "heavy_hitters", landmark.landmark_heavy_hitters(spans, stats, rel_ticks, self.share)),
-            ("cumulative", "top_k", landmark.landmark_top_k(spans, rel_ticks, self.k)),
-            ("cumulative", "outliers", landmark.landmark_outliers(spans, stats, rel_ticks, self.sigmas)),
-        ]
-        for scope, query, df in cumulative:
-            parts.append((scope, query, df.where(F.col("w") >= 1).withColumn("w", F.col("w") + F.lit(offset))))
-        report = None
-        for scope, query, df in parts:
-            rank = F.col("rank") if "rank" in df.columns else F.lit(None).cast("int")
-            tagged = df.select(F.col("w").cast("bigint").alias("w"), F.lit(scope).alias("scope"), F.lit(query).alias("query"), rank.alias("rank"), DEVICE, PACKETS)
-            report = tagged if report is None else report.unionByName(tagged)
-        self.write(report, "report", batch_id)
+        cumulative = landmark.landmark_report(landmark.stretches(log), stats, rel_ticks, self.share, self.k, self.sigmas)
+        cumulative = cumulative.where(F.col("w") >= 1).withColumn("w", F.col("w") + F.lit(offset))
+        scopes = [df.select("w", F.lit(scope).alias("scope"), "query", "rank", DEVICE, PACKETS) for scope, df in (("sliding", sliding), ("cumulative", cumulative))]
+        self.write(scopes[0].unionByName(scopes[1]), "report", batch_id)
 
 
 class EventTimeJob(FeedJob):
