@@ -110,3 +110,9 @@ def test_plan_has_no_python(spark, small, capsys):
     plan = capsys.readouterr().out
     assert "Python" not in plan
     assert "ReadSchema" in plan
+
+
+def test_filters_on_the_reason_repeat_no_check(spark):
+    messages = spark.createDataFrame([(1, "#")], "seq bigint, value string")
+    plan = m.reject_quarantine(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 7  # one for each integer field

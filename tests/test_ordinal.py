@@ -32,6 +32,14 @@ def test_far_off_values_leave_every_block_small(spark):
     assert len(sizes) > 15 and max(sizes.values()) < 2000
 
 
+def test_rows_left_by_parsing_are_numbered_without_gaps(spark):
+    df = spark.range(3000).withColumnRenamed("id", "k").repartition(5)
+    odd = lambda rows: rows.where("k % 2 = 1").selectExpr("k", "k * 10 AS v")
+    numbered, count = with_ordinal(df, "k", "n", rows_per_block=50, parse=odd)
+    assert count == 1500
+    assert sorted(map(tuple, numbered.collect())) == [(k, 10 * k, i) for i, k in enumerate(range(1, 3000, 2), 1)]
+
+
 def test_ordinal_of_empty_input(spark):
     df = spark.createDataFrame([], "k bigint")
     numbered, count = with_ordinal(df, "k")

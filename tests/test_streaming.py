@@ -120,6 +120,16 @@ def test_late_files_wait_for_their_place(spark, tmp_path):
     assert sorted(r["seq"] for r in job.table(spark, "too_late").collect()) == list(range(10))
 
 
+def test_only_messages_that_still_wait_are_kept(spark, tmp_path):
+    folder = str(tmp_path / "feed")
+    for i in range(6):
+        _land(spark, folder, range(10 * i, 10 * i + 10))
+    job = jobs.IngestJob(str(tmp_path / "out"))
+    job.run(spark.readStream.schema("seq bigint, value string").parquet(folder), str(tmp_path / "ck"), hold_back=2)
+    assert job.table(spark, "accepted").agg({"seq": "max"}).first()[0] == 39
+    assert sorted(r["seq"] for r in job.table(spark, "arrived").collect()) == list(range(40, 60))
+
+
 def test_state_does_not_pile_up(spark, tmp_path):
     job = jobs.TotalsJob(str(tmp_path / "out"))
     for b in range(20):
